@@ -13,13 +13,17 @@ from pyspark.sql import functions as F
 
 from shopwindow.schemas import LOG_FIELDS, LOG_TEXT_SCHEMA
 
-# Reading options: honour quotes and doubled quotes, an empty field is NULL,
-# keep white space, never infer types.
+# A quoted empty field ("") is read as this marker and turned back into ''.
+_QUOTED_EMPTY = "\u0000"
+
+# Reading options: honour quotes and doubled quotes, an empty field is NULL
+# (a quoted empty field is ''), keep white space, never infer types.
 CSV_READ_OPTIONS = {
     "header": "true",
     "quote": '"',
     "escape": '"',
     "nullValue": "",
+    "emptyValue": _QUOTED_EMPTY,
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
     "inferSchema": "false",
@@ -36,9 +40,19 @@ def read_log_options(multi_line: bool = False) -> dict[str, str]:
     return opts
 
 
+def _restore_empty(df: DataFrame) -> DataFrame:
+    return df.select(
+        *[
+            F.when(F.col(f) == F.lit(_QUOTED_EMPTY), F.lit("")).otherwise(F.col(f)).alias(f)
+            for f in LOG_FIELDS
+        ]
+    )
+
+
 def read_event_log(spark: SparkSession, path: str, multi_line: bool = False) -> DataFrame:
     """The nine text fields of every data line of the CSV log(s) at ``path``."""
-    return spark.read.schema(LOG_TEXT_SCHEMA).options(**read_log_options(multi_line)).csv(path)
+    raw = spark.read.schema(LOG_TEXT_SCHEMA).options(**read_log_options(multi_line)).csv(path)
+    return _restore_empty(raw)
 
 
 def stream_event_log(
@@ -51,7 +65,7 @@ def stream_event_log(
     reader = spark.readStream.schema(LOG_TEXT_SCHEMA).options(**read_log_options(multi_line))
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.csv(folder)
+    return _restore_empty(reader.csv(folder))
 
 
 def scan_event_log(spark: SparkSession, path: str, multi_line: bool = False) -> DataFrame:
@@ -60,8 +74,12 @@ def scan_event_log(spark: SparkSession, path: str, multi_line: bool = False) ->
     Files are taken in path order; ``line_no`` counts data lines from 1 across
     all files, so a log split into consecutive files keeps its numbering.
     """
-    raw = read_event_log(spark, path, multi_line).select(
-        *LOG_FIELDS,
+    raw = spark.read.schema(LOG_TEXT_SCHEMA).options(**read_log_options(multi_line)).csv(path)
+    raw = raw.select(
+        *[
+            F.when(F.col(f) == F.lit(_QUOTED_EMPTY), F.lit("")).otherwise(F.col(f)).alias(f)
+            for f in LOG_FIELDS
+        ],
         F.col("_metadata.file_path").alias("_file"),
         F.col("_metadata.file_block_start").alias("_block"),
         F.monotonically_increasing_id().alias("_pos"),
