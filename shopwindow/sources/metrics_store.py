@@ -1,8 +1,8 @@
 """The metrics table: Parquet, partitioned by the UTC date of the window start.
 
 Partitioning by ``window_date`` lets a range read, a key lookup or an
-idempotent append touch only the days involved: Catalyst prunes partitions
-from a filter on the date and from a join on it (dynamic partition pruning).
+idempotent append touch only the days involved: a batch's short list of dates
+becomes a partition filter that Spark resolves while planning the scan.
 """
 
 from __future__ import annotations
@@ -68,20 +68,38 @@ def write_metrics_by_date(metrics: DataFrame, path: str, mode: str = "overwrite"
     with_window_date(metrics).write.mode(mode).partitionBy(DATE_COL).parquet(path)
 
 
+def touched_dates(rows: DataFrame) -> list:
+    """The distinct window dates of a batch (a short list: one per day touched)."""
+    return [r[DATE_COL] for r in rows.select(DATE_COL).distinct().collect()]
+
+
+def stored_rows_of_dates(spark: SparkSession, path: str, dates: list) -> DataFrame:
+    """Stored rows of the given dates only; the date list prunes partitions at planning."""
+    stored = read_metrics_table(spark, path)
+    known = [d for d in dates if d is not None]
+    cond = F.col(DATE_COL).isin(known) if known else F.lit(False)
+    if len(known) < len(dates):
+        cond = cond | F.col(DATE_COL).isNull()
+    return stored.where(cond)
+
+
 def append_metrics_idempotent(spark: SparkSession, batch: DataFrame, path: str) -> None:
     """Append window revisions, storing no key (start, end, nr_of_events) twice.
 
     Rows whose key is already stored are skipped, and rows sharing a key inside
     the batch are stored once, so replaying a batch after a restart is a no-op.
-    Only the dates present in the batch are read from the table.
+    Only the date partitions present in the batch are read from the table.
     """
-    rows = with_window_date(batch).dropDuplicates(METRICS_KEY)
-    stored = read_metrics_table(spark, path).select(*METRICS_KEY, DATE_COL)
-    cond = [rows[DATE_COL].eqNullSafe(stored[DATE_COL])] + [
-        rows[k].eqNullSafe(stored[k]) for k in METRICS_KEY
-    ]
-    fresh = rows.join(stored, cond, "left_anti")
-    fresh.write.mode("append").partitionBy(DATE_COL).parquet(path)
+    rows = with_window_date(batch).dropDuplicates(METRICS_KEY).persist()
+    try:
+        stored = stored_rows_of_dates(spark, path, touched_dates(rows)).select(*METRICS_KEY, DATE_COL)
+        cond = [rows[DATE_COL].eqNullSafe(stored[DATE_COL])] + [
+            rows[k].eqNullSafe(stored[k]) for k in METRICS_KEY
+        ]
+        fresh = rows.join(stored, cond, "left_anti")
+        fresh.write.mode("append").partitionBy(DATE_COL).parquet(path)
+    finally:
+        rows.unpersist()
 
 
 def merge_current_metrics(spark: SparkSession, revisions: DataFrame, path: str) -> None:
@@ -93,8 +111,7 @@ def merge_current_metrics(spark: SparkSession, revisions: DataFrame, path: str)
     not change the result. Only touched date partitions are rewritten.
     """
     incoming = with_window_date(revisions)
-    touched = incoming.select(DATE_COL).distinct()
-    current = read_metrics_table(spark, path).join(touched, DATE_COL, "left_semi")
+    current = stored_rows_of_dates(spark, path, touched_dates(incoming))
     merged = with_window_date(
         latest_metrics(current.select(*METRICS_COLS).unionByName(incoming.select(*METRICS_COLS)))
     )

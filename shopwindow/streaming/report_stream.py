@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from shopwindow.functions.times import utc_date
 from shopwindow.operators.notices import decode_notices, malformed_notices, notice_outcomes
 from shopwindow.schemas import METRICS_COLS, METRICS_SCHEMA
 
@@ -21,17 +22,29 @@ OUTCOME_SCHEMA = "partition int, offset long, status string, text string"
 
 
 def _stored_metrics(spark: SparkSession, metrics_path: str, decoded: DataFrame) -> DataFrame:
-    stored = spark.read.parquet(metrics_path)
-    if "window_date" in stored.columns:
-        # Date-partitioned table: read only the days the batch's notices name.
-        from shopwindow.functions.times import utc_date
-
-        days = decoded.where(F.col("valid")).select(
-            utc_date(F.col("start_event_time")).alias("window_date")
-        ).distinct()
-        stored = stored.join(days, "window_date", "left_semi")
-        return stored.select(*METRICS_COLS)
-    return spark.read.schema(METRICS_SCHEMA).parquet(metrics_path)
+    """The stored rows a batch of notices can name, read fresh for this trigger.
+
+    A date-partitioned table is read for the days the notices name only; a
+    plain table is read for the batch's range of window starts, which Parquet
+    row-group statistics can skip over.
+    """
+    valid = decoded.where(F.col("valid"))
+    if "window_date" in spark.read.parquet(metrics_path).columns:
+        from shopwindow.sources.metrics_store import stored_rows_of_dates
+
+        days = valid.select(utc_date(F.col("start_event_time")).alias("window_date")).distinct()
+        dates = [r["window_date"] for r in days.collect()]
+        return stored_rows_of_dates(spark, metrics_path, dates).select(*METRICS_COLS)
+    span = valid.agg(
+        F.min(F.unix_micros("start_event_time")).alias("lo"),
+        F.max(F.unix_micros("start_event_time")).alias("hi"),
+    ).first()
+    stored = spark.read.schema(METRICS_SCHEMA).parquet(metrics_path)
+    if span is None or span["lo"] is None:
+        return stored.where(F.lit(False))
+    # Constant bounds fold into literals that reach the Parquet scan.
+    lo, hi = F.timestamp_micros(F.lit(span["lo"])), F.timestamp_micros(F.lit(span["hi"]))
+    return stored.where(F.col("start_event_time").between(lo, hi))
 
 
 def resolve_and_render(metrics_path: str, out: str) -> Callable[[DataFrame, int], None]:
