@@ -36,9 +36,11 @@ def parse_iso_instant(text: Column) -> Column:
 
 
 def epoch_bucket(ts: Column, seconds: int) -> Column:
-    """Start (epoch seconds) of the epoch-aligned bucket of ``seconds`` holding ``ts``."""
-    s = F.unix_seconds(ts)
-    return s - F.pmod(s, F.lit(seconds))
+    """Start (epoch seconds) of the epoch-aligned bucket of ``seconds`` holding ``ts``.
+
+    ``ts`` is referenced once, so an expensive time expression is evaluated once.
+    """
+    return (F.floor(F.unix_seconds(ts) / F.lit(seconds)) * F.lit(seconds)).cast("long")
 
 
 def bucket_start(ts: Column, seconds: int) -> Column:

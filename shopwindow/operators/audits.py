@@ -74,16 +74,22 @@ def arrival_lag(decoded: DataFrame) -> Column:
 
 
 def arrival_lag_by_hour(decoded: DataFrame) -> DataFrame:
-    """Per UTC hour of event time: events, slowest arrival and counts over 60 s / 1 h."""
-    lagged = decoded.where(F.col("event_time").isNotNull()).select(
+    """Per UTC hour of event time: events, slowest arrival and counts over 60 s / 1 h.
+
+    Messages without a time form one group that is dropped after aggregating,
+    so no filter is pushed below the decoding projection.
+    """
+    lagged = decoded.select(
         utc_hour(F.col("event_time")).alias("hour"), arrival_lag(decoded).alias("lag")
     )
-    return lagged.groupBy("hour").agg(
+    g = lagged.groupBy("hour").agg(
         F.count(F.lit(1)).alias("events"),
         F.max("lag").alias("max_lag_ms"),
         F.count_if(F.col("lag") > F.lit(60_000)).alias("over_60s"),
         F.count_if(F.col("lag") > F.lit(3_600_000)).alias("over_1h"),
+        F.count("hour").alias("_timed"),
     )
+    return g.where(F.col("_timed") > 0).drop("_timed")
 
 
 QUANTILES = [0.5, 0.9, 0.99, 0.999]
@@ -96,34 +102,42 @@ def lateness_quantiles(decoded: DataFrame, accuracy: int = 10_000) -> DataFrame:
     ``percentile_approx`` returns actual values whose rank is within
     count / accuracy of the exact rank.
     """
-    lagged = decoded.where(F.col("event_time").isNotNull()).select(
+    lagged = decoded.select(
         utc_date(F.col("event_time")).alias("day"), arrival_lag(decoded).alias("lag")
     )
     g = lagged.groupBy("day").agg(
         F.count(F.lit(1)).alias("events"),
         F.percentile_approx("lag", QUANTILES, accuracy).alias("_q"),
+        F.count("day").alias("_timed"),
     )
-    return g.select(
+    return g.where(F.col("_timed") > 0).select(
         "day", "events", *[F.col("_q")[i].cast("long").alias(n) for i, n in enumerate(QUANTILE_COLS)]
     )
 
 
 def late_arrivals(decoded: DataFrame, size_seconds: int = 60, lateness_seconds: int = 60) -> DataFrame:
     """Per window: messages that arrived at or after window end + allowed lateness."""
-    start = epoch_bucket(F.col("event_time"), size_seconds)
-    deadline = (start + F.lit(size_seconds + lateness_seconds)) * F.lit(1_000_000)
-    late = decoded.where(
-        F.col("event_time").isNotNull() & (F.unix_micros(F.col("broker_time")) >= deadline)
-    ).select(start.alias("_s"), "event_type", "price_cents")
-    g = late.groupBy("_s").agg(
-        F.count("event_type").alias("late_events"),
+    keyed = decoded.select(
+        epoch_bucket(F.col("event_time"), size_seconds).alias("_s"),
+        F.unix_micros(F.col("broker_time")).alias("_b"),
+        "event_type",
+        "price_cents",
+    )
+    deadline = (F.col("_s") + F.lit(size_seconds + lateness_seconds)) * F.lit(1_000_000)
+    late = F.coalesce(F.col("_b") >= deadline, F.lit(False))
+    g = keyed.groupBy("_s").agg(
+        F.count_if(late).alias("_late"),
+        F.count_if(late & F.col("event_type").isNotNull()).alias("late_events"),
         F.coalesce(
-            F.sum(F.when(F.col("event_type") == F.lit(PURCHASE), F.col("price_cents"))), F.lit(0)
+            F.sum(F.when(late & (F.col("event_type") == F.lit(PURCHASE)), F.col("price_cents"))),
+            F.lit(0),
         )
         .cast("long")
         .alias("late_value_in_cent"),
     )
-    return g.select(
+    # _late counts only timed rows (an untimed row has no deadline), so the
+    # group of rows without a time drops out here, after the aggregate.
+    return g.where(F.col("_late") > 0).select(
         F.timestamp_seconds("_s").alias("start_event_time"),
         F.timestamp_seconds(F.col("_s") + F.lit(size_seconds)).alias("end_event_time"),
         "late_events",

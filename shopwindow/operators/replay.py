@@ -36,12 +36,11 @@ def slice_lines(log: DataFrame, slice_seconds: int = 14400) -> DataFrame:
 
 def slice_sizes(sliced: DataFrame) -> DataFrame:
     """Per slice: number of lines and the earliest and latest event time in it."""
-    return (
-        sliced.where(F.col("slice").isNotNull())
-        .groupBy("slice")
-        .agg(
-            F.count(F.lit(1)).alias("lines"),
-            F.min("event_ts").alias("first_time"),
-            F.max("event_ts").alias("last_time"),
-        )
+    g = sliced.groupBy("slice").agg(
+        F.count("slice").alias("lines"),
+        F.min("event_ts").alias("first_time"),
+        F.max("event_ts").alias("last_time"),
     )
+    # Lines without a time form one group with no counted line; dropping it
+    # after the aggregate keeps the time parsing from running twice.
+    return g.where(F.col("lines") > 0)

@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shopwindow.functions.times import epoch_bucket
 from shopwindow.schemas import CART, MEASURES, PURCHASE, VIEW, WINDOW_COLS
 
 
@@ -45,7 +46,27 @@ def window_metrics(
     Events without a time fall into no window. With ``watermark_seconds`` the
     aggregate is bounded for streaming: state for a window is dropped once the
     watermark passes its end.
+
+    A batch input is grouped on the window start in epoch seconds. No filter
+    runs before the aggregate, because Spark would push it below the decoding
+    projection and decode every row twice; events without a time form one
+    extra group that is dropped afterwards by a filter on an aggregate value.
     """
+    if watermark_seconds is None and not events.isStreaming:
+        keyed = events.select(
+            epoch_bucket(F.col("event_time"), size_seconds).alias("_w"),
+            "event_type",
+            "product_id",
+            "price_cents",
+        )
+        agg = keyed.groupBy("_w").agg(*measure_columns(), F.count("_w").alias("_timed"))
+        # A filter on the key itself would be pushed below the aggregate.
+        agg = agg.where(F.col("_timed") > 0)
+        return agg.select(
+            F.timestamp_seconds(F.col("_w")).alias(WINDOW_COLS[0]),
+            F.timestamp_seconds(F.col("_w") + F.lit(size_seconds)).alias(WINDOW_COLS[1]),
+            *MEASURES,
+        )
     timed = events.where(F.col("event_time").isNotNull())
     if watermark_seconds is not None:
         timed = timed.withWatermark("event_time", f"{watermark_seconds} seconds")
