@@ -67,7 +67,9 @@ def window_metrics(
             F.timestamp_seconds(F.col("_w") + F.lit(size_seconds)).alias(WINDOW_COLS[1]),
             *MEASURES,
         )
-    timed = events.where(F.col("event_time").isNotNull())
+    # window() drops rows without a time itself, above the watermark, where the
+    # filter is not pushed below the decoding projection.
+    timed = events
     if watermark_seconds is not None:
         timed = timed.withWatermark("event_time", f"{watermark_seconds} seconds")
     agg = timed.groupBy(F.window("event_time", f"{size_seconds} seconds").alias("window")).agg(

@@ -83,21 +83,31 @@ def stored_rows_of_dates(spark: SparkSession, path: str, dates: list) -> DataFra
     return stored.where(cond)
 
 
-def append_metrics_idempotent(spark: SparkSession, batch: DataFrame, path: str) -> None:
+def append_metrics_idempotent(
+    spark: SparkSession, batch: DataFrame, path: str, keys_unique: bool = False
+) -> None:
     """Append window revisions, storing no key (start, end, nr_of_events) twice.
 
     Rows whose key is already stored are skipped, and rows sharing a key inside
-    the batch are stored once, so replaying a batch after a restart is a no-op.
-    Only the date partitions present in the batch are read from the table.
+    the batch are stored once (``keys_unique`` skips that step for input that
+    has one row per key, such as one trigger of a window aggregate), so
+    replaying a batch after a restart is a no-op. Only the date partitions
+    present in the batch are read, and each touched date gets one new file.
     """
-    rows = with_window_date(batch).dropDuplicates(METRICS_KEY).persist()
+    rows = with_window_date(batch)
+    if not keys_unique:
+        rows = rows.dropDuplicates(METRICS_KEY)
+    rows = rows.persist()
     try:
-        stored = stored_rows_of_dates(spark, path, touched_dates(rows)).select(*METRICS_KEY, DATE_COL)
+        dates = touched_dates(rows)
+        if not dates:
+            return
+        stored = stored_rows_of_dates(spark, path, dates).select(*METRICS_KEY, DATE_COL)
         cond = [rows[DATE_COL].eqNullSafe(stored[DATE_COL])] + [
             rows[k].eqNullSafe(stored[k]) for k in METRICS_KEY
         ]
         fresh = rows.join(stored, cond, "left_anti")
-        fresh.write.mode("append").partitionBy(DATE_COL).parquet(path)
+        fresh.repartition(DATE_COL).write.mode("append").partitionBy(DATE_COL).parquet(path)
     finally:
         rows.unpersist()
 

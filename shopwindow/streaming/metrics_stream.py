@@ -31,7 +31,10 @@ def store_and_notify(table: str, notices: str) -> Callable[[DataFrame, int], Non
         spark = batch.sparkSession
         rows = batch.select(*METRICS_COLS).persist()
         try:
-            append_metrics_idempotent(spark, rows, table)
+            if rows.isEmpty():
+                return
+            # One trigger emits each window once, so keys are unique in a batch.
+            append_metrics_idempotent(spark, rows, table, keys_unique=True)
             messages = rows.select(
                 encode_notification(*[F.col(k) for k in METRICS_KEY]).alias("value")
             )
