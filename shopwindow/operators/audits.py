@@ -36,9 +36,6 @@ from shopwindow.schemas import (
     TYPE_POS,
 )
 
-HOUR_MICROS = 3600 * 1_000_000
-
-
 def duplicate_messages(messages: DataFrame) -> DataFrame:
     """Payloads (byte for byte) carried by two or more messages."""
     g = (

@@ -16,7 +16,7 @@ from shopwindow.operators.windows import window_metrics
 from shopwindow.schemas import METRICS_COLS, METRICS_KEY, WINDOW_COLS
 from shopwindow.session import run_dir, use_utc
 from shopwindow.sources import metrics_store
-from shopwindow.sources.tables import metric_notices, metric_versions, shop_messages
+from shopwindow.sources.tables import metric_notices, metric_versions, shop_messages, table_path
 
 # The range read by the range-scan job: one week, start inclusive, end exclusive.
 RANGE_START, RANGE_END = "2026-03-10 00:00:00", "2026-03-17 00:00:00"
@@ -63,8 +63,6 @@ def check_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
 def scan_metrics_range(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stored rows of one week, all versions, under the fixed schema."""
     use_utc(spark)
-    from shopwindow.sources.tables import table_path
-
     return metrics_store.scan_metrics(
         spark, table_path(tables_dir, "metric_versions"), RANGE_START, RANGE_END, partitioned=False
     )

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shopwindow.operators.versions import latest_metrics
-from shopwindow.schemas import METRICS_COLS, WINDOW_COLS
+from shopwindow.schemas import METRICS_COLS
 from shopwindow.session import run_dir, use_utc
 from shopwindow.sources.event_log import stream_event_log
 from shopwindow.sources.metrics_store import create_metrics_table, read_metrics_table
@@ -112,5 +112,4 @@ __all__ = [
     "store_and_notify_batches_of",
     "stream_log_folder_metrics_of",
     "report_stream_to_end",
-    "WINDOW_COLS",
 ]

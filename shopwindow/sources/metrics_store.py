@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from shopwindow.functions.times import utc_date
 from shopwindow.operators.versions import latest_metrics
-from shopwindow.schemas import METRICS_COLS, METRICS_KEY, STORED_METRICS_SCHEMA
+from shopwindow.schemas import METRICS_COLS, METRICS_KEY, METRICS_SCHEMA, STORED_METRICS_SCHEMA
 from shopwindow.session import run_dir
 
 DATE_COL = "window_date"
@@ -48,8 +48,6 @@ def scan_metrics(
     if partitioned:
         df = read_metrics_table(spark, path)
     else:
-        from shopwindow.schemas import METRICS_SCHEMA
-
         df = spark.read.schema(METRICS_SCHEMA).parquet(path)
     cond = F.col("start_event_time").isNotNull()
     if start is not None:
