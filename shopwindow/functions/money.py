@@ -32,9 +32,19 @@ def price_decimal(text: Column) -> Column:
     return F.when(t.rlike(PLAIN_DECIMAL), t.try_cast(PRICE_DECIMAL))
 
 
+# A plain amount with exactly two decimals, short enough for 64-bit cents.
+_PLAIN_CENTS = r"^-?[0-9]{1,16}\.[0-9]{2}$"
+
+
 def price_to_cents(text: Column) -> Column:
-    """Price text to 64-bit cents, rounded half away from zero; NULL if not a number."""
-    return F.round(price_decimal(text) * F.lit(100), 0).try_cast("long")
+    """Price text to 64-bit cents, rounded half away from zero; NULL if not a number.
+
+    The common plain two-decimal form takes an exact integer path (the digits
+    without the point); every other form goes through an exact decimal.
+    """
+    general = F.round(price_decimal(text) * F.lit(100), 0).try_cast("long")
+    plain = F.replace(text, F.lit("."), F.lit("")).try_cast("long")
+    return F.when(text.rlike(_PLAIN_CENTS), plain).otherwise(general)
 
 
 def point_deleted_cents(text: Column) -> Column:
