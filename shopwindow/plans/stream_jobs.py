@@ -29,6 +29,11 @@ def _table_topic(tables_dir: str, name: str) -> Topic:
     return Topic(path=tables_dir, glob=f"{name}.parquet")
 
 
+def state_partitions(spark: SparkSession) -> int:
+    """One state partition per core of the cluster."""
+    return spark.sparkContext.defaultParallelism
+
+
 def metrics_stream_to_end(
     spark: SparkSession, topic: Topic, max_files_per_trigger: int | None = None
 ) -> str:
@@ -39,7 +44,9 @@ def metrics_stream_to_end(
     create_metrics_table(spark, table)
     for _ in range(2):
         source = read_topic_stream(spark, topic, max_files_per_trigger)
-        run_metrics_stream(source, table, notices, checkpoint).awaitTermination()
+        run_metrics_stream(
+            source, table, notices, checkpoint, state_partitions=state_partitions(spark)
+        ).awaitTermination()
     return base
 
 
@@ -74,7 +81,9 @@ def stream_log_folder_metrics_of(spark: SparkSession, log_folder: str) -> DataFr
     create_metrics_table(spark, table)
     for _ in range(2):
         lines = stream_event_log(spark, log_folder)
-        run_log_folder_stream(lines, table, notices, checkpoint).awaitTermination()
+        run_log_folder_stream(
+            lines, table, notices, checkpoint, state_partitions=state_partitions(spark)
+        ).awaitTermination()
     return latest_metrics(read_metrics_table(spark, table).select(*METRICS_COLS))
 
 

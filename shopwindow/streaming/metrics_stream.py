@@ -45,12 +45,31 @@ def store_and_notify(table: str, notices: str) -> Callable[[DataFrame, int], Non
     return sink
 
 
+def start_with_partitions(writer, spark: SparkSession, partitions: int | None) -> StreamingQuery:
+    """Start a query whose shuffle and state partitions are ``partitions``.
+
+    A stream copies the session settings when it starts and keeps its state
+    partition count in the checkpoint from then on, so the setting is applied
+    only around ``start`` and the caller's session is left as it was.
+    """
+    if not partitions:
+        return writer.start()
+    key = "spark.sql.shuffle.partitions"
+    previous = spark.conf.get(key)
+    spark.conf.set(key, str(partitions))
+    try:
+        return writer.start()
+    finally:
+        spark.conf.set(key, previous)
+
+
 def start_window_stream(
     windows: DataFrame,
     table: str,
     notices: str,
     checkpoint: str,
     processing_time: str | None = None,
+    state_partitions: int | None = None,
 ) -> StreamingQuery:
     """Start an update-mode window aggregate into the store-and-notify sink.
 
@@ -66,7 +85,7 @@ def start_window_stream(
         writer = writer.trigger(processingTime=processing_time)
     else:
         writer = writer.trigger(availableNow=True)
-    return writer.start()
+    return start_with_partitions(writer, windows.sparkSession, state_partitions)
 
 
 def run_metrics_stream(
@@ -77,10 +96,13 @@ def run_metrics_stream(
     size_seconds: int = 60,
     lateness_seconds: int = 60,
     processing_time: str | None = None,
+    state_partitions: int | None = None,
 ) -> StreamingQuery:
     """Event-topic stream to stored, announced window revisions."""
     windows = window_metrics(decode_messages(messages), size_seconds, lateness_seconds)
-    return start_window_stream(windows, table, notices, checkpoint, processing_time)
+    return start_window_stream(
+        windows, table, notices, checkpoint, processing_time, state_partitions
+    )
 
 
 def run_log_folder_stream(
@@ -91,10 +113,13 @@ def run_log_folder_stream(
     size_seconds: int = 3600,
     lateness_seconds: int = 3600,
     processing_time: str | None = None,
+    state_partitions: int | None = None,
 ) -> StreamingQuery:
     """A stream of CSV log rows (nine text fields) to stored window revisions."""
     windows = window_metrics(log_events(log_lines), size_seconds, lateness_seconds)
-    return start_window_stream(windows, table, notices, checkpoint, processing_time)
+    return start_window_stream(
+        windows, table, notices, checkpoint, processing_time, state_partitions
+    )
 
 
 def read_revisions(spark: SparkSession, table: str, notices: str) -> DataFrame:
