@@ -19,6 +19,30 @@ ISO_RE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]+)?(Z|[
 PLAIN_DECIMAL_RE = r"^[+-]?[0-9]+(\.[0-9]+)?$"
 
 
+# UTF-8 with each invalid byte sequence replaced by U+FFFD (maximal subparts):
+# the payload's hex is cut into valid sequences, truncated prefixes of valid
+# sequences, and single bytes; anything but a valid sequence becomes EFBFBD.
+UTF8_VALID_HEX = (
+    "[0-7][0-9A-F]|(?:C[2-9A-F]|D[0-9A-F])[89AB][0-9A-F]|E0[AB][0-9A-F][89AB][0-9A-F]"
+    "|E[1-9A-C][89AB][0-9A-F][89AB][0-9A-F]|ED[89][0-9A-F][89AB][0-9A-F]|E[EF][89AB][0-9A-F][89AB][0-9A-F]"
+    "|F0[9AB][0-9A-F](?:[89AB][0-9A-F]){2}|F[1-3](?:[89AB][0-9A-F]){3}|F48[0-9A-F](?:[89AB][0-9A-F]){2}"
+)
+UTF8_PREFIX_HEX = (
+    "E0[AB][0-9A-F]|E[1-9A-C][89AB][0-9A-F]|ED[89][0-9A-F]|E[EF][89AB][0-9A-F]"
+    "|F0[9AB][0-9A-F](?:[89AB][0-9A-F])?|F[1-3][89AB][0-9A-F](?:[89AB][0-9A-F])?"
+    "|F48[0-9A-F](?:[89AB][0-9A-F])?"
+)
+
+
+def _utf8_text(col: str) -> str:
+    tokens = f"regexp_extract_all(hex({col}), '{UTF8_VALID_HEX}|{UTF8_PREFIX_HEX}|[0-9A-F]{{2}}')"
+    repaired = (
+        f"decode(unhex(array_to_string(list_transform({tokens}, "
+        f"lambda t: CASE WHEN regexp_full_match(t, '{UTF8_VALID_HEX}') THEN t ELSE 'EFBFBD' END), '')))"
+    )
+    return f"coalesce(try(decode({col})), {repaired})"
+
+
 def _log_time(col: str) -> str:
     return (
         f"CASE WHEN regexp_matches({col}, '{LOG_TIME_RE}') "
@@ -45,7 +69,7 @@ def _trunc_div(expr: str, unit: int) -> str:
 # Messages decoded into shop events: text, unquoted line, comma fields, types.
 DECODED_MESSAGES_CTE = f"""
 msg AS (
-  SELECT "partition", "offset", broker_time, value, try(decode(value)) AS text FROM shop_messages
+  SELECT "partition", "offset", broker_time, value, {_utf8_text("value")} AS text FROM shop_messages
 ),
 unwrapped AS (
   SELECT *, CASE WHEN text IS NULL THEN NULL
@@ -122,7 +146,7 @@ def _iso(col: str) -> str:
 # Notices decoded into the window key they name.
 DECODED_NOTICES_CTE = f"""
 ntext AS (
-  SELECT "partition", "offset", broker_time, try(decode(value)) AS text FROM metric_notices
+  SELECT "partition", "offset", broker_time, {_utf8_text("value")} AS text FROM metric_notices
 ),
 nobj AS (
   SELECT *, CASE WHEN json_valid(text) AND json_type(text::JSON) = 'OBJECT' THEN text::JSON END AS j
@@ -208,10 +232,29 @@ SELECT event_type, count(*)::BIGINT AS events, count(event_time)::BIGINT AS time
        coalesce(event_type IN ('view', 'cart', 'purchase'), false) AS known
 FROM decoded GROUP BY event_type"""
 
-REPEATED_PAYLOADS = """
-SELECT try(decode(value)) AS value, count(*)::BIGINT AS copies,
-       min(broker_time) AS first_broker_time, max(broker_time) AS last_broker_time
-FROM shop_messages WHERE value IS NOT NULL GROUP BY shop_messages.value HAVING count(*) >= 2"""
+REPEATED_PAYLOADS = f"""
+SELECT {_utf8_text("value")} AS value, copies, first_broker_time, last_broker_time
+FROM (SELECT value, count(*)::BIGINT AS copies,
+             min(broker_time) AS first_broker_time, max(broker_time) AS last_broker_time
+      FROM shop_messages WHERE value IS NOT NULL GROUP BY value HAVING count(*) >= 2)"""
+
+PAYLOAD_TEXT = f"""WITH {DECODED_MESSAGES_CTE}
+SELECT "partition", "offset", text AS line FROM decoded"""
+
+UNWRAPPED_LINES = f"""WITH {DECODED_MESSAGES_CTE}
+SELECT "partition", "offset", line FROM decoded"""
+
+COMMA_FIELDS = f"""WITH {DECODED_MESSAGES_CTE}
+SELECT "partition", "offset", time_text, event_type, product_id, price_text FROM decoded"""
+
+QUARANTINED_MESSAGES = f"""WITH {DECODED_MESSAGES_CTE}
+SELECT "partition", "offset",
+       CASE WHEN value IS NULL THEN 'no_value'
+            WHEN starts_with(text, '"') AND line IS NULL THEN 'bad_json'
+            WHEN event_time IS NULL THEN 'no_time'
+            ELSE 'no_type' END AS reason,
+       text AS line
+FROM decoded WHERE event_time IS NULL OR event_type IS NULL"""
 
 _AHEAD_US = "epoch_us(event_time) - epoch_us(broker_time)"
 EVENTS_AHEAD_OF_ARRIVAL = f"""WITH {DECODED_MESSAGES_CTE}
@@ -464,6 +507,10 @@ def reference_sql() -> dict[str, str]:
         "gap_filled_window_metrics": GAP_FILLED_WINDOWS_60S,
         "event_type_profile": EVENT_TYPE_SPELLINGS,
         "decode_messages": DECODED_MESSAGES,
+        "message_text": PAYLOAD_TEXT,
+        "unwrap_payload": UNWRAPPED_LINES,
+        "extract_fields": COMMA_FIELDS,
+        "undecodable_messages": QUARANTINED_MESSAGES,
         "duplicate_messages": REPEATED_PAYLOADS,
         "future_events": EVENTS_AHEAD_OF_ARRIVAL,
         "arrival_lag_by_hour": ARRIVAL_LAG_PER_HOUR,
