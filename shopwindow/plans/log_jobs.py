@@ -125,18 +125,21 @@ def price_format_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def publish_event_log(
-    spark: SparkSession, log_path: str, topic: Topic, partitions: int = 8
+    spark: SparkSession, log_path: str, topic: Topic, partitions: int | None = None
 ) -> DataFrame:
     """Read CSV log files and publish each line as a keyless JSON-quoted message.
 
     File order survives: the log is range-partitioned on line number into
-    ``partitions`` topic partitions and sorted inside each, so each partition
-    carries consecutive lines in order. Returns the published messages.
+    ``partitions`` topic partitions (by default the session's shuffle
+    partitions; a Kafka topic needs at least that many) and sorted inside
+    each, so each partition carries consecutive lines in order. Returns the
+    published messages.
     """
+    parts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     log = scan_event_log(spark, log_path)
     messages = (
         render_log_messages(log)
-        .repartitionByRange(partitions, "line_no")
+        .repartitionByRange(parts, "line_no")
         .sortWithinPartitions("line_no")
         .withColumn("partition", F.spark_partition_id())
     )

@@ -12,6 +12,10 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shopwindow.schemas import LOG_FIELDS, LOG_TEXT_SCHEMA
+from shopwindow.session import materialize
+
+# The per-split table is broadcast up to this many splits (about 100 bytes each).
+MAX_BROADCAST_SPLITS = 1_000_000
 
 # A quoted empty field ("") is read as this marker and turned back into ''.
 _QUOTED_EMPTY = "\u0000"
@@ -85,16 +89,22 @@ def scan_event_log(spark: SparkSession, path: str, multi_line: bool = False) ->
         F.monotonically_increasing_id().alias("_pos"),
     )
     # One row per file split: how many lines it holds and where its ids start.
+    # The table has one row per input split, so one task can order it.
     splits = raw.groupBy("_file", "_block").agg(
         F.count(F.lit(1)).alias("_lines"), F.min("_pos").alias("_first")
     )
     earlier = Window.orderBy("_file", "_block").rowsBetween(Window.unboundedPreceding, -1)
-    splits = splits.select(
-        "_file",
-        "_block",
-        "_first",
-        F.coalesce(F.sum("_lines").over(earlier), F.lit(0)).alias("_before"),
+    splits = materialize(
+        splits.select(
+            "_file",
+            "_block",
+            "_first",
+            F.coalesce(F.sum("_lines").over(earlier), F.lit(0)).alias("_before"),
+        )
     )
+    # Broadcast only when the split count is known to be small; otherwise a join.
+    if splits.count() <= MAX_BROADCAST_SPLITS:
+        splits = F.broadcast(splits)
     numbered = raw.join(splits, ["_file", "_block"])
     return numbered.select(
         (F.col("_before") + F.col("_pos") - F.col("_first") + F.lit(1)).alias("line_no"),

@@ -62,8 +62,13 @@ def scan_metrics(
 
 
 def write_metrics_by_date(metrics: DataFrame, path: str, mode: str = "overwrite") -> None:
-    """Write metrics rows unchanged, partitioned by the window's UTC date."""
-    with_window_date(metrics).write.mode(mode).partitionBy(DATE_COL).parquet(path)
+    """Write metrics rows unchanged, partitioned by the window's UTC date.
+
+    Rows are range-partitioned on (date, start) first, so each task holds a
+    contiguous stretch of one or two days and writes few, large files.
+    """
+    rows = with_window_date(metrics).repartitionByRange(DATE_COL, "start_event_time")
+    rows.write.mode(mode).partitionBy(DATE_COL).parquet(path)
 
 
 def touched_dates(rows: DataFrame) -> list:
