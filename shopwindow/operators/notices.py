@@ -70,6 +70,16 @@ def orphan_notices(decoded: DataFrame, metrics: DataFrame) -> DataFrame:
     )
 
 
+def unannounced_versions(decoded: DataFrame, metrics: DataFrame) -> DataFrame:
+    """Stored versions that no valid notice names.
+
+    The table is written before the notices go out, so a crash in between
+    leaves revisions that the report job never prints; this finds them.
+    """
+    announced = valid_notices(decoded).select(*METRICS_KEY)
+    return distinct_versions(metrics).join(announced, METRICS_KEY, "left_anti")
+
+
 def report_text(df: DataFrame) -> DataFrame:
     return df.withColumn("report", render_report(*[F.col(c) for c in METRICS_COLS]))
 
@@ -117,6 +127,7 @@ __all__ = [
     "malformed_notices",
     "resolve_notices",
     "orphan_notices",
+    "unannounced_versions",
     "notice_outcomes",
     "repeated_notices",
     "notice_latency",

@@ -129,6 +129,13 @@ def orphan_notifications(spark: SparkSession, tables_dir: str) -> DataFrame:
     return notices.orphan_notices(_decoded_notices(spark, tables_dir), metric_versions(spark, tables_dir))
 
 
+def unannounced_revisions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stored window versions that no valid notice announces."""
+    return notices.unannounced_versions(
+        _decoded_notices(spark, tables_dir), metric_versions(spark, tables_dir)
+    )
+
+
 def render_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Report text for every resolved notice, also written as text output."""
     resolved = notices.resolve_notices(

@@ -459,6 +459,13 @@ orphans AS (
 
 ORPHAN_NOTICES = f"{_ORPHANS}\nSELECT * FROM orphans"
 
+UNANNOUNCED_VERSIONS = f"""WITH {DECODED_NOTICES_CTE}, {DISTINCT_VERSIONS_CTE}
+SELECT v.* FROM versions v
+WHERE NOT EXISTS (
+  SELECT 1 FROM notices n
+  WHERE n.valid AND n.start_event_time = v.start_event_time
+    AND n.end_event_time = v.end_event_time AND n.nr_of_events = v.nr_of_events)"""
+
 NOTICE_REPORTS = f"""{_RESOLVED}
 SELECT "partition", "offset", {_report()} AS report FROM resolved"""
 
@@ -543,6 +550,7 @@ def reference_sql() -> dict[str, str]:
         "split_malformed_notifications": REJECTED_NOTICES,
         "resolve_notifications": RESOLVED_NOTICES,
         "orphan_notifications": ORPHAN_NOTICES,
+        "unannounced_revisions": UNANNOUNCED_VERSIONS,
         "render_reports": NOTICE_REPORTS,
         "render_orphan_warnings": ORPHAN_WARNINGS,
         "repeated_notifications": REPEATED_NOTICES,
