@@ -24,7 +24,9 @@ from shopwindow.functions.times import (
     utc_date,
     utc_hour,
 )
+from shopwindow.operators.rows import compute_once
 from shopwindow.operators.scans import prior_max
+from shopwindow.session import materialize
 from shopwindow.schemas import (
     KNOWN_EVENT_TYPES,
     MEASURES,
@@ -143,11 +145,13 @@ def late_arrivals(decoded: DataFrame, size_seconds: int = 60, lateness_seconds:
 
 
 def out_of_order_lines(spark: SparkSession, log: DataFrame) -> DataFrame:
-    """Log lines with a time earlier than the latest time of any earlier line."""
-    timed = log.select("line_no", parse_event_time(F.col("event_time")).alias("event_time")).where(
-        F.col("event_time").isNotNull()
-    )
-    scanned = prior_max(spark, timed, "line_no", "event_time", out="prior_max")
+    """Log lines with a time earlier than the latest time of any earlier line.
+
+    Lines without a time stay in the scan (the running maximum skips them)
+    rather than being filtered first, which would parse every time twice.
+    """
+    timed = log.select("line_no", parse_event_time(F.col("event_time")).alias("event_time"))
+    scanned = prior_max(spark, timed, "line_no", "event_time", out="prior_max", keys=log.select("line_no"))
     return scanned.where(F.col("event_time") < F.col("prior_max")).select(
         "line_no",
         "event_time",
@@ -173,14 +177,16 @@ def shifted_field_messages(lines: DataFrame) -> DataFrame:
     Without a double quote both readings agree, so only quoted lines are parsed.
     """
     positions = [TYPE_POS, PRODUCT_POS, PRICE_POS]
-    quoted = lines.where(F.col("line").isNotNull() & F.col("line").contains('"'))
+    quoted = lines.where(F.col("line").contains('"'))
     split_vals = comma_fields(F.col("line"), positions)
     csv_vals = csv_fields(F.col("line"), positions)
-    both = quoted.select(
-        "partition",
-        "offset",
-        *[c.alias(f"s{p}") for c, p in zip(split_vals, positions)],
-        *[c.alias(f"c{p}") for c, p in zip(csv_vals, positions)],
+    both = compute_once(
+        quoted.select(
+            "partition",
+            "offset",
+            *[c.alias(f"s{p}") for c, p in zip(split_vals, positions)],
+            *[c.alias(f"c{p}") for c, p in zip(csv_vals, positions)],
+        )
     )
     differs = F.lit(False)
     for p in positions:
@@ -251,17 +257,17 @@ def late_event_drops(
     batch = F.floor(F.unix_micros(F.col("broker_time")) / F.lit(trigger_seconds * 1_000_000)).cast(
         "long"
     )
-    timed = decoded.where(F.col("event_time").isNotNull()).withColumn("trigger_batch", batch)
-    per_batch = timed.groupBy("trigger_batch").agg(F.max("event_time").alias("batch_max"))
+    keyed = decoded.select("partition", "offset", "event_time", "broker_time", batch.alias("trigger_batch"))
+    # One row per trigger batch: small next to the messages, and read twice below.
+    per_batch = materialize(
+        keyed.groupBy("trigger_batch").agg(F.max("event_time").alias("batch_max"))
+    )
     marks = prior_max(spark, per_batch, "trigger_batch", "batch_max", out="_seen").select(
         "trigger_batch",
         (F.col("_seen") - F.make_dt_interval(secs=F.lit(delay_seconds))).alias("watermark"),
     )
     start = epoch_bucket(F.col("event_time"), size_seconds)
-    withmark = timed.join(marks, "trigger_batch", "left").withColumn(
-        "window_end", F.timestamp_seconds(start + F.lit(size_seconds))
-    )
-    return withmark.where(F.col("window_end") <= F.col("watermark")).select(
+    withmark = keyed.join(marks, "trigger_batch").select(
         "partition",
         "offset",
         "event_time",
@@ -269,5 +275,8 @@ def late_event_drops(
         "trigger_batch",
         "watermark",
         F.timestamp_seconds(start).alias("window_start"),
-        "window_end",
+        F.timestamp_seconds(start + F.lit(size_seconds)).alias("window_end"),
     )
+    # A coalesced flag, so no NULL filter is inferred and pushed into the decoding.
+    dropped = F.coalesce(F.col("window_end") <= F.col("watermark"), F.lit(False))
+    return withmark.where(dropped)

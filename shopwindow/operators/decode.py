@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from shopwindow.functions.money import price_to_cents
 from shopwindow.functions.text import comma_fields, is_json_quoted, message_text, unwrap_payload
 from shopwindow.functions.times import parse_event_time
+from shopwindow.operators.rows import compute_once
 from shopwindow.schemas import PRICE_POS, PRODUCT_POS, TIME_POS, TYPE_POS
 
 EVENT_COLS = ["event_time", "event_type", "product_id", "price_cents"]
@@ -71,7 +72,7 @@ def undecodable_messages(messages: DataFrame) -> DataFrame:
     """
     lines = message_lines(messages, ("value",))
     fields = extract_fields(lines, ("value", "text", "line"))
-    events = typed_events(fields, ("partition", "offset", "value", "text", "line"))
+    events = compute_once(typed_events(fields, ("partition", "offset", "value", "text", "line")))
     reason = (
         F.when(F.col("value").isNull(), F.lit("no_value"))
         .when(is_json_quoted(F.col("text")) & F.col("line").isNull(), F.lit("bad_json"))

@@ -15,6 +15,7 @@ from shopwindow.functions.encode import decode_notification
 from shopwindow.functions.reports import render_orphan_warning, render_report
 from shopwindow.functions.text import message_text
 from shopwindow.functions.times import diff_truncated
+from shopwindow.operators.rows import compute_once
 from shopwindow.operators.versions import distinct_versions
 from shopwindow.schemas import METRICS_COLS, METRICS_KEY
 
@@ -25,13 +26,16 @@ def decode_notices(notices: DataFrame) -> DataFrame:
     decoded = notices.select(
         "partition", "offset", "broker_time", text.alias("text"), decode_notification(text).alias("_k")
     )
-    return decoded.select(
-        "partition",
-        "offset",
-        "broker_time",
-        "text",
-        F.col("_k.valid").alias("valid"),
-        *[F.col(f"_k.{k}").alias(k) for k in METRICS_KEY],
+    # Later filters and joins test the key; keep them from re-parsing the JSON.
+    return compute_once(
+        decoded.select(
+            "partition",
+            "offset",
+            "broker_time",
+            "text",
+            F.col("_k.valid").alias("valid"),
+            *[F.col(f"_k.{k}").alias(k) for k in METRICS_KEY],
+        )
     )
 
 

@@ -24,14 +24,21 @@ def block_size(lo: int, hi: int) -> int:
 
 
 def prior_max(
-    spark: SparkSession, df: DataFrame, order_col: str, value_col: str, out: str = "prior_max"
+    spark: SparkSession,
+    df: DataFrame,
+    order_col: str,
+    value_col: str,
+    out: str = "prior_max",
+    keys: DataFrame | None = None,
 ) -> DataFrame:
     """Add ``out``: the max of ``value_col`` over rows with a smaller ``order_col``.
 
-    ``order_col`` must be a unique integer key. NULL where no earlier row has
-    a value.
+    ``order_col`` must be a unique integer key; NULL values are skipped and
+    ``out`` is NULL where no earlier row has a value. ``keys`` may give a
+    cheaper source of the key range than ``df`` itself (a superset is fine).
     """
-    bounds = df.agg(F.min(order_col).alias("lo"), F.max(order_col).alias("hi")).first()
+    source = df if keys is None else keys
+    bounds = source.agg(F.min(order_col).alias("lo"), F.max(order_col).alias("hi")).first()
     if bounds is None or bounds["lo"] is None:
         return df.withColumn(out, F.lit(None).cast(df.schema[value_col].dataType))
     size = block_size(int(bounds["lo"]), int(bounds["hi"]))

@@ -10,6 +10,7 @@ from shopwindow.functions.times import parse_event_time as time_of
 from shopwindow.operators import audits
 from shopwindow.operators.decode import decode_log_events as typed_log, log_events
 from shopwindow.operators.replay import render_log_messages, slice_lines, slice_sizes
+from shopwindow.operators.rows import compute_once
 from shopwindow.operators.series import HOURLY_LABELS, hourly_rollup, hourly_series, labelled
 from shopwindow.operators.windows import window_metrics
 from shopwindow.schemas import LOG_FIELDS
@@ -93,7 +94,7 @@ def hourly_rollup_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 def replay_log_in_slices(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Cut the log into four-hour replay slices; lines without a time go to quarantine."""
     use_utc(spark)
-    sliced = slice_lines(shop_log(spark, tables_dir), SLICE_SECONDS)
+    sliced = compute_once(slice_lines(shop_log(spark, tables_dir), SLICE_SECONDS))
     out = run_dir(spark, "replay-slices")
     cols = ["line_no", *LOG_FIELDS]
     sliced.where(F.col("slice").isNotNull()).select(*cols, "slice").write.partitionBy("slice").parquet(
