@@ -26,7 +26,12 @@ from shopwindow.streaming.report_stream import read_outcomes, run_report_stream
 
 
 def _table_topic(tables_dir: str, name: str) -> Topic:
-    return Topic(path=tables_dir, glob=f"{name}.parquet")
+    """A table of the folder read as a topic.
+
+    The path is a glob naming exactly ``<name>.parquet``, so the file source
+    takes the table both as one file and as a folder of part files.
+    """
+    return Topic(path=f"{tables_dir.rstrip('/')}/{name}.parque[t]")
 
 
 def state_partitions(spark: SparkSession) -> int:
