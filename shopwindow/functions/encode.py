@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from shopwindow.functions.text import is_json_quoted
 from shopwindow.functions.times import iso_millis_text, parse_iso_instant
 
 # Control characters U+0000-U+001F, which a JSON string literal must escape.
@@ -86,5 +85,4 @@ __all__ = [
     "json_string_literal",
     "encode_notification",
     "decode_notification",
-    "is_json_quoted",
 ]

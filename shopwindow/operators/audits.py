@@ -1,8 +1,8 @@
 """Data-quality audits of the event topic, the log and the metrics table.
 
-Each audit is one scan plus at most one aggregation or join; quantiles use
-Spark's mergeable approximate percentile, so no day or window is ever gathered
-in one place.
+Most audits are one scan plus one aggregation or join. Quantiles use Spark's
+mergeable approximate percentile and running maxima use key blocks, so no day,
+window or stretch of the log is ever gathered in one place.
 """
 
 from __future__ import annotations

@@ -18,9 +18,6 @@ from shopwindow.functions.times import parse_event_time
 from shopwindow.operators.rows import compute_once
 from shopwindow.schemas import PRICE_POS, PRODUCT_POS, TIME_POS, TYPE_POS
 
-EVENT_COLS = ["event_time", "event_type", "product_id", "price_cents"]
-
-
 def message_lines(messages: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """partition, offset, text (the payload as UTF-8) and line (unquoted)."""
     text = message_text(F.col("value"))

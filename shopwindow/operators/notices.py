@@ -84,10 +84,6 @@ def unannounced_versions(decoded: DataFrame, metrics: DataFrame) -> DataFrame:
     return distinct_versions(metrics).join(announced, METRICS_KEY, "left_anti")
 
 
-def report_text(df: DataFrame) -> DataFrame:
-    return df.withColumn("report", render_report(*[F.col(c) for c in METRICS_COLS]))
-
-
 def notice_outcomes(decoded: DataFrame, metrics: DataFrame) -> DataFrame:
     """Every notice with its status (report, orphan, rejected) and text, in one join."""
     versions = distinct_versions(metrics).withColumn("_stored", F.lit(True))
@@ -135,5 +131,4 @@ __all__ = [
     "notice_outcomes",
     "repeated_notices",
     "notice_latency",
-    "report_text",
 ]
