@@ -24,6 +24,23 @@ from shopwindow.schemas import METRICS_COLS, METRICS_KEY
 from shopwindow.sources.metrics_store import append_metrics_idempotent
 
 
+def notice_messages(rows: DataFrame, batch_id: int) -> DataFrame:
+    """Notifications of one batch as topic messages: partition, offset, broker_time, value.
+
+    A message's partition is the task that wrote it and its offset is the
+    batch id (high 32 bits) plus its position in that task, so offsets rise
+    from batch to batch and a replayed batch gets the same offsets again.
+    """
+    part = F.spark_partition_id()
+    position = F.monotonically_increasing_id() - F.shiftleft(part.cast("long"), 33)
+    return rows.select(
+        part.alias("partition"),
+        (F.shiftleft(F.lit(batch_id).cast("long"), 32) + position).alias("offset"),
+        F.current_timestamp().alias("broker_time"),
+        encode_notification(*[F.col(k) for k in METRICS_KEY]).cast("binary").alias("value"),
+    )
+
+
 def store_and_notify(table: str, notices: str) -> Callable[[DataFrame, int], None]:
     """The per-batch sink: metrics table first, then the notification folder."""
 
@@ -35,10 +52,9 @@ def store_and_notify(table: str, notices: str) -> Callable[[DataFrame, int], Non
                 return
             # One trigger emits each window once, so keys are unique in a batch.
             append_metrics_idempotent(spark, rows, table, keys_unique=True)
-            messages = rows.select(
-                encode_notification(*[F.col(k) for k in METRICS_KEY]).alias("value")
+            notice_messages(rows, batch_id).write.mode("overwrite").parquet(
+                f"{notices}/batch_id={batch_id}"
             )
-            messages.write.mode("overwrite").parquet(f"{notices}/batch_id={batch_id}")
         finally:
             rows.unpersist()
 
@@ -125,12 +141,13 @@ def run_log_folder_stream(
 def read_revisions(spark: SparkSession, table: str, notices: str) -> DataFrame:
     """Every revision the stream announced, with its batch id and stored measures."""
     from shopwindow.functions.encode import decode_notification
+    from shopwindow.functions.text import message_text
     from shopwindow.operators.versions import distinct_versions
     from shopwindow.sources.metrics_store import read_metrics_table
 
     announced = spark.read.parquet(notices).select(
         F.col("batch_id").cast("long").alias("batch_id"),
-        decode_notification(F.col("value")).alias("_k"),
+        decode_notification(message_text(F.col("value"))).alias("_k"),
     )
     keys = announced.select("batch_id", *[F.col(f"_k.{k}").alias(k) for k in METRICS_KEY])
     stored = distinct_versions(read_metrics_table(spark, table).select(*METRICS_COLS))

@@ -104,3 +104,17 @@ def test_report_stream_survives_restart(spark, sf001):
     assert out.count() == total
     assert out.select("partition", "offset").distinct().count() == out.count()
     assert {r.status for r in out.select("status").distinct().collect()} <= {"report", "orphan", "rejected"}
+
+
+def test_report_stream_consumes_the_metrics_streams_notices(spark, sf001):
+    from shopwindow.plans.stream_jobs import metrics_stream_to_end, report_stream_to_end
+    from shopwindow.streaming.report_stream import read_outcomes
+
+    base = metrics_stream_to_end(spark, Topic(path=f"{sf001}/shop_messages.parque[t]"))
+    notices = Topic(path=f"{base}/notices")
+    published = read_topic(spark, notices)
+    assert published.select("partition", "offset").distinct().count() == published.count() > 0
+    # The table is written before the notices, so every notice finds its row.
+    report = read_outcomes(spark, f"{report_stream_to_end(spark, notices, f'{base}/metrics')}/out")
+    assert {r.status for r in report.select("status").distinct().collect()} == {"report"}
+    assert report.count() == published.count()
