@@ -78,3 +78,10 @@ def test_hourly_value_sums_exactly(spark):
                            ("2019-10-01 00:00:01 UTC", "purchase", "1", "0.100")])
     r = hourly_series(log, "number_of_items_sold").select(F.col("value_of_items_sold")).first()
     assert r.value_of_items_sold == Decimal("0.21")
+
+
+def test_replay_slices_count_from_the_first_event(spark):
+    from shopwindow.operators.replay import slice_lines
+
+    sliced = slice_lines(log_rows(spark, CLEAN), 60).orderBy("line_no").collect()
+    assert [r.slice for r in sliced] == [0, 0, 0, 1, 1, 135, 135]
