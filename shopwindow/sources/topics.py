@@ -50,13 +50,22 @@ def read_topic(spark: SparkSession, topic: Topic) -> DataFrame:
 
 
 def read_topic_stream(
-    spark: SparkSession, topic: Topic, max_files_per_trigger: int | None = None
+    spark: SparkSession,
+    topic: Topic,
+    max_files_per_trigger: int | None = None,
+    options: dict[str, str] | None = None,
 ) -> DataFrame:
-    """A topic as a stream; new files (or offsets) are picked up per trigger."""
+    """A topic as a stream; new files (or offsets) are picked up per trigger.
+
+    ``options`` go to the source as they are: for Kafka for instance
+    ``maxOffsetsPerTrigger`` (rate limit), ``minPartitions`` (read parallelism
+    beyond the topic's partition count) or ``startingOffsets``.
+    """
+    extra = dict(options or {})
     if topic.is_kafka:
-        opts = {"startingOffsets": "earliest", **topic.kafka}
+        opts = {"startingOffsets": "earliest", **topic.kafka, **extra}
         return _kafka_columns(spark.readStream.format("kafka").options(**opts).load())
-    reader = spark.readStream.schema(TOPIC_SCHEMA)
+    reader = spark.readStream.schema(TOPIC_SCHEMA).options(**extra)
     if topic.glob:
         reader = reader.option("pathGlobFilter", topic.glob)
     if max_files_per_trigger:
