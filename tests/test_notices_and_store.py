@@ -129,3 +129,27 @@ def test_report_handles_null_and_negative_values(spark):
     lines = text.split("\n")
     assert lines[0] == "Metrics for events from 14/03/2026 18:05:00 to 14/03/2026 18:06:00:"
     assert lines[2].endswith(": null") and lines[5].endswith(": -4.50")
+
+
+def test_upsert_rewrites_only_touched_days(spark):
+    table = run_dir(spark, "test-upsert-days")
+    metrics_store.create_metrics_table(spark, table)
+    later = (at(86400 * 2), at(86400 * 2 + 60), 5, 1, 1, 1, 100)
+    metrics_store.merge_current_metrics(spark, metrics(spark, [A, later]), table)
+    metrics_store.merge_current_metrics(spark, metrics(spark, [B]), table)
+    got = sorted(
+        (r.window_date.isoformat(), r.nr_of_events)
+        for r in metrics_store.read_metrics_table(spark, table).collect()
+    )
+    assert got == [("2019-10-01", 3), ("2019-10-03", 5)]
+
+
+def test_append_reads_only_the_batch_days(spark):
+    table = run_dir(spark, "test-append-days")
+    metrics_store.write_metrics_by_date(
+        metrics(spark, [A, (at(86400 * 5), at(86400 * 5 + 60), 1, 0, 0, 0, 0)]), table
+    )
+    stored = metrics_store.stored_rows_of_dates(spark, table, [dt.date(2019, 10, 1)])
+    plan = stored._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [isnotnull(window_date" in plan and "2019-10-01" in plan
+    assert stored.count() == 1
