@@ -23,6 +23,7 @@ def csv_field(c: Column) -> Column:
 
 
 def csv_line(cols: list[Column]) -> Column:
+    """Fields joined by commas, each rendered as by ``csv_field``."""
     return F.concat_ws(",", *[csv_field(c) for c in cols])
 
 

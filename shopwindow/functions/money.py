@@ -23,6 +23,7 @@ INT32_MIN, INT32_MAX = -2147483648, 2147483647
 
 
 def strip_space(text: Column) -> Column:
+    """Text without leading and trailing white space."""
     return F.regexp_replace(text, r"^\s+|\s+$", "")
 
 
@@ -68,4 +69,5 @@ def round_amount(total: Column) -> Column:
 
 
 def outside_int32(c: Column) -> Column:
+    """True when the value does not fit a 32-bit signed integer."""
     return (c < F.lit(INT32_MIN)) | (c > F.lit(INT32_MAX))

@@ -56,6 +56,7 @@ def render_report(
 
 
 def render_orphan_warning(start: Column, end: Column) -> Column:
+    """The not-found warning for a notice that names no stored version."""
     return F.format_string(
         "Metrics for events from %s to %s could not be found!",
         day_first_text(start),

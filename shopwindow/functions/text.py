@@ -28,6 +28,7 @@ def message_text(value: Column) -> Column:
 
 
 def is_json_quoted(text: Column) -> Column:
+    """True when the payload text starts with a double quote."""
     return text.startswith('"')
 
 

@@ -53,6 +53,7 @@ def bucket_start(ts: Column, seconds: int) -> Column:
 
 
 def utc_hour(ts: Column) -> Column:
+    """Start of the UTC clock hour holding ``ts``."""
     return bucket_start(ts, 3600)
 
 

@@ -47,6 +47,7 @@ def malformed_notices(decoded: DataFrame) -> DataFrame:
 
 
 def valid_notices(decoded: DataFrame) -> DataFrame:
+    """Notices that decode to a complete window key."""
     return decoded.where(F.col("valid"))
 
 

@@ -19,6 +19,7 @@ MIN_BLOCK = 1 << 16
 
 
 def block_size(lo: int, hi: int) -> int:
+    """Keys per block so that the key range [lo, hi] needs at most MAX_BLOCKS blocks."""
     span = hi - lo + 1
     return max(MIN_BLOCK, -(-span // MAX_BLOCKS))
 

@@ -56,21 +56,25 @@ def log_window_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def hourly_events(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Events per UTC hour (type neither NULL nor ''), gap-filled over the log's own hours."""
     use_utc(spark)
     return hourly_series(shop_log(spark, tables_dir), "number_of_events")
 
 
 def hourly_views(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """'view' rows per UTC hour, gap-filled between the first and last hour with a view."""
     use_utc(spark)
     return hourly_series(shop_log(spark, tables_dir), "number_of_items_viewed")
 
 
 def hourly_carts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """'cart' rows per UTC hour, gap-filled between the first and last hour with one."""
     use_utc(spark)
     return hourly_series(shop_log(spark, tables_dir), "number_of_items_put_in_cart")
 
 
 def hourly_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Purchases and their exact value per UTC hour, gap-filled over the purchase hours."""
     use_utc(spark)
     return hourly_series(shop_log(spark, tables_dir), "number_of_items_sold")
 

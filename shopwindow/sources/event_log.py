@@ -38,6 +38,7 @@ CSV_READ_OPTIONS = {
 
 
 def read_log_options(multi_line: bool = False) -> dict[str, str]:
+    """CSV reader options for event logs."""
     opts = dict(CSV_READ_OPTIONS)
     # Quoted line breaks need multiLine, which makes each file one split.
     opts["multiLine"] = "true" if multi_line else "false"

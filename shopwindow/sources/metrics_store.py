@@ -19,6 +19,7 @@ DATE_COL = "window_date"
 
 
 def with_window_date(metrics: DataFrame) -> DataFrame:
+    """The seven metrics columns plus the UTC date of the window start."""
     return metrics.select(*METRICS_COLS, utc_date(F.col("start_event_time")).alias(DATE_COL))
 
 

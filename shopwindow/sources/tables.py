@@ -26,6 +26,7 @@ TABLE_SCHEMAS = {
 
 
 def table_path(folder: str, name: str) -> str:
+    """Path of table ``name`` in ``folder``."""
     return f"{folder.rstrip('/')}/{name}.parquet"
 
 
@@ -35,16 +36,20 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 
 def shop_log(spark: SparkSession, folder: str) -> DataFrame:
+    """The raw event log, one row per log line."""
     return read_table(spark, folder, "shop_log")
 
 
 def shop_messages(spark: SparkSession, folder: str) -> DataFrame:
+    """The event topic, one row per message."""
     return read_table(spark, folder, "shop_messages")
 
 
 def metric_versions(spark: SparkSession, folder: str) -> DataFrame:
+    """The stored window metrics, one row per stored revision."""
     return read_table(spark, folder, "metric_versions")
 
 
 def metric_notices(spark: SparkSession, folder: str) -> DataFrame:
+    """The notification topic, one row per message."""
     return read_table(spark, folder, "metric_notices")

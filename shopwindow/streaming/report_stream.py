@@ -48,6 +48,8 @@ def _stored_metrics(spark: SparkSession, metrics_path: str, decoded: DataFrame)
 
 
 def resolve_and_render(metrics_path: str, out: str) -> Callable[[DataFrame, int], None]:
+    """The per-batch sink: quarantine, outcomes, then report and warning text."""
+
     def sink(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         decoded = decode_notices(batch).persist()
