@@ -118,3 +118,23 @@ def test_report_stream_consumes_the_metrics_streams_notices(spark, sf001):
     report = read_outcomes(spark, f"{report_stream_to_end(spark, notices, f'{base}/metrics')}/out")
     assert {r.status for r in report.select("status").distinct().collect()} == {"report"}
     assert report.count() == published.count()
+
+
+def test_replaying_a_batch_through_the_sink_changes_nothing(spark):
+    from shopwindow.schemas import METRICS_SCHEMA
+    from shopwindow.streaming.metrics_stream import store_and_notify
+
+    def at_s(s):
+        return EPOCH + dt.timedelta(seconds=s)
+
+    rows = [(at_s(0), at_s(60), 2, 1, 0, 0, 0), (at_s(60), at_s(120), 1, 0, 0, 1, 250)]
+    batch = spark.createDataFrame(rows, METRICS_SCHEMA)
+    base = run_dir(spark, "test-sink-replay")
+    create_metrics_table(spark, f"{base}/metrics")
+    sink = store_and_notify(f"{base}/metrics", f"{base}/notices")
+    sink(batch, 7)
+    sink(batch, 7)
+    assert read_metrics_table(spark, f"{base}/metrics").count() == 2
+    published = read_topic(spark, Topic(path=f"{base}/notices"))
+    assert published.count() == 2
+    assert published.select("partition", "offset").distinct().count() == 2
