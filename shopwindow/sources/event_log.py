@@ -73,12 +73,29 @@ def stream_event_log(
     return _restore_empty(reader.csv(folder))
 
 
+def freeze_split_planning(spark: SparkSession) -> None:
+    """Make file split sizes independent of the cluster's current size.
+
+    Spark sizes file splits from the number of cores when the input is small
+    next to the cluster. Line numbering reads the files twice and needs the
+    same splits both times, so unless the session already fixes
+    ``spark.sql.files.minPartitionNum`` it is fixed at today's parallelism.
+    """
+    key = "spark.sql.files.minPartitionNum"
+    if spark.conf.get(key, None) is None:
+        spark.conf.set(key, str(spark.sparkContext.defaultParallelism))
+
+
 def scan_event_log(spark: SparkSession, path: str, multi_line: bool = False) -> DataFrame:
     """Read CSV log files with a header and number their lines.
 
     Files are taken in path order; ``line_no`` counts data lines from 1 across
-    all files, so a log split into consecutive files keeps its numbering.
+    all files, so a log split into consecutive files keeps its numbering. The
+    files must not change while the result is in use. Should the two reads
+    ever disagree on the splits, the affected lines keep their fields with a
+    NULL ``line_no`` rather than being dropped.
     """
+    freeze_split_planning(spark)
     raw = spark.read.schema(LOG_TEXT_SCHEMA).options(**read_log_options(multi_line)).csv(path)
     raw = raw.select(
         *[
@@ -106,7 +123,7 @@ def scan_event_log(spark: SparkSession, path: str, multi_line: bool = False) ->
     # Broadcast only when the split count is known to be small; otherwise a join.
     if splits.count() <= MAX_BROADCAST_SPLITS:
         splits = F.broadcast(splits)
-    numbered = raw.join(splits, ["_file", "_block"])
+    numbered = raw.join(splits, ["_file", "_block"], "left")
     return numbered.select(
         (F.col("_before") + F.col("_pos") - F.col("_first") + F.lit(1)).alias("line_no"),
         *LOG_FIELDS,
