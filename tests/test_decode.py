@@ -52,6 +52,7 @@ def test_undecodable_reasons(spark):
     assert got == {0: "no_value", 1: "bad_json", 2: "no_time", 3: "no_type"}
 
 
+# Made-up price texts, including malformed ones.
 PRICES = {
     "35.79": 3579, "0.05": 5, "-4.50": -450, "33.2": 3320, "33": 3300, "1.005": 101,
     "21474836.48": 2147483648, "abc": None, "1,299.00": None, "$12.00": None, " 12.50 ": 1250,
@@ -75,6 +76,7 @@ def test_point_deleted_reading(spark):
 def test_event_time_only_in_the_exact_format(spark, monkeypatch):
     spark.conf.set("spark.sql.session.timeZone", "America/New_York")
     try:
+        # Made-up time texts; all but the first are malformed on purpose.
         cases = ["2026-03-01 01:23:28 UTC", "2026-03-01 01:23:28 CET", "2026-03-01T01:23:28Z",
                  "2026-03-01 01:23:28", "not a time", "2026-02-30 01:23:28 UTC",
                  "2026-03-01  01:23:28 UTC", "2026-03-01 01:23:28 utc", "2026-03-01 24:00:00 UTC", None]

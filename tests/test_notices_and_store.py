@@ -25,6 +25,7 @@ A = (at(0), at(60), 2, 1, 1, 0, 0)
 B = (at(0), at(60), 3, 1, 1, 1, 3579)
 C = (at(8100), at(8160), 2, 0, 0, 2, 120005)
 
+# Made-up notification messages, several deliberately malformed.
 NOTICES = [
     b'{"start_event_time":"2019-10-01T00:00:00.000Z","end_event_time":"2019-10-01T00:01:00.000Z","nr_of_events":2}',
     b'{"start_event_time":"2019-10-01T02:15:00.000Z","end_event_time":"2019-10-01T02:16:00.000+00:00","nr_of_events":2,"extra":1}',

@@ -18,7 +18,7 @@ from shopwindow.streaming.metrics_stream import read_revisions, run_metrics_stre
 
 EPOCH = dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc)
 
-# Event times (epoch seconds) of each trigger; every event is a view.
+# Made-up event times (epoch seconds) of each trigger; every event is a view.
 BATCHES = [[5, 20], [40, 70], [200], [50], [55, 130, 210]]
 
 

@@ -11,6 +11,7 @@ from shopwindow.operators.decode import log_events
 from shopwindow.operators.series import gap_filled_window_metrics, hourly_rollup, hourly_series
 from shopwindow.operators.windows import window_metrics
 
+# A small made-up log: a window boundary, an unknown type, an empty hour.
 CLEAN = [
     ("2019-10-01 00:00:00 UTC", "view", "101", "35.79"),
     ("2019-10-01 00:00:20 UTC", "cart", "101", "35.79"),
