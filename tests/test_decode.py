@@ -73,7 +73,7 @@ def test_point_deleted_reading(spark):
     assert got == cases
 
 
-def test_event_time_only_in_the_exact_format(spark, monkeypatch):
+def test_event_time_only_in_the_exact_format(spark):
     spark.conf.set("spark.sql.session.timeZone", "America/New_York")
     try:
         # Made-up time texts; all but the first are malformed on purpose.
