@@ -249,13 +249,17 @@ def late_event_drops(
     size_seconds: int = 60,
     delay_seconds: int = 60,
     trigger_seconds: int = 1,
+    lag_batches: int = 2,
 ) -> DataFrame:
     """Events a watermarked window stream drops, with arrivals batched by trigger.
 
-    Messages are grouped into trigger batches by broker_time. A batch is
-    filtered by the watermark left by all earlier batches (their latest event
-    time minus ``delay_seconds``); an event is dropped when its window's end is
-    at or before that watermark.
+    Messages are grouped into trigger batches of ``trigger_seconds`` of
+    broker_time. The watermark is the latest event time seen minus
+    ``delay_seconds``; an event is dropped when its window's end is at or
+    before the watermark its batch filters late rows with. Spark 4 filters a
+    batch with the watermark the previous batch ran with, so it counts the
+    batches at least ``lag_batches`` = 2 triggers earlier (1 gives the
+    classic rule: all earlier batches).
     """
     batch = F.floor(F.unix_micros(F.col("broker_time")) / F.lit(trigger_seconds * 1_000_000)).cast(
         "long"
@@ -265,13 +269,21 @@ def late_event_drops(
     per_batch = materialize(
         keyed.groupBy("trigger_batch").agg(F.max("event_time").alias("batch_max"))
     )
-    marks = prior_max(spark, per_batch, "trigger_batch", "batch_max", out="_seen").select(
+    # A batch's maximum counts for batches at least lag_batches later: shift it
+    # forward by lag_batches - 1 and take the maximum over strictly earlier keys.
+    shifted = per_batch.select(
+        (F.col("trigger_batch") + F.lit(lag_batches - 1)).alias("trigger_batch"), "batch_max"
+    ).unionByName(
+        per_batch.select("trigger_batch", F.lit(None).cast("timestamp").alias("batch_max"))
+    )
+    keys = shifted.groupBy("trigger_batch").agg(F.max("batch_max").alias("batch_max"))
+    marks = prior_max(spark, keys, "trigger_batch", "batch_max", out="_seen").select(
         "trigger_batch",
         (F.col("_seen") - F.make_dt_interval(secs=F.lit(delay_seconds))).alias("watermark"),
     )
     # One row per trigger batch (about 2.6 M a month at one-second triggers):
     # broadcast when the count allows it, otherwise join by shuffling.
-    if per_batch.count() <= MAX_BROADCAST_BATCHES:
+    if per_batch.count() <= MAX_BROADCAST_BATCHES // 2:
         marks = F.broadcast(marks)
     start = epoch_bucket(F.col("event_time"), size_seconds)
     withmark = keyed.join(marks, "trigger_batch").select(

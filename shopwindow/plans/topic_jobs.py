@@ -108,7 +108,7 @@ def late_arrivals(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def late_event_drops(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Events the one-second-trigger window stream would drop behind its watermark."""
+    """Events the one-second-trigger window stream drops behind its watermark (Spark 4 rule)."""
     return audits.late_event_drops(
         spark, _decoded_with_arrival(spark, tables_dir), WINDOW_SECONDS, LATENESS_SECONDS, 1
     )

@@ -136,16 +136,18 @@ def test_late_event_drops_follow_the_trigger_watermark(spark, sf001, messages):
     for r in messages:
         if r["time"] is not None:
             batches[int(r["broker_time"].timestamp() // 1)].append(r)
-    want, seen = set(), None
-    for b in sorted(batches):
-        mark = None if seen is None else seen - dt.timedelta(seconds=60)
-        for r in batches[b]:
+    top = {b: max(r["time"] for r in rows) for b, rows in batches.items()}
+    want = set()
+    for b, rows in batches.items():
+        # Spark 4 filters with the watermark of the previous one-second trigger.
+        seen = [t for k, t in top.items() if k <= b - 2]
+        if not seen:
+            continue
+        mark = max(seen) - dt.timedelta(seconds=60)
+        for r in rows:
             start = int(r["time"].timestamp() // 60) * 60
-            end = dt.datetime.fromtimestamp(start + 60, UTC)
-            if mark is not None and end <= mark:
+            if dt.datetime.fromtimestamp(start + 60, UTC) <= mark:
                 want.add(key(r))
-        top = max(r["time"] for r in batches[b])
-        seen = top if seen is None else max(seen, top)
     got = {(r.partition, r.offset) for r in topic_jobs.late_event_drops(spark, sf001).collect()}
     assert got == want
 

@@ -138,3 +138,25 @@ def test_replaying_a_batch_through_the_sink_changes_nothing(spark):
     published = read_topic(spark, Topic(path=f"{base}/notices"))
     assert published.count() == 2
     assert published.select("partition", "offset").distinct().count() == 2
+
+
+def test_late_drop_audit_matches_both_watermark_rules(spark):
+    from helpers import messages, quoted
+
+    from shopwindow.operators.audits import late_event_drops
+
+    # The made-up late-data batches, one trigger per second of broker time.
+    payloads, broker = [], []
+    for i, times in enumerate(BATCHES):
+        for t in times:
+            ts = EPOCH + dt.timedelta(seconds=t)
+            payloads.append(quoted(f"{ts:%Y-%m-%d %H:%M:%S} UTC,view,1,,,,1.00,s"))
+            broker.append(EPOCH + dt.timedelta(seconds=i))
+    decoded = decode_messages(messages(spark, payloads, broker), keep=("broker_time",))
+
+    def dropped(lag):
+        rows = late_event_drops(spark, decoded, 60, 60, 1, lag_batches=lag).collect()
+        return sorted(int(r.event_time.timestamp()) for r in rows)
+
+    assert dropped(2) == [55]
+    assert dropped(1) == [50, 55]
