@@ -238,6 +238,34 @@ FROM (SELECT value, count(*)::BIGINT AS copies,
              min(broker_time) AS first_broker_time, max(broker_time) AS last_broker_time
       FROM shop_messages WHERE value IS NOT NULL GROUP BY value HAVING count(*) >= 2)"""
 
+# A line read as quoted CSV: every field follows a comma (one is prepended);
+# a field is either double-quoted with inner quotes doubled, or text up to the
+# next comma. Quotes are then removed and doubled quotes undone.
+CSV_FIELD_RE = r',("(?:[^"]|"")*"|[^,]*)'
+
+
+def _csv_field(tokens: str, i: int) -> str:
+    t = f"{tokens}[{i + 1}]"
+    return (
+        f"CASE WHEN len({tokens}) <= {i} THEN NULL "
+        f"WHEN starts_with({t}, '\"') THEN replace(substr({t}, 2, length({t}) - 2), '\"\"', '\"') "
+        f"ELSE {t} END"
+    )
+
+
+SHIFTED_FIELDS = f"""WITH {DECODED_MESSAGES_CTE},
+fieldsets AS (
+  SELECT "partition", "offset", f, regexp_extract_all(',' || line, '{CSV_FIELD_RE}', 1) AS c
+  FROM parts WHERE line IS NOT NULL AND contains(line, '"')
+),
+readings AS (
+  SELECT "partition", "offset", f[2] AS s1, f[3] AS s2, f[7] AS s6,
+         {_csv_field("c", 1)} AS c1, {_csv_field("c", 2)} AS c2, {_csv_field("c", 6)} AS c6
+  FROM fieldsets
+)
+SELECT "partition", "offset", s6 AS split_price, c6 AS csv_price FROM readings
+WHERE s1 IS DISTINCT FROM c1 OR s2 IS DISTINCT FROM c2 OR s6 IS DISTINCT FROM c6"""
+
 PAYLOAD_TEXT = f"""WITH {DECODED_MESSAGES_CTE}
 SELECT "partition", "offset", text AS line FROM decoded"""
 
@@ -518,6 +546,7 @@ def reference_sql() -> dict[str, str]:
         "unwrap_payload": UNWRAPPED_LINES,
         "extract_fields": COMMA_FIELDS,
         "undecodable_messages": QUARANTINED_MESSAGES,
+        "shifted_field_messages": SHIFTED_FIELDS,
         "duplicate_messages": REPEATED_PAYLOADS,
         "future_events": EVENTS_AHEAD_OF_ARRIVAL,
         "arrival_lag_by_hour": ARRIVAL_LAG_PER_HOUR,
