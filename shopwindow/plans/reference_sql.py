@@ -266,6 +266,30 @@ readings AS (
 SELECT "partition", "offset", s6 AS split_price, c6 AS csv_price FROM readings
 WHERE s1 IS DISTINCT FROM c1 OR s2 IS DISTINCT FROM c2 OR s6 IS DISTINCT FROM c6"""
 
+# Events behind the watermark of one-second triggers: a batch is filtered with
+# the latest event time of batches at least two triggers earlier, minus 60 s.
+LATE_DROPS_1S_TRIGGERS = f"""WITH {DECODED_MESSAGES_CTE},
+keyed AS (
+  SELECT "partition", "offset", event_time, broker_time,
+         floor(epoch_us(broker_time) / 1000000)::BIGINT AS trigger_batch
+  FROM decoded
+),
+per_batch AS (SELECT trigger_batch, max(event_time) AS batch_max FROM keyed GROUP BY trigger_batch),
+marks AS (
+  SELECT trigger_batch,
+         max(batch_max) OVER (ORDER BY trigger_batch RANGE BETWEEN UNBOUNDED PRECEDING AND 2 PRECEDING)
+           - INTERVAL 60 SECOND AS watermark
+  FROM per_batch
+),
+windowed AS (
+  SELECT k.*, m.watermark, (floor(epoch(k.event_time) / 60) * 60)::BIGINT AS b
+  FROM keyed k JOIN marks m USING (trigger_batch)
+  WHERE k.event_time IS NOT NULL
+)
+SELECT "partition", "offset", event_time, broker_time, trigger_batch, watermark,
+       to_timestamp(b) AS window_start, to_timestamp(b + 60) AS window_end
+FROM windowed WHERE to_timestamp(b + 60) <= watermark"""
+
 PAYLOAD_TEXT = f"""WITH {DECODED_MESSAGES_CTE}
 SELECT "partition", "offset", text AS line FROM decoded"""
 
@@ -547,6 +571,7 @@ def reference_sql() -> dict[str, str]:
         "extract_fields": COMMA_FIELDS,
         "undecodable_messages": QUARANTINED_MESSAGES,
         "shifted_field_messages": SHIFTED_FIELDS,
+        "late_event_drops": LATE_DROPS_1S_TRIGGERS,
         "duplicate_messages": REPEATED_PAYLOADS,
         "future_events": EVENTS_AHEAD_OF_ARRIVAL,
         "arrival_lag_by_hour": ARRIVAL_LAG_PER_HOUR,
