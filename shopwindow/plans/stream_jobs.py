@@ -40,7 +40,11 @@ def state_partitions(spark: SparkSession) -> int:
 
 
 def metrics_stream_to_end(
-    spark: SparkSession, topic: Topic, max_files_per_trigger: int | None = None
+    spark: SparkSession,
+    topic: Topic,
+    max_files_per_trigger: int | None = None,
+    size_seconds: int = 60,
+    lateness_seconds: int = 60,
 ) -> str:
     """Run the window stream over everything in ``topic``, restart once; return its folder."""
     use_utc(spark)
@@ -50,7 +54,13 @@ def metrics_stream_to_end(
     for _ in range(2):
         source = read_topic_stream(spark, topic, max_files_per_trigger)
         run_metrics_stream(
-            source, table, notices, checkpoint, state_partitions=state_partitions(spark)
+            source,
+            table,
+            notices,
+            checkpoint,
+            size_seconds=size_seconds,
+            lateness_seconds=lateness_seconds,
+            state_partitions=state_partitions(spark),
         ).awaitTermination()
     return base
 
