@@ -7,6 +7,7 @@ becomes a partition filter that Spark resolves while planning the scan.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -29,6 +30,14 @@ def create_metrics_table(spark: SparkSession, path: str) -> None:
     empty.write.mode("append").partitionBy(DATE_COL).parquet(path)
 
 
+def ensure_metrics_table(spark: SparkSession, path: str) -> None:
+    """Create the metrics table at ``path`` unless it is already there."""
+    try:
+        spark.read.schema(STORED_METRICS_SCHEMA).parquet(path)
+    except AnalysisException:
+        create_metrics_table(spark, path)
+
+
 def read_metrics_table(spark: SparkSession, path: str) -> DataFrame:
     """All stored rows, with ``window_date``."""
     return spark.read.schema(STORED_METRICS_SCHEMA).parquet(path)
@@ -98,6 +107,7 @@ def append_metrics_idempotent(
     replaying a batch after a restart is a no-op. Only the date partitions
     present in the batch are read, and each touched date gets one new file.
     """
+    ensure_metrics_table(spark, path)
     rows = with_window_date(batch)
     if not keys_unique:
         rows = rows.dropDuplicates(METRICS_KEY)
@@ -124,6 +134,7 @@ def merge_current_metrics(spark: SparkSession, revisions: DataFrame, path: str)
     The merge is commutative and idempotent, so batch boundaries and replays do
     not change the result. Only touched date partitions are rewritten.
     """
+    ensure_metrics_table(spark, path)
     incoming = with_window_date(revisions)
     current = stored_rows_of_dates(spark, path, touched_dates(incoming))
     merged = with_window_date(

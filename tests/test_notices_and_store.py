@@ -154,3 +154,10 @@ def test_append_reads_only_the_batch_days(spark):
     plan = stored._jdf.queryExecution().executedPlan().toString()
     assert "PartitionFilters: [isnotnull(window_date" in plan and "2019-10-01" in plan
     assert stored.count() == 1
+
+
+def test_first_append_creates_the_table(spark):
+    table = run_dir(spark, "test-first-append")
+    metrics_store.append_metrics_idempotent(spark, metrics(spark, [A, C]), table)
+    metrics_store.merge_current_metrics(spark, metrics(spark, [B]), run_dir(spark, "test-first-merge"))
+    assert metrics_store.read_metrics_table(spark, table).count() == 2
