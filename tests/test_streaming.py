@@ -160,3 +160,40 @@ def test_late_drop_audit_matches_both_watermark_rules(spark):
 
     assert dropped(2) == [55]
     assert dropped(1) == [50, 55]
+
+
+def test_log_folder_stream_takes_each_file_once(spark, data_root):
+    from pyspark.sql import functions as F
+
+    from shopwindow.operators.decode import log_events
+    from shopwindow.schemas import LOG_FIELDS
+    from shopwindow.sources.event_log import stream_event_log
+    from shopwindow.streaming.metrics_stream import run_log_folder_stream
+
+    log = spark.read.parquet(f"{data_root}/sf0.001/shop_log.parquet")
+    staged = run_dir(spark, "test-log-parts")
+    (
+        log.repartitionByRange(4, "line_no").sortWithinPartitions("line_no").select(*LOG_FIELDS)
+        .write.option("header", "true").option("escape", '"').option("emptyValue", '""')
+        .option("ignoreLeadingWhiteSpace", "false").option("ignoreTrailingWhiteSpace", "false")
+        .csv(staged)
+    )
+    parts = sorted(p for p in spark.read.text(staged).inputFiles())
+    folder = run_dir(spark, "test-log-folder")
+    base = run_dir(spark, "test-log-stream")
+    for batch in (parts[:2], parts[2:]):
+        for p in batch:
+            spark.read.text(p).coalesce(1).write.mode("append").text(folder)
+        lines = stream_event_log(spark, folder, max_files_per_trigger=1)
+        run_log_folder_stream(lines, f"{base}/metrics", f"{base}/notices", f"{base}/ckpt").awaitTermination()
+
+    stored = read_metrics_table(spark, f"{base}/metrics")
+    keys = ["start_event_time", "end_event_time", "nr_of_events"]
+    assert stored.count() == stored.select(*keys).distinct().count() > 0
+    newest = latest_metrics(stored)
+    batch = window_metrics(log_events(log), 3600)
+    over = newest.join(batch, ["start_event_time", "end_event_time"]).where(
+        newest.nr_of_events > batch.nr_of_events
+    )
+    assert over.count() == 0
+    assert newest.agg(F.sum("nr_of_events")).first()[0] <= batch.agg(F.sum("nr_of_events")).first()[0]
