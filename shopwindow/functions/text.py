@@ -39,7 +39,9 @@ def unwrap_payload(text: Column) -> Column:
     literal; its decoded content is returned, or NULL when it is not a valid
     literal. Any other text is returned unchanged.
     """
-    inner = F.substr(text, F.lit(2), F.length(text) - F.lit(2))
+    # A plain literal has quotes only at its ends, so the content is the middle
+    # piece of a split on the quote (cheaper than a character-position substring).
+    inner = F.get(F.split(text, '"', 3), 1)
     return (
         F.when(text.isNull(), F.lit(None).cast("string"))
         .when(~is_json_quoted(text), text)
