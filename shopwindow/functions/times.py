@@ -25,13 +25,11 @@ ISO_MILLIS_UTC = "yyyy-MM-dd'T'HH:mm:ss.SSS'Z'"
 def parse_event_time(text: Column) -> Column:
     """'yyyy-MM-dd HH:mm:ss UTC' to a timestamp read as UTC; anything else is NULL.
 
-    After the format check the text is rewritten as an ISO instant with a Z
-    zone; the cast rejects impossible dates and times (NULL, not an error).
+    After the exact format check the text is cast as it is: the cast reads the
+    ' UTC' suffix as the zone, whatever the session zone, and rejects
+    impossible dates and times (NULL, not an error).
     """
-    iso = F.concat(
-        F.substr(text, F.lit(1), F.lit(10)), F.lit("T"), F.substr(text, F.lit(12), F.lit(8)), F.lit("Z")
-    )
-    return F.when(text.rlike(LOG_TIME_TEXT), iso.try_cast("timestamp"))
+    return F.when(text.rlike(LOG_TIME_TEXT), text.try_cast("timestamp"))
 
 
 def parse_iso_instant(text: Column) -> Column:
