@@ -96,32 +96,40 @@ def stored_rows_of_dates(spark: SparkSession, path: str, dates: list) -> DataFra
     return stored.where(cond)
 
 
-def append_metrics_idempotent(
-    spark: SparkSession, batch: DataFrame, path: str, keys_unique: bool = False
-) -> None:
+def append_metrics_idempotent(spark: SparkSession, batch: DataFrame, path: str) -> None:
     """Append window revisions, storing no key (start, end, nr_of_events) twice.
 
     Rows whose key is already stored are skipped, and rows sharing a key inside
-    the batch are stored once (``keys_unique`` skips that step for input that
-    has one row per key, such as one trigger of a window aggregate), so
+    the batch are stored once (the greatest by the other measures), so
     replaying a batch after a restart is a no-op. Only the date partitions
-    present in the batch are read, and each touched date gets one new file.
+    present in the batch are read, and the whole check is one aggregation over
+    the batch and the stored keys of those days.
     """
     ensure_metrics_table(spark, path)
-    rows = with_window_date(batch)
-    if not keys_unique:
-        rows = rows.dropDuplicates(METRICS_KEY)
-    rows = rows.persist()
+    rows = with_window_date(batch).persist()
     try:
         dates = touched_dates(rows)
         if not dates:
             return
         stored = stored_rows_of_dates(spark, path, dates).select(*METRICS_KEY, DATE_COL)
-        cond = [rows[DATE_COL].eqNullSafe(stored[DATE_COL])] + [
-            rows[k].eqNullSafe(stored[k]) for k in METRICS_KEY
-        ]
-        fresh = rows.join(stored, cond, "left_anti")
-        fresh.repartition(DATE_COL).write.mode("append").partitionBy(DATE_COL).parquet(path)
+        others = [c for c in METRICS_COLS if c not in METRICS_KEY]
+        candidates = rows.select(
+            *METRICS_KEY, DATE_COL, F.struct(*others).alias("_row"), F.lit(False).alias("_stored")
+        ).unionByName(
+            stored.select(
+                *METRICS_KEY,
+                DATE_COL,
+                F.lit(None).cast(rows.select(F.struct(*others)).schema[0].dataType).alias("_row"),
+                F.lit(True).alias("_stored"),
+            )
+        )
+        keyed = candidates.groupBy(*METRICS_KEY, DATE_COL).agg(
+            F.max("_stored").alias("_stored"), F.max("_row").alias("_row")
+        )
+        fresh = keyed.where(~F.col("_stored")).select(
+            *METRICS_KEY, *[F.col(f"_row.{c}").alias(c) for c in others], DATE_COL
+        ).select(*METRICS_COLS, DATE_COL)
+        fresh.write.mode("append").partitionBy(DATE_COL).parquet(path)
     finally:
         rows.unpersist()
 
