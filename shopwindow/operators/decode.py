@@ -61,11 +61,13 @@ def decode_messages(messages: DataFrame, keep: tuple[str, ...] = ()) -> DataFram
     return typed_events(fields, ("partition", "offset", *keep))
 
 
-def undecodable_messages(messages: DataFrame) -> DataFrame:
-    """Messages that can fall into no window, with the first reason that applies.
+def classified_messages(messages: DataFrame) -> DataFrame:
+    """Every message decoded, with ``reason`` set for those that fit no window.
 
-    Reasons, in order: no_value (NULL payload), bad_json (starts with a quote
-    but is no JSON string literal), no_time, no_type.
+    Columns: partition, offset, event_time, event_type, product_id,
+    price_cents, reason and line (the payload text). Reasons, in order:
+    no_value (NULL payload), bad_json (starts with a quote but is no JSON
+    string literal), no_time, no_type; NULL for a decodable event.
     """
     lines = message_lines(messages, ("value",))
     fields = extract_fields(lines, ("value", "text", "line"))
@@ -76,8 +78,24 @@ def undecodable_messages(messages: DataFrame) -> DataFrame:
         .when(F.col("event_time").isNull(), F.lit("no_time"))
         .when(F.col("event_type").isNull(), F.lit("no_type"))
     )
-    return events.where(F.col("event_time").isNull() | F.col("event_type").isNull()).select(
-        "partition", "offset", reason.alias("reason"), F.col("text").alias("line")
+    return events.select(
+        "partition",
+        "offset",
+        "event_time",
+        "event_type",
+        "product_id",
+        "price_cents",
+        reason.alias("reason"),
+        F.col("text").alias("line"),
+    )
+
+
+def undecodable_messages(messages: DataFrame) -> DataFrame:
+    """Messages that can fall into no window, with the first reason that applies."""
+    return (
+        classified_messages(messages)
+        .where(F.col("reason").isNotNull())
+        .select("partition", "offset", "reason", "line")
     )
 
 

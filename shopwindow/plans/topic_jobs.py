@@ -13,8 +13,8 @@ from shopwindow.operators import audits
 from shopwindow.operators.decode import (
     decode_messages as decode_message_rows,
     extract_fields as extract_message_fields,
+    classified_messages,
     message_lines,
-    undecodable_messages as undecodable_rows,
 )
 from shopwindow.operators.series import gap_filled_window_metrics as fill_windows
 from shopwindow.operators.windows import window_metrics as window_measures
@@ -50,11 +50,19 @@ def decode_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def undecodable_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Messages that can fall into no window, written apart as a quarantine."""
+    """Messages that can fall into no window, quarantined apart from the decoded events.
+
+    One pass classifies every message and writes a table partitioned by
+    status: ``status=event`` holds the decoded events, ``status=quarantine``
+    the messages set aside with their reason. Returns the quarantine.
+    """
     use_utc(spark)
-    out = run_dir(spark, "undecodable-messages")
-    undecodable_rows(shop_messages(spark, tables_dir)).write.parquet(out)
-    return spark.read.parquet(out)
+    out = run_dir(spark, "decoded-messages")
+    classified = classified_messages(shop_messages(spark, tables_dir))
+    status = F.when(F.col("reason").isNull(), F.lit("event")).otherwise(F.lit("quarantine"))
+    classified.withColumn("status", status).write.partitionBy("status").parquet(out)
+    quarantine = spark.read.parquet(out).where(F.col("status") == F.lit("quarantine"))
+    return quarantine.select("partition", "offset", "reason", "line")
 
 
 def window_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -120,3 +120,13 @@ def test_log_rows_type_like_messages(spark):
     rows = decode_log_events(log).orderBy("line_no").collect()
     assert [r.price_cents for r in rows] == [3579, 3579, 100]
     assert rows[2].event_time is None
+
+
+def test_quarantine_is_written_apart_from_the_events(spark, sf001):
+    from shopwindow.plans.topic_jobs import undecodable_messages as job
+
+    quarantined = job(spark, sf001)
+    total = spark.read.parquet(f"{sf001}/shop_messages.parquet").count()
+    assert 0 < quarantined.count() < total
+    files = quarantined.inputFiles()
+    assert files and all("status=quarantine" in f for f in files)
