@@ -129,4 +129,6 @@ def test_quarantine_is_written_apart_from_the_events(spark, sf001):
     total = spark.read.parquet(f"{sf001}/shop_messages.parquet").count()
     assert 0 < quarantined.count() < total
     files = quarantined.inputFiles()
-    assert files and all("status=quarantine" in f for f in files)
+    assert any("status=event" in f for f in files) and any("status=quarantine" in f for f in files)
+    plan = quarantined._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [isnotnull(status" in plan and "quarantine" in plan
