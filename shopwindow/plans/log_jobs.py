@@ -4,16 +4,16 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from shopwindow.functions.money import price_to_cents as cents_of
 from shopwindow.functions.times import parse_event_time as time_of
 from shopwindow.operators import audits
 from shopwindow.operators.decode import decode_log_events as typed_log, log_events
 from shopwindow.operators.replay import render_log_messages, slice_lines, slice_sizes
-from shopwindow.operators.rows import compute_once
 from shopwindow.operators.series import HOURLY_LABELS, hourly_rollup, hourly_series, labelled
 from shopwindow.operators.windows import window_metrics
-from shopwindow.schemas import LOG_FIELDS
+from shopwindow.schemas import LOG_FIELDS, SHOP_LOG_SCHEMA
 from shopwindow.session import run_dir, use_utc
 from shopwindow.sources.event_log import scan_event_log
 from shopwindow.sources.tables import shop_log
@@ -96,20 +96,22 @@ def hourly_rollup_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def replay_log_in_slices(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Cut the log into four-hour replay slices; lines without a time go to quarantine."""
+    """Cut the log into four-hour replay slices; lines without a time go to quarantine.
+
+    One pass writes the lines partitioned by slice (``slice=0``, ``slice=1``,
+    ...) with the lines that have no valid time set aside in
+    ``slice=quarantine``. Returns each line's slice, NULL for the quarantine.
+    """
     use_utc(spark)
-    sliced = compute_once(slice_lines(shop_log(spark, tables_dir), SLICE_SECONDS))
+    sliced = slice_lines(shop_log(spark, tables_dir), SLICE_SECONDS)
     out = run_dir(spark, "replay-slices")
-    cols = ["line_no", *LOG_FIELDS]
-    sliced.where(F.col("slice").isNotNull()).select(*cols, "slice").write.partitionBy("slice").parquet(
-        f"{out}/slices"
-    )
-    sliced.where(F.col("slice").isNull()).select(*cols).write.parquet(f"{out}/quarantine")
-    placed = spark.read.parquet(f"{out}/slices").select("line_no", F.col("slice").cast("long"))
-    unplaced = spark.read.parquet(f"{out}/quarantine").select(
-        "line_no", F.lit(None).cast("long").alias("slice")
-    )
-    return placed.unionByName(unplaced)
+    part = F.coalesce(F.col("slice").cast("string"), F.lit("quarantine"))
+    sliced.select("line_no", *LOG_FIELDS, part.alias("slice")).write.partitionBy("slice").parquet(out)
+    # Read the partition value as text, whatever the folders look like.
+    schema = T.StructType(SHOP_LOG_SCHEMA.fields + [T.StructField("slice", T.StringType())])
+    back = spark.read.schema(schema).parquet(out)
+    slice_no = F.when(F.col("slice") != F.lit("quarantine"), F.col("slice").cast("long"))
+    return back.select("line_no", slice_no.alias("slice"))
 
 
 def replay_slice_sizes(spark: SparkSession, tables_dir: str) -> DataFrame:
