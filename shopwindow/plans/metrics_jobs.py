@@ -146,8 +146,9 @@ def render_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
     out = run_dir(spark, "reports")
     reports.write.parquet(f"{out}/rows")
-    reports.select("report").write.text(f"{out}/text")
-    return spark.read.parquet(f"{out}/rows")
+    written = spark.read.parquet(f"{out}/rows")
+    written.select("report").write.text(f"{out}/text")
+    return written
 
 
 def render_orphan_warnings(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -162,8 +163,9 @@ def render_orphan_warnings(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
     out = run_dir(spark, "orphan-warnings")
     warnings.write.parquet(f"{out}/rows")
-    warnings.select("warning").write.text(f"{out}/text")
-    return spark.read.parquet(f"{out}/rows")
+    written = spark.read.parquet(f"{out}/rows")
+    written.select("warning").write.text(f"{out}/text")
+    return written
 
 
 def repeated_notifications(spark: SparkSession, tables_dir: str) -> DataFrame:
