@@ -66,6 +66,7 @@ def metrics_stream_to_end(
             size_seconds=size_seconds,
             lateness_seconds=lateness_seconds,
             state_partitions=state_partitions(spark),
+            stats=f"{base}/stats",
         ).awaitTermination()
     return base
 
@@ -83,14 +84,18 @@ def stream_metric_versions_of(spark: SparkSession, topic: Topic) -> DataFrame:
 
 
 def store_and_notify_batches_of(spark: SparkSession, topic: Topic) -> DataFrame:
-    """Per micro-batch: revisions written and announced, and the windows they span."""
-    revisions = stream_metric_versions_of(spark, topic)
-    return revisions.groupBy("batch_id").agg(
-        F.count(F.lit(1)).alias("revisions"),
+    """Per micro-batch: revisions, rows newly stored, notifications, and the windows spanned."""
+    base = metrics_stream_to_end(spark, topic, max_files_per_trigger=1)
+    revisions = read_revisions(spark, f"{base}/metrics", f"{base}/notices")
+    spans = revisions.groupBy("batch_id").agg(
         F.sum("nr_of_events").alias("events_in_revisions"),
         F.min("start_event_time").alias("first_window"),
         F.max("end_event_time").alias("last_window"),
     )
+    stats = spark.read.parquet(f"{base}/stats").select(
+        F.col("batch_id").cast("long").alias("batch_id"), "revisions", "stored", "notices"
+    )
+    return stats.join(spans, "batch_id", "left").orderBy("batch_id")
 
 
 def stream_log_folder_metrics_of(spark: SparkSession, log_folder: str) -> DataFrame:

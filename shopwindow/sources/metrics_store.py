@@ -96,21 +96,23 @@ def stored_rows_of_dates(spark: SparkSession, path: str, dates: list) -> DataFra
     return stored.where(cond)
 
 
-def append_metrics_idempotent(spark: SparkSession, batch: DataFrame, path: str) -> None:
+def append_metrics_idempotent(spark: SparkSession, batch: DataFrame, path: str) -> int:
     """Append window revisions, storing no key (start, end, nr_of_events) twice.
 
     Rows whose key is already stored are skipped, and rows sharing a key inside
     the batch are stored once (the greatest by the other measures), so
     replaying a batch after a restart is a no-op. Only the date partitions
     present in the batch are read, and the whole check is one aggregation over
-    the batch and the stored keys of those days.
+    the batch and the stored keys of those days. Returns the number of rows
+    stored.
     """
     ensure_metrics_table(spark, path)
     rows = with_window_date(batch).persist()
+    fresh = None
     try:
         dates = touched_dates(rows)
         if not dates:
-            return
+            return 0
         stored = stored_rows_of_dates(spark, path, dates).select(*METRICS_KEY, DATE_COL)
         others = [c for c in METRICS_COLS if c not in METRICS_KEY]
         candidates = rows.select(
@@ -126,12 +128,19 @@ def append_metrics_idempotent(spark: SparkSession, batch: DataFrame, path: str)
         keyed = candidates.groupBy(*METRICS_KEY, DATE_COL).agg(
             F.max("_stored").alias("_stored"), F.max("_row").alias("_row")
         )
-        fresh = keyed.where(~F.col("_stored")).select(
-            *METRICS_KEY, *[F.col(f"_row.{c}").alias(c) for c in others], DATE_COL
-        ).select(*METRICS_COLS, DATE_COL)
+        fresh = (
+            keyed.where(~F.col("_stored"))
+            .select(*METRICS_KEY, *[F.col(f"_row.{c}").alias(c) for c in others], DATE_COL)
+            .select(*METRICS_COLS, DATE_COL)
+            .persist()
+        )
+        stored_rows = fresh.count()
         fresh.write.mode("append").partitionBy(DATE_COL).parquet(path)
+        return stored_rows
     finally:
         rows.unpersist()
+        if fresh is not None:
+            fresh.unpersist()
 
 
 def merge_current_metrics(spark: SparkSession, revisions: DataFrame, path: str) -> None:

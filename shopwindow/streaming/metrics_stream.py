@@ -41,19 +41,34 @@ def notice_messages(rows: DataFrame, batch_id: int) -> DataFrame:
     )
 
 
-def store_and_notify(table: str, notices: str) -> Callable[[DataFrame, int], None]:
-    """The per-batch sink: metrics table first, then the notification folder."""
+BATCH_STATS_SCHEMA = "revisions long, stored long, notices long"
+
+
+def store_and_notify(
+    table: str, notices: str, stats: str | None = None
+) -> Callable[[DataFrame, int], None]:
+    """The per-batch sink: metrics table first, then the notification folder.
+
+    With ``stats``, one row per batch records how many revisions it carried,
+    how many of them were newly stored (0 when a replay finds them stored)
+    and how many notifications went out.
+    """
 
     def sink(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         rows = batch.select(*METRICS_COLS).persist()
         try:
-            if rows.isEmpty():
+            revisions = rows.count()
+            if revisions == 0:
                 return
-            append_metrics_idempotent(spark, rows, table)
+            stored = append_metrics_idempotent(spark, rows, table)
             notice_messages(rows, batch_id).write.mode("overwrite").parquet(
                 f"{notices}/batch_id={batch_id}"
             )
+            if stats:
+                spark.createDataFrame([(revisions, stored, revisions)], BATCH_STATS_SCHEMA).coalesce(
+                    1
+                ).write.mode("overwrite").parquet(f"{stats}/batch_id={batch_id}")
         finally:
             rows.unpersist()
 
@@ -85,6 +100,7 @@ def start_window_stream(
     checkpoint: str,
     processing_time: str | None = None,
     state_partitions: int | None = None,
+    stats: str | None = None,
 ) -> StreamingQuery:
     """Start an update-mode window aggregate into the store-and-notify sink.
 
@@ -93,7 +109,7 @@ def start_window_stream(
     """
     writer = (
         windows.writeStream.outputMode("update")
-        .foreachBatch(store_and_notify(table, notices))
+        .foreachBatch(store_and_notify(table, notices, stats))
         .option("checkpointLocation", checkpoint)
     )
     if processing_time:
@@ -112,11 +128,12 @@ def run_metrics_stream(
     lateness_seconds: int = 60,
     processing_time: str | None = None,
     state_partitions: int | None = None,
+    stats: str | None = None,
 ) -> StreamingQuery:
     """Event-topic stream to stored, announced window revisions."""
     windows = window_metrics(decode_messages(messages), size_seconds, lateness_seconds)
     return start_window_stream(
-        windows, table, notices, checkpoint, processing_time, state_partitions
+        windows, table, notices, checkpoint, processing_time, state_partitions, stats
     )
 
 
