@@ -157,7 +157,8 @@ def merge_current_metrics(spark: SparkSession, revisions: DataFrame, path: str)
     merged = with_window_date(
         latest_metrics(current.select(*METRICS_COLS).unionByName(incoming.select(*METRICS_COLS)))
     )
-    # Materialise before overwriting: the table cannot be read and replaced in one job.
+    # Materialise before overwriting: the table cannot be read and replaced in one
+    # job. The staging copy stays in the shared folder next to other run outputs.
     staging = run_dir(spark, "merge-staging")
     merged.write.parquet(staging)
     (
