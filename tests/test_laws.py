@@ -63,3 +63,27 @@ def test_reconcile_is_empty_against_the_streams_own_output(spark, sf001):
 
     recount = window_metrics(decode_messages(shop_messages(spark, sf001)), 3600)
     assert reconcile(stored, recount).count() == 0
+
+
+def test_publish_then_decode_is_the_identity_on_clean_lines(spark, sf001):
+    from shopwindow.operators.decode import decode_log_events, decode_messages
+
+    log = shop_log(spark, sf001)
+    clean = F.lit(True)
+    for f in LOG_FIELDS:
+        clean = clean & F.col(f).isNotNull() & (F.col(f) != "") & ~F.col(f).rlike('[",]')
+    clean_log = log.where(clean)
+    messages = render_log_messages(clean_log).select(
+        F.lit(0).alias("partition"),
+        F.col("line_no").alias("offset"),
+        F.current_timestamp().alias("broker_time"),
+        F.col("value").cast("binary").alias("value"),
+    )
+    decoded = decode_messages(messages).select(
+        F.col("offset").alias("line_no"), "event_time", "event_type", "product_id", "price_cents"
+    )
+    typed = decode_log_events(clean_log).select(
+        "line_no", "event_time", "event_type", "product_id", "price_cents"
+    )
+    assert clean_log.count() > 0
+    assert decoded.exceptAll(typed).count() == 0 and typed.exceptAll(decoded).count() == 0
