@@ -60,8 +60,12 @@ def undecodable_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
     out = run_dir(spark, "decoded-messages")
     classified = classified_messages(shop_messages(spark, tables_dir))
     status = F.when(F.col("reason").isNull(), F.lit("event")).otherwise(F.lit("quarantine"))
-    classified.withColumn("status", status).write.partitionBy("status").parquet(out)
-    quarantine = spark.read.parquet(out).where(F.col("status") == F.lit("quarantine"))
+    split = classified.withColumn("status", status)
+    split.write.partitionBy("status").parquet(out)
+    # Read under the written schema: an empty topic leaves no file to infer it from.
+    quarantine = spark.read.schema(split.schema).parquet(out).where(
+        F.col("status") == F.lit("quarantine")
+    )
     return quarantine.select("partition", "offset", "reason", "line")
 
 
