@@ -36,7 +36,9 @@ def jobs() -> dict:
 def main(argv: list[str] | None = None) -> None:
     available = jobs()
     parser = argparse.ArgumentParser(prog="python -m shopwindow", description=__doc__.split("\n")[0])
-    parser.add_argument("job", choices=sorted(available))
+    parser.add_argument(
+        "job", metavar="JOB", choices=sorted(available), help="one of: " + ", ".join(sorted(available))
+    )
     parser.add_argument("tables_dir", help="folder holding the <table>.parquet inputs")
     parser.add_argument("--output", help="write the result here as Parquet")
     parser.add_argument("--show", type=int, default=20, help="rows to show without --output")
