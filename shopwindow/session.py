@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -21,6 +22,14 @@ def use_utc(spark: SparkSession) -> None:
         spark.conf.set("spark.sql.session.timeZone", "UTC")
 
 
+def share_package(spark: SparkSession) -> None:
+    """Let Python workers import this package from where the session's own process found it.
+
+    Needed where neither an installation nor ``--py-files`` puts it on their path.
+    """
+    spark.sparkContext.environment.setdefault("PYTHONPATH", str(Path(__file__).resolve().parents[1]))
+
+
 def shared_dir(spark: SparkSession) -> str:
     """The shared folder for written tables and checkpoints.
 
