@@ -45,7 +45,7 @@ def cut_documents(docs: DataFrame, tokenizer_path: str, capacity: int = 2048, en
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode = loaded(data.value).encode
-        for batch in batches:
+        for batch in (whole.slice(at, 500) for whole in batches for at in range(0, len(whole), 500)):
             rows = []
             for doc_id, text in zip(batch.column("doc_id").to_pylist(), batch.column("text")):
                 ids = encode(text.as_py()) + end
