@@ -2,8 +2,8 @@
 
 The documents' ids follow each other in ascending doc_id order, every document
 closed by an end id, cut into sequences of one length. A file holds batches of
-two fixed-size lists: ``ids`` and ``mask`` (1 for a token, 0 for the padding of
-the file's last sequence). Any sequence is found by its number alone and read
+two fixed-size lists: ``ids`` and ``mask`` (true for a token, false for the
+padding of the file's last sequence, a bit each). Any sequence is found by its number alone and read
 without copying.
 """
 
@@ -32,7 +32,7 @@ class SequenceWriter:
     def __init__(self, url: str, length: int, id_type: str):
         self.length, self.kind, self.held, self.size = length, np.dtype(id_type), [], 0
         store, path = fs.FileSystem.from_uri(url)
-        lists = [pa.field(n, pa.list_(pa.from_numpy_dtype(t), length)) for n, t in (("ids", self.kind), ("mask", np.uint8))]
+        lists = [pa.field(n, pa.list_(pa.from_numpy_dtype(t), length)) for n, t in (("ids", self.kind), ("mask", np.bool_))]
         self.schema = pa.schema(lists)
         self.out = store.open_output_stream(path)
         self.file = pa.ipc.new_file(self.out, self.schema)
@@ -47,7 +47,7 @@ class SequenceWriter:
         flat = np.concatenate(self.held)
         now, rest = flat[: rows * self.length], flat[rows * self.length :]
         padding = rows * self.length - len(now)
-        values = (np.pad(now, (0, padding)), np.pad(np.ones(len(now), np.uint8), (0, padding)))
+        values = (np.pad(now, (0, padding)), np.arange(rows * self.length) < len(now))
         for at in range(0, rows, BATCH):
             part = slice(at * self.length, min(at + BATCH, rows) * self.length)
             lists = [pa.FixedSizeListArray.from_arrays(pa.array(v[part]), self.length) for v in values]
@@ -72,10 +72,10 @@ class SequenceFile:
         self.batch = lru_cache(maxsize=4)(self.file.get_batch)
 
     def sequence(self, number: int) -> tuple[np.ndarray, np.ndarray]:
-        """Ids and mask of sequence ``number`` as views of the file."""
+        """Ids and mask of sequence ``number``; the ids are a view of the file."""
         batch, row = self.batch(number // BATCH), number % BATCH
-        part = slice(row * self.length, (row + 1) * self.length)
-        return tuple(batch.column(i).values.to_numpy()[batch.column(i).offset * self.length :][part] for i in (0, 1))
+        ids, mask = (batch.column(i).values.slice(row * self.length, self.length) for i in (0, 1))
+        return ids.to_numpy(), mask.to_numpy(zero_copy_only=False)
 
     def tokens(self, start: int, count: int) -> np.ndarray:
         """``count`` ids from place ``start`` of the file on."""
