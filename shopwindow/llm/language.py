@@ -55,14 +55,14 @@ class LanguageModel:
 
 
 def fit(texts_grams: np.ndarray, labels: list[str], landmarks: int = 256, ridge: float = 1e-2) -> LanguageModel:
-    """Kernel ridge regression by landmarks, the first ``landmarks`` rows."""
+    """Kernel ridge regression by landmarks, the first ``landmarks`` rows; scales ``texts_grams`` in place."""
     languages = sorted(set(labels))
-    normed = texts_grams / np.sqrt(np.maximum(texts_grams.sum(axis=1, keepdims=True), 1))
-    base = normed[:landmarks]
+    texts_grams /= np.sqrt(np.maximum(texts_grams.sum(axis=1, keepdims=True), 1))
+    base = texts_grams[:landmarks]
     sizes, axes = np.linalg.eigh((base @ base.T).astype(float))
     usable = sizes > 1e-6 * sizes.max()
     whiten = axes[:, usable] / np.sqrt(sizes[usable])
-    mapped = (normed @ base.T) @ whiten
+    mapped = (texts_grams @ base.T) @ whiten
     wanted = np.where(np.array(labels)[:, None] == np.array(languages)[None, :], 1.0, -1.0)
     shift, centre = wanted.mean(axis=0), mapped.mean(axis=0)
     side = mapped - centre
