@@ -30,6 +30,12 @@ def share_package(spark: SparkSession) -> None:
     spark.sparkContext.environment.setdefault("PYTHONPATH", str(Path(__file__).resolve().parents[1]))
 
 
+def use_small_batches(spark: SparkSession) -> None:
+    """Hand texts to Python workers a few megabytes at a time, however long they are."""
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "1000")
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", "16m")
+
+
 def shared_dir(spark: SparkSession) -> str:
     """The shared folder for written tables and checkpoints.
 
