@@ -17,7 +17,7 @@ class Memo(dict):
     frequent.
     """
 
-    def __init__(self, work: Callable, limit: int = 200_000):
+    def __init__(self, work: Callable, limit: int = 120_000):
         super().__init__()
         self.work, self.limit, self.older = work, limit, {}
 

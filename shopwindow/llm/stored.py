@@ -17,13 +17,19 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from shopwindow.session import run_dir, share_package
+from shopwindow.session import run_dir, share_package, use_small_batches
 from shopwindow.sources.tables import table_path
 
 
+def prepare_workers(spark: SparkSession) -> None:
+    """Settings that the Python parts of this package need."""
+    share_package(spark)
+    use_small_batches(spark)
+
+
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Table ``name`` of a data folder."""
-    share_package(spark)
+    prepare_workers(spark)
     return spark.read.parquet(table_path(folder, name))
 
 
