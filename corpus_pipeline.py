@@ -14,13 +14,12 @@ from shopwindow.llm.language import documents_in_a_language
 from shopwindow.llm.near_duplicates import without_near_duplicates
 from shopwindow.llm.packing import cut_documents, pack
 from shopwindow.llm.quality import good_documents
-from shopwindow.llm.stored import stored, table
-from shopwindow.session import share_package
+from shopwindow.llm.stored import prepare_workers, stored, table
 
 
 def known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents whose language is recognised."""
-    share_package(spark)
+    prepare_workers(spark)
     return documents_in_a_language(docs)
 
 
