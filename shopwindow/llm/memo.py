@@ -31,6 +31,11 @@ class Memo(dict):
         self[key] = value
         return value
 
+    def forget(self) -> None:
+        """Give the memory back; a process may have other work after a task."""
+        self.clear()
+        self.older = {}
+
 
 def word_hash(word: bytes) -> int:
     """A 64-bit hash of a word, equal in every process."""

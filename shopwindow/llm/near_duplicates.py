@@ -24,7 +24,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from shopwindow.llm.memo import hashes_of, window_hashes
+from shopwindow.llm.memo import HASHES, hashes_of, window_hashes
 from shopwindow.llm.stored import stored
 
 WORDS = 5
@@ -65,12 +65,14 @@ def _prints(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.record_batch(
             [batch.column("doc_id"), pa.array(sizes, pa.int64()), pa.array(keys, pa.binary()), lists], ["doc_id", "n", "key", "signature"]
         )
+    HASHES.forget()
 
 
 def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         found = pa.array([shingles(text.as_py() or "").tobytes() for text in batch.column("text")], pa.binary())
         yield pa.record_batch([batch.column("member"), found], ["member", "shingles"])
+    HASHES.forget()
 
 
 def links_within(sets: list[np.ndarray], first: int, rest: bool, percent: int) -> list[tuple[int, int]]:

@@ -44,15 +44,16 @@ def cut_documents(docs: DataFrame, tokenizer_path: str, capacity: int = 2048, en
     end, step = int(end_id).to_bytes(4, "little"), 4 * capacity
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = loaded(data.value).encode
+        coder = loaded(data.value)
         for batch in (whole.slice(at, 500) for whole in batches for at in range(0, len(whole), 500)):
             rows = []
             for doc_id, text in zip(batch.column("doc_id").to_pylist(), batch.column("text")):
-                ids = encode(text.as_py()) + end
+                ids = coder.encode(text.as_py()) + end
                 rows += [(doc_id, at // step, at // 4, len(ids[at : at + step]) // 4, ids[at : at + step]) for at in range(0, len(ids), step)]
             columns = zip(*rows) if rows else [[]] * 5
             kinds = (pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.binary())
             yield pa.record_batch([pa.array(c, t) for c, t in zip(columns, kinds)], ["doc_id", "piece", "start", "length", "ids"])
+        coder.forget()
 
     source = docs.select(F.col("doc_id").cast("long"), "text")
     return source.mapInArrow(cut, "doc_id long, piece int, start long, length long, ids binary")

@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from shopwindow.llm.memo import hashes_of, window_hashes, words_of
+from shopwindow.llm.memo import HASHES, hashes_of, window_hashes, words_of
 
 #: Hashed n-grams fall into so many buckets; a model is one number for each.
 BUCKETS = 1 << 14
@@ -115,8 +115,10 @@ def measured_column(ratio: np.ndarray) -> Column:
     """A struct column of the measures and ``score`` of ``text``."""
 
     @F.pandas_udf(MEASURES)
-    def measure(texts: pd.Series) -> pd.DataFrame:
-        return pd.DataFrame([measures(text or "", ratio) for text in texts], columns=MEASURES.names)
+    def measure(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+        for texts in batches:
+            yield pd.DataFrame([measures(text or "", ratio) for text in texts], columns=MEASURES.names)
+        HASHES.forget()
 
     return measure("text")
 

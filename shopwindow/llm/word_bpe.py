@@ -48,6 +48,11 @@ class WordBpe:
         """Ids as little-endian unsigned 32-bit integers; a null or empty text has none."""
         return b"".join(map(self.parts.__getitem__, (text or "").replace("\n", " ").split(" ")))
 
+    def forget(self) -> None:
+        """Forget remembered parts at the end of a task."""
+        self.words.forget()
+        self.parts.forget()
+
 
 @lru_cache(maxsize=2)
 def loaded(data: bytes) -> WordBpe:
