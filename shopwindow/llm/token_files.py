@@ -41,7 +41,7 @@ class SequenceWriter:
         self.held.append(ids.astype(self.kind))
         self.size += len(ids)
         if self.size >= BATCH * self.length:
-            self._write(self.size // self.length)
+            self._write(self.size // (BATCH * self.length) * BATCH)  # full batches, so that a number finds its batch
 
     def _write(self, rows: int) -> None:
         flat = np.concatenate(self.held)
