@@ -63,11 +63,11 @@ def decode_notification(text: Column) -> Column:
     and unknown fields do not matter. When anything fails, valid is false and
     the three key fields are NULL.
     """
-    trimmed = F.ltrim(text)
-    # Wrapping in brackets and asking for the array length rejects trailing text.
-    one_value = F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))) == F.lit(1)
-    is_object = trimmed.startswith("{") & one_value
-    obj = F.from_json(text, _NOTICE_DDL)
+    # One value both as an element and as a field: nothing can follow it, closing brackets included.
+    one_element = F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))) == 1
+    one_field = F.size(F.json_object_keys(F.concat(F.lit('{"v":'), text, F.lit("}")))) == 1
+    is_object = text.rlike(r"^[ \t\r\n]*\{") & one_element & one_field
+    obj = F.from_json(text, _NOTICE_DDL, {"allowSingleQuotes": "false"})
     start = parse_iso_instant(obj["start_event_time"])
     end = parse_iso_instant(obj["end_event_time"])
     nr = obj["nr_of_events"]

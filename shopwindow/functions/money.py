@@ -11,10 +11,10 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # A plain decimal number: optional sign, digits, optional point and digits.
-PLAIN_DECIMAL = r"^[+-]?[0-9]+(\.[0-9]+)?$"
+PLAIN_DECIMAL = r"^[+-]?[0-9]+(\.[0-9]+)?\z"
 
 # A plain two-decimal amount, the only form where deleting the point gives cents.
-TWO_DECIMAL_AMOUNT = r"^-?[0-9]+\.[0-9]{2}$"
+TWO_DECIMAL_AMOUNT = r"^-?[0-9]+\.[0-9]{2}\z"
 
 # Room for 20 integer and 18 fractional digits.
 PRICE_DECIMAL = "decimal(38,18)"
@@ -34,7 +34,7 @@ def price_decimal(text: Column) -> Column:
 
 
 # A plain amount with exactly two decimals, short enough for 64-bit cents.
-_PLAIN_CENTS = r"^-?[0-9]{1,16}\.[0-9]{2}$"
+_PLAIN_CENTS = r"^-?[0-9]{1,16}\.[0-9]{2}\z"
 
 
 def price_to_cents(text: Column) -> Column:
@@ -55,7 +55,7 @@ def point_deleted_cents(text: Column) -> Column:
     digits only); NULL if it is not one or does not fit a 32-bit integer.
     """
     t = F.replace(text, F.lit("."), F.lit(""))
-    return F.when(t.rlike(r"^[+-]?[0-9]+$"), t.try_cast("int")).cast("long")
+    return F.when(t.rlike(r"^[+-]?[0-9]+\z"), t.try_cast("int")).cast("long")
 
 
 def cents_to_amount(cents: Column) -> Column:

@@ -12,11 +12,11 @@ from pyspark.sql import functions as F
 # One RFC 8259 string literal and nothing else: unescaped characters other than
 # quote, backslash and U+0000-U+001F, or one of the permitted escapes.
 # Possessive quantifiers keep the Java matcher from backtracking on long lines.
-JSON_STRING_LITERAL = r'^"(?:[^"\\\x00-\x1f]++|\\["\\/bfnrt]|\\u[0-9a-fA-F]{4})*+"$'
+JSON_STRING_LITERAL = r'^"(?:[^"\\\x00-\x1f]++|\\["\\/bfnrt]|\\u[0-9a-fA-F]{4})*+"\z'
 
 # A JSON string literal without any escape sequence: its content is the text
 # between the outer quotes.
-PLAIN_JSON_STRING = r'^"[^"\\\x00-\x1f]*+"$'
+PLAIN_JSON_STRING = r'^"[^"\\\x00-\x1f]*+"\z'
 
 # A double-quoted CSV field (inner quotes doubled).
 QUOTED_CSV_FIELD = r'"(?:[^"]++|"")*+"'

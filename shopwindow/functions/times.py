@@ -11,11 +11,11 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # The log's time format: 'yyyy-MM-dd HH:mm:ss UTC', nothing more, nothing less.
-LOG_TIME_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2} UTC$"
+LOG_TIME_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2} UTC\z"
 
 # An ISO-8601 instant with a 'T', optional fraction and a Z or +hh:mm zone.
 ISO_INSTANT_TEXT = (
-    r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]+)?(Z|[+-][0-9]{2}:[0-9]{2})$"
+    r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]+)?(Z|[+-][0-9]{2}:[0-9]{2})\z"
 )
 
 DAY_FIRST = "dd/MM/yyyy HH:mm:ss"
@@ -63,9 +63,7 @@ def utc_date(ts: Column) -> Column:
 def diff_truncated(later: Column, earlier: Column, unit_micros: int) -> Column:
     """Whole units of ``later - earlier`` truncated toward zero (may be negative)."""
     diff = F.unix_micros(later) - F.unix_micros(earlier)
-    magnitude = F.abs(diff)
-    whole = ((magnitude - F.pmod(magnitude, F.lit(unit_micros))) / F.lit(unit_micros)).cast("long")
-    return F.when(diff < 0, -whole).otherwise(whole)
+    return F.call_function("div", diff, F.lit(unit_micros))
 
 
 def day_first_text(ts: Column) -> Column:

@@ -28,8 +28,6 @@ from shopwindow.operators.rows import compute_once
 from shopwindow.operators.scans import prior_max
 from shopwindow.session import materialize
 
-# Trigger batches up to this count (16 bytes each) are broadcast to the messages.
-MAX_BROADCAST_BATCHES = 5_000_000
 from shopwindow.schemas import (
     KNOWN_EVENT_TYPES,
     MEASURES,
@@ -281,10 +279,6 @@ def late_event_drops(
         "trigger_batch",
         (F.col("_seen") - F.make_dt_interval(secs=F.lit(delay_seconds))).alias("watermark"),
     )
-    # One row per trigger batch (about 2.6 M a month at one-second triggers):
-    # broadcast when the count allows it, otherwise join by shuffling.
-    if per_batch.count() <= MAX_BROADCAST_BATCHES // 2:
-        marks = F.broadcast(marks)
     start = epoch_bucket(F.col("event_time"), size_seconds)
     withmark = keyed.join(marks, "trigger_batch").select(
         "partition",

@@ -86,20 +86,20 @@ def unannounced_versions(decoded: DataFrame, metrics: DataFrame) -> DataFrame:
 
 
 def notice_outcomes(decoded: DataFrame, metrics: DataFrame) -> DataFrame:
-    """Every notice with its status (report, orphan, rejected) and text, in one join."""
+    """Every notice with its status (report, orphan, rejected) and text.
+
+    Rejected notices have no key and take no part in the join.
+    """
     versions = distinct_versions(metrics).withColumn("_stored", F.lit(True))
-    joined = decoded.join(versions, METRICS_KEY, "left")
-    status = (
-        F.when(~F.col("valid"), F.lit("rejected"))
-        .when(F.col("_stored"), F.lit("report"))
-        .otherwise(F.lit("orphan"))
+    joined = decoded.where("valid").join(versions, METRICS_KEY, "left")
+    status = F.when(F.col("_stored"), F.lit("report")).otherwise(F.lit("orphan"))
+    text = F.when(F.col("_stored"), render_report(*[F.col(c) for c in METRICS_COLS])).otherwise(
+        render_orphan_warning(F.col("start_event_time"), F.col("end_event_time"))
     )
-    text = (
-        F.when(~F.col("valid"), F.lit(None).cast("string"))
-        .when(F.col("_stored"), render_report(*[F.col(c) for c in METRICS_COLS]))
-        .otherwise(render_orphan_warning(F.col("start_event_time"), F.col("end_event_time")))
+    rejected = decoded.where("not valid").select(
+        "partition", "offset", F.lit("rejected").alias("status"), F.lit(None).cast("string").alias("text")
     )
-    return joined.select("partition", "offset", status.alias("status"), text.alias("text"))
+    return joined.select("partition", "offset", status.alias("status"), text.alias("text")).union(rejected)
 
 
 def repeated_notices(decoded: DataFrame) -> DataFrame:

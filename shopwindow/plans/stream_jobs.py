@@ -34,14 +34,9 @@ def _table_topic(tables_dir: str, name: str) -> Topic:
     return Topic(path=f"{tables_dir.rstrip('/')}/{name}.parque[t]")
 
 
-# The state is a few open windows per minute of lateness; more partitions than
-# this only add tasks to every trigger.
-MAX_STATE_PARTITIONS = 256
-
-
 def state_partitions(spark: SparkSession) -> int:
-    """One state partition per core, up to MAX_STATE_PARTITIONS."""
-    return min(spark.sparkContext.defaultParallelism, MAX_STATE_PARTITIONS)
+    """State partitions of a new stream: the session's number of shuffle partitions."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
 def metrics_stream_to_end(

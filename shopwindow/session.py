@@ -3,13 +3,12 @@
 Every job computes UTC calendar buckets and UTC text, so it pins the session
 time zone to UTC. Jobs that write tables or checkpoints put them under the
 folder the cluster names in ``spark.checkpoint.dir``; only when that setting is
-absent (a laptop, a unit test) does the package fall back to a fresh local
-folder and record it as the session's checkpoint folder.
+absent does the package take a folder under the session's warehouse, which all
+executors share as well.
 """
 
 from __future__ import annotations
 
-import tempfile
 import uuid
 from pathlib import Path
 
@@ -39,8 +38,8 @@ def use_small_batches(spark: SparkSession) -> None:
 def shared_dir(spark: SparkSession) -> str:
     """The shared folder for written tables and checkpoints.
 
-    Read from the session (``spark.checkpoint.dir``); a local folder is only
-    created when the session names none.
+    Read from the session (``spark.checkpoint.dir``); without it, a
+    folder under ``spark.sql.warehouse.dir``.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
@@ -48,7 +47,7 @@ def shared_dir(spark: SparkSession) -> str:
         return current.rstrip("/")
     configured = sc.getConf().get("spark.checkpoint.dir", None)
     if not configured:
-        configured = tempfile.mkdtemp(prefix="shopwindow-")
+        configured = f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/shopwindow-checkpoints"
     sc.setCheckpointDir(configured)
     return sc.getCheckpointDir().rstrip("/")
 

@@ -14,9 +14,6 @@ from pyspark.sql import functions as F
 from shopwindow.schemas import LOG_FIELDS, LOG_TEXT_SCHEMA
 from shopwindow.session import materialize
 
-# The per-split table is broadcast up to this many splits (about 100 bytes each).
-MAX_BROADCAST_SPLITS = 1_000_000
-
 # A quoted empty field ("") is read as this marker and turned back into ''.
 _QUOTED_EMPTY = "\u0000"
 
@@ -37,7 +34,7 @@ CSV_READ_OPTIONS = {
 }
 
 
-def read_log_options(multi_line: bool = False) -> dict[str, str]:
+def read_log_options(multi_line: bool = True) -> dict[str, str]:
     """CSV reader options for event logs."""
     opts = dict(CSV_READ_OPTIONS)
     # Quoted line breaks need multiLine, which makes each file one split.
@@ -54,7 +51,7 @@ def _restore_empty(df: DataFrame) -> DataFrame:
     )
 
 
-def read_event_log(spark: SparkSession, path: str, multi_line: bool = False) -> DataFrame:
+def read_event_log(spark: SparkSession, path: str, multi_line: bool = True) -> DataFrame:
     """The nine text fields of every data line of the CSV log(s) at ``path``."""
     raw = spark.read.schema(LOG_TEXT_SCHEMA).options(**read_log_options(multi_line)).csv(path)
     return _restore_empty(raw)
@@ -64,7 +61,7 @@ def stream_event_log(
     spark: SparkSession,
     folder: str,
     max_files_per_trigger: int | None = None,
-    multi_line: bool = False,
+    multi_line: bool = True,
 ) -> DataFrame:
     """A growing folder of CSV logs as a stream of the nine text fields."""
     reader = spark.readStream.schema(LOG_TEXT_SCHEMA).options(**read_log_options(multi_line))
@@ -86,7 +83,7 @@ def freeze_split_planning(spark: SparkSession) -> None:
         spark.conf.set(key, str(spark.sparkContext.defaultParallelism))
 
 
-def scan_event_log(spark: SparkSession, path: str, multi_line: bool = False) -> DataFrame:
+def scan_event_log(spark: SparkSession, path: str, multi_line: bool = True) -> DataFrame:
     """Read CSV log files with a header and number their lines.
 
     Files are taken in path order; ``line_no`` counts data lines from 1 across
@@ -120,9 +117,6 @@ def scan_event_log(spark: SparkSession, path: str, multi_line: bool = False) ->
             F.coalesce(F.sum("_lines").over(earlier), F.lit(0)).alias("_before"),
         )
     )
-    # Broadcast only when the split count is known to be small; otherwise a join.
-    if splits.count() <= MAX_BROADCAST_SPLITS:
-        splits = F.broadcast(splits)
     numbered = raw.join(splits, ["_file", "_block"], "left")
     return numbered.select(
         (F.col("_before") + F.col("_pos") - F.col("_first") + F.lit(1)).alias("line_no"),

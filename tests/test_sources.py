@@ -31,7 +31,7 @@ def test_line_numbers_survive_many_splits_per_file(spark, sf001):
     previous = spark.conf.get("spark.sql.files.maxPartitionBytes")
     spark.conf.set("spark.sql.files.maxPartitionBytes", "65536")
     try:
-        scanned = scan_event_log(spark, folder)
+        scanned = scan_event_log(spark, folder, multi_line=False)
         assert scanned.rdd.getNumPartitions() > 3
         got = {r.line_no: r.user_session for r in scanned.select("line_no", "user_session").collect()}
     finally:
