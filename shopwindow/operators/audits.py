@@ -7,7 +7,7 @@ window or stretch of the log is ever gathered in one place.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shopwindow.functions.money import (
@@ -26,7 +26,6 @@ from shopwindow.functions.times import (
 )
 from shopwindow.operators.rows import compute_once
 from shopwindow.operators.scans import prior_max
-from shopwindow.session import materialize
 
 from shopwindow.schemas import (
     KNOWN_EVENT_TYPES,
@@ -241,55 +240,27 @@ def check_metrics(metrics: DataFrame) -> DataFrame:
     )
 
 
-def late_event_drops(
-    spark: SparkSession,
-    decoded: DataFrame,
-    size_seconds: int = 60,
-    delay_seconds: int = 60,
-    trigger_seconds: int = 1,
-    lag_batches: int = 2,
-) -> DataFrame:
-    """Events a watermarked window stream drops, with arrivals batched by trigger.
-
-    Messages are grouped into trigger batches of ``trigger_seconds`` of
-    broker_time. The watermark is the latest event time seen minus
-    ``delay_seconds``; an event is dropped when its window's end is at or
-    before the watermark its batch filters late rows with. Spark 4 filters a
-    batch with the watermark the previous batch ran with, so it counts the
-    batches at least ``lag_batches`` = 2 triggers earlier (1 gives the
-    classic rule: all earlier batches).
+def late_event_drops(decoded: DataFrame, size_seconds: int = 60, delay_seconds: int = 60) -> DataFrame:
+    """Events a watermarked window stream drops, given the trigger that read each.
+
+    ``decoded`` has partition, offset, ``batch_id`` (the trigger, in rising order),
+    event_time and event_type. A trigger's ``watermark`` is the latest event time
+    of all earlier triggers minus ``delay_seconds``, and never before 1970. Spark
+    filters late rows with the watermark of the trigger before, so an event is
+    dropped when its window's end is at or behind that one.
     """
-    batch = F.floor(F.unix_micros(F.col("broker_time")) / F.lit(trigger_seconds * 1_000_000)).cast(
-        "long"
-    )
-    keyed = decoded.select("partition", "offset", "event_time", "broker_time", batch.alias("trigger_batch"))
-    # One row per trigger batch: small next to the messages, and read twice below.
-    per_batch = materialize(
-        keyed.groupBy("trigger_batch").agg(F.max("event_time").alias("batch_max"))
-    )
-    # A batch's maximum counts for batches at least lag_batches later: shift it
-    # forward by lag_batches - 1 and take the maximum over strictly earlier keys.
-    shifted = per_batch.select(
-        (F.col("trigger_batch") + F.lit(lag_batches - 1)).alias("trigger_batch"), "batch_max"
-    ).unionByName(
-        per_batch.select("trigger_batch", F.lit(None).cast("timestamp").alias("batch_max"))
-    )
-    keys = shifted.groupBy("trigger_batch").agg(F.max("batch_max").alias("batch_max"))
-    marks = prior_max(spark, keys, "trigger_batch", "batch_max", out="_seen").select(
-        "trigger_batch",
-        (F.col("_seen") - F.make_dt_interval(secs=F.lit(delay_seconds))).alias("watermark"),
-    )
-    start = epoch_bucket(F.col("event_time"), size_seconds)
-    withmark = keyed.join(marks, "trigger_batch").select(
-        "partition",
-        "offset",
-        "event_time",
-        "broker_time",
-        "trigger_batch",
-        "watermark",
-        F.timestamp_seconds(start).alias("window_start"),
-        F.timestamp_seconds(start + F.lit(size_seconds)).alias("window_end"),
-    )
+    latest = decoded.groupBy("batch_id").agg(F.max("event_time").alias("latest"))
+
+    def mark(triggers_back: int) -> Column:
+        # One row per trigger, so one task can order them.
+        earlier = Window.orderBy("batch_id").rowsBetween(Window.unboundedPreceding, -triggers_back)
+        delay = F.make_dt_interval(secs=F.lit(delay_seconds))
+        return F.greatest(F.max("latest").over(earlier) - delay, F.timestamp_seconds(F.lit(0)))
+
+    marks = latest.select("batch_id", mark(1).alias("watermark"), mark(2).alias("_closed"))
+    window_end = F.timestamp_seconds(epoch_bucket(F.col("event_time"), size_seconds) + F.lit(size_seconds))
     # A coalesced flag, so no NULL filter is inferred and pushed into the decoding.
-    dropped = F.coalesce(F.col("window_end") <= F.col("watermark"), F.lit(False))
-    return withmark.where(dropped)
+    dropped = F.coalesce(window_end <= F.col("_closed"), F.lit(False))
+    return decoded.join(marks, "batch_id").where(dropped).select(
+        "partition", "offset", "batch_id", "event_time", "event_type", "watermark"
+    )

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shopwindow.schemas import MEASURES, WINDOW_COLS
+from shopwindow.schemas import MEASURES, METRICS_COLS, WINDOW_COLS
 
 
 def reconcile(stored: DataFrame, recount: DataFrame) -> DataFrame:
@@ -25,3 +25,14 @@ def reconcile(stored: DataFrame, recount: DataFrame) -> DataFrame:
         *[f"stored_{m}" for m in MEASURES],
         *[f"recount_{m}" for m in MEASURES],
     )
+
+
+def missed_windows(recount: DataFrame, stored: DataFrame) -> DataFrame:
+    """Recounted windows that have no stored version, or only lower counts.
+
+    ``stored_nr_of_events`` is the highest stored count, NULL if there is none.
+    """
+    newest = stored.groupBy(*WINDOW_COLS).agg(F.max("nr_of_events").alias("stored_nr_of_events"))
+    joined = recount.join(newest, WINDOW_COLS, "left")
+    more = F.col("stored_nr_of_events").isNull() | (F.col("nr_of_events") > F.col("stored_nr_of_events"))
+    return joined.where(more).select(*METRICS_COLS, "stored_nr_of_events")

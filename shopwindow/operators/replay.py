@@ -16,10 +16,22 @@ from shopwindow.functions.times import parse_event_time
 from shopwindow.schemas import LOG_FIELDS
 
 
-def render_log_messages(log: DataFrame) -> DataFrame:
-    """line_no and value: the nine fields as a CSV line, written as a JSON string."""
+def render_log_messages(log: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """line_no, *keep and value: the nine fields as a CSV line, written as a JSON string."""
     line = csv_line([F.col(f) for f in LOG_FIELDS])
-    return log.select("line_no", json_string_literal(line).alias("value"))
+    return log.select("line_no", *keep, json_string_literal(line).alias("value"))
+
+
+def topic_messages(lines: DataFrame) -> DataFrame:
+    """Rendered lines as topic messages: a partition for each task, offsets in its order."""
+    part = F.spark_partition_id()
+    return lines.select(
+        "line_no",
+        (F.monotonically_increasing_id() - F.shiftleft(part.cast("long"), 33)).alias("offset"),
+        part.alias("partition"),
+        F.current_timestamp().alias("broker_time"),
+        F.col("value").cast("binary").alias("value"),
+    )
 
 
 def slice_lines(log: DataFrame, slice_seconds: int = 14400) -> DataFrame:

@@ -10,14 +10,15 @@ from shopwindow.functions.money import price_to_cents as cents_of
 from shopwindow.functions.times import parse_event_time as time_of
 from shopwindow.operators import audits
 from shopwindow.operators.decode import decode_log_events as typed_log, log_events
-from shopwindow.operators.replay import render_log_messages, slice_lines, slice_sizes
+from shopwindow.operators.replay import render_log_messages, slice_lines, slice_sizes, topic_messages
 from shopwindow.operators.series import HOURLY_LABELS, hourly_rollup, hourly_series, labelled
+from shopwindow.operators.sessions import daily_funnel
 from shopwindow.operators.windows import window_metrics
 from shopwindow.schemas import LOG_FIELDS, SHOP_LOG_SCHEMA
 from shopwindow.session import run_dir, use_utc
 from shopwindow.sources.event_log import scan_event_log
 from shopwindow.sources.tables import shop_log
-from shopwindow.sources.topics import Topic, read_topic, write_messages
+from shopwindow.sources.topics import Topic, write_messages
 
 # Replay slices carry four hours of event time each.
 SLICE_SECONDS = 14400
@@ -144,20 +145,14 @@ def publish_event_log(
     """
     parts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     log = scan_event_log(spark, log_path)
-    messages = (
-        render_log_messages(log)
-        .repartitionByRange(parts, "line_no")
-        .sortWithinPartitions("line_no")
-        .withColumn("partition", F.spark_partition_id())
-    )
+    ordered = render_log_messages(log).repartitionByRange(parts, "line_no").sortWithinPartitions("line_no")
+    messages = topic_messages(ordered)
     write_messages(messages, topic)
-    if topic.is_kafka:
-        return messages
-    return read_topic_messages(spark, topic)
+    published = messages if topic.is_kafka else spark.read.parquet(topic.path)
+    return published.select("line_no", F.col("value").cast("string").alias("value"))
 
 
-def read_topic_messages(spark: SparkSession, topic: Topic) -> DataFrame:
-    """line_no and value of a file topic written by ``publish_event_log``."""
-    if topic.is_kafka:
-        return read_topic(spark, topic)
-    return spark.read.parquet(topic.path).select("line_no", "value")
+def daily_session_funnel(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per day: shopping sessions, and how many viewed, put in cart, bought or left a cart."""
+    use_utc(spark)
+    return daily_funnel(typed_log(shop_log(spark, tables_dir)))

@@ -11,12 +11,13 @@ from shopwindow.functions.reports import render_orphan_warning, render_report
 from shopwindow.functions.times import day_first_text
 from shopwindow.operators import audits, notices, versions
 from shopwindow.operators.decode import decode_messages
-from shopwindow.operators.reconcile import reconcile
+from shopwindow.operators.reconcile import missed_windows, reconcile
 from shopwindow.operators.windows import window_metrics
 from shopwindow.schemas import METRICS_COLS, METRICS_KEY, WINDOW_COLS
 from shopwindow.session import run_dir, use_utc
 from shopwindow.sources import metrics_store
 from shopwindow.sources.tables import metric_notices, metric_versions, shop_messages, table_path
+from shopwindow.streaming.metrics_stream import store_and_notify
 
 # The range read by the range-scan job: one week, start inclusive, end exclusive.
 RANGE_START, RANGE_END = "2026-03-10 00:00:00", "2026-03-17 00:00:00"
@@ -76,15 +77,30 @@ def store_metrics_by_date(spark: SparkSession, tables_dir: str) -> DataFrame:
     return metrics_store.read_metrics_table(spark, out).select(*METRICS_COLS, "window_date")
 
 
+def backfill_missed_windows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """New versions of the windows that the stream missed or undercounted.
+
+    The topic is recounted; what the stored history lacks is appended to a
+    working copy of the metrics table and then announced.
+    """
+    use_utc(spark)
+    base = run_dir(spark, "backfill")
+    table, missed = f"{base}/metrics", f"{base}/missed"
+    metrics_store.create_metrics_table(spark, table)
+    metrics_store.write_metrics_by_date(metric_versions(spark, tables_dir), table, mode="append")
+    recount = window_metrics(decode_messages(shop_messages(spark, tables_dir)), 60)
+    missed_windows(recount, metrics_store.read_metrics_table(spark, table)).write.parquet(missed)
+    found = spark.read.parquet(missed)
+    store_and_notify(table, f"{base}/notices")(found, 0)
+    return found
+
+
 def upsert_window_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Merge all revisions into a current-row-per-window table; a re-run is a no-op."""
+    """Merge all revisions into a table with one current row per window."""
     use_utc(spark)
     table = run_dir(spark, "current-metrics")
     metrics_store.create_metrics_table(spark, table)
-    revisions = metric_versions(spark, tables_dir)
-    metrics_store.merge_current_metrics(spark, revisions, table)
-    # Replaying the same batch must change nothing.
-    metrics_store.merge_current_metrics(spark, revisions, table)
+    metrics_store.merge_current_metrics(spark, metric_versions(spark, tables_dir), table)
     return metrics_store.read_metrics_table(spark, table).select(*METRICS_COLS)
 
 

@@ -268,27 +268,19 @@ WHERE s1 IS DISTINCT FROM c1 OR s2 IS DISTINCT FROM c2 OR s6 IS DISTINCT FROM c6
 
 # Events behind the watermark of one-second triggers: a batch is filtered with
 # the latest event time of batches at least two triggers earlier, minus 60 s.
-LATE_DROPS_1S_TRIGGERS = f"""WITH {DECODED_MESSAGES_CTE},
-keyed AS (
-  SELECT "partition", "offset", event_time, broker_time,
-         floor(epoch_us(broker_time) / 1000000)::BIGINT AS trigger_batch
-  FROM decoded
-),
-per_batch AS (SELECT trigger_batch, max(event_time) AS batch_max FROM keyed GROUP BY trigger_batch),
+LATE_DROPS = f"""WITH {DECODED_MESSAGES_CTE.replace("shop_messages", "shop_batches").replace("broker_time", "batch_id")},
+per_batch AS (SELECT batch_id, max(event_time) AS latest FROM decoded GROUP BY batch_id),
 marks AS (
-  SELECT trigger_batch,
-         max(batch_max) OVER (ORDER BY trigger_batch RANGE BETWEEN UNBOUNDED PRECEDING AND 2 PRECEDING)
-           - INTERVAL 60 SECOND AS watermark
+  SELECT batch_id,
+         greatest(max(latest) OVER (ORDER BY batch_id ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)
+           - INTERVAL 60 SECOND, to_timestamp(0)) AS watermark,
+         greatest(max(latest) OVER (ORDER BY batch_id ROWS BETWEEN UNBOUNDED PRECEDING AND 2 PRECEDING)
+           - INTERVAL 60 SECOND, to_timestamp(0)) AS closed
   FROM per_batch
-),
-windowed AS (
-  SELECT k.*, m.watermark, (floor(epoch(k.event_time) / 60) * 60)::BIGINT AS b
-  FROM keyed k JOIN marks m USING (trigger_batch)
-  WHERE k.event_time IS NOT NULL
 )
-SELECT "partition", "offset", event_time, broker_time, trigger_batch, watermark,
-       to_timestamp(b) AS window_start, to_timestamp(b + 60) AS window_end
-FROM windowed WHERE to_timestamp(b + 60) <= watermark"""
+SELECT "partition", "offset", batch_id, event_time, event_type, watermark
+FROM decoded JOIN marks USING (batch_id)
+WHERE to_timestamp((floor(epoch(event_time) / 60) * 60)::BIGINT + 60) <= closed"""
 
 PAYLOAD_TEXT = f"""WITH {DECODED_MESSAGES_CTE}
 SELECT "partition", "offset", text AS line FROM decoded"""
@@ -558,6 +550,29 @@ SELECT DISTINCT start_event_time, end_event_time, value_items_sold_in_cent,
 FROM metric_versions"""
 
 
+MISSED_WINDOWS = f"""WITH recount AS ({WINDOW_METRICS_60S}),
+newest AS (
+  SELECT start_event_time, end_event_time, max(nr_of_events) AS stored_nr_of_events
+  FROM metric_versions GROUP BY ALL
+)
+SELECT recount.*, stored_nr_of_events
+FROM recount LEFT JOIN newest USING (start_event_time, end_event_time)
+WHERE stored_nr_of_events IS NULL OR nr_of_events > stored_nr_of_events"""
+
+SESSIONS_PER_DAY = f"""WITH typed AS ({TYPED_LOG_EVENTS}),
+visits AS (
+  SELECT user_session, min(event_time) AS first_time,
+         count(*) FILTER (event_type = 'view') > 0 AS viewed,
+         count(*) FILTER (event_type = 'cart') > 0 AS carted,
+         count(*) FILTER (event_type = 'purchase') > 0 AS bought
+  FROM typed WHERE event_time IS NOT NULL AND user_session <> '' GROUP BY user_session
+)
+SELECT (first_time AT TIME ZONE 'UTC')::DATE AS day, count(*) AS sessions,
+       count(*) FILTER (viewed) AS viewed, count(*) FILTER (carted) AS carted,
+       count(*) FILTER (bought) AS bought, count(*) FILTER (carted AND NOT bought) AS abandoned
+FROM visits GROUP BY day"""
+
+
 def reference_sql() -> dict[str, str]:
     """Reference SQL per job name."""
     return {
@@ -571,7 +586,7 @@ def reference_sql() -> dict[str, str]:
         "extract_fields": COMMA_FIELDS,
         "undecodable_messages": QUARANTINED_MESSAGES,
         "shifted_field_messages": SHIFTED_FIELDS,
-        "late_event_drops": LATE_DROPS_1S_TRIGGERS,
+        "late_event_drops": LATE_DROPS,
         "duplicate_messages": REPEATED_PAYLOADS,
         "future_events": EVENTS_AHEAD_OF_ARRIVAL,
         "arrival_lag_by_hour": ARRIVAL_LAG_PER_HOUR,
@@ -613,4 +628,6 @@ def reference_sql() -> dict[str, str]:
         "report_current_windows": CURRENT_WINDOW_REPORTS,
         "window_bounds_text": WINDOW_BOUND_TEXTS,
         "cents_to_amount": WINDOW_AMOUNTS,
+        "backfill_missed_windows": MISSED_WINDOWS,
+        "daily_session_funnel": SESSIONS_PER_DAY,
     }

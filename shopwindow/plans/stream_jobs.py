@@ -10,14 +10,19 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shopwindow.functions.reports import render_report
+from shopwindow.operators.replay import render_log_messages, slice_lines, topic_messages
 from shopwindow.operators.versions import latest_metrics
-from shopwindow.schemas import METRICS_COLS
+from shopwindow.schemas import METRICS_COLS, METRICS_KEY
 from shopwindow.session import run_dir, use_utc
 from shopwindow.sources.event_log import stream_event_log
 from shopwindow.sources.metrics_store import create_metrics_table, read_metrics_table
-from shopwindow.sources.tables import table_path
-from shopwindow.sources.topics import Topic, read_topic_stream
+from shopwindow.sources.tables import shop_log, table_path
+from shopwindow.sources.topics import Topic, read_topic_stream, write_messages
 from shopwindow.streaming.metrics_stream import (
+    BATCH_STATS_SCHEMA,
+    create_outputs,
+    read_batches,
     read_revisions,
     run_log_folder_stream,
     run_metrics_stream,
@@ -50,7 +55,7 @@ def metrics_stream_to_end(
     use_utc(spark)
     base = run_dir(spark, "metrics-stream")
     table, notices, checkpoint = f"{base}/metrics", f"{base}/notices", f"{base}/checkpoint"
-    create_metrics_table(spark, table)
+    create_outputs(spark, table, notices, f"{base}/stats")
     for _ in range(2):
         source = read_topic_stream(spark, topic, max_files_per_trigger)
         run_metrics_stream(
@@ -87,8 +92,8 @@ def store_and_notify_batches_of(spark: SparkSession, topic: Topic) -> DataFrame:
         F.min("start_event_time").alias("first_window"),
         F.max("end_event_time").alias("last_window"),
     )
-    stats = spark.read.parquet(f"{base}/stats").select(
-        F.col("batch_id").cast("long").alias("batch_id"), "revisions", "stored", "notices"
+    stats = read_batches(spark, f"{base}/stats", BATCH_STATS_SCHEMA).select(
+        "batch_id", "revisions", "stored", "notices"
     )
     return stats.join(spans, "batch_id", "left").orderBy("batch_id")
 
@@ -107,6 +112,45 @@ def stream_log_folder_metrics_of(spark: SparkSession, log_folder: str) -> DataFr
     return latest_metrics(read_metrics_table(spark, table).select(*METRICS_COLS))
 
 
+def replay_log_to_reports(spark: SparkSession, tables_dir: str, seconds: int = 86400) -> DataFrame:
+    """Replay the log ``seconds`` of event time at a time, and report every stored version.
+
+    Each slice is published to the event topic and streamed to its end before the
+    next one, so its windows are stored and announced with their totals so far.
+    The reports, also written as text, are rendered from the version that each
+    announcement names. Lines without a valid time stay aside in a quarantine.
+    """
+    use_utc(spark)
+    base = run_dir(spark, "replay")
+    topic, table, notices = Topic(path=f"{base}/topic"), f"{base}/metrics", f"{base}/notices"
+    sliced = slice_lines(shop_log(spark, tables_dir), seconds)
+    in_order = sliced.repartitionByRange("slice", "line_no").sortWithinPartitions("slice", "line_no")
+    render_log_messages(in_order, keep=("slice",)).write.partitionBy("slice").parquet(f"{base}/slices")
+    lines = spark.read.schema("line_no long, value string, slice long").parquet(f"{base}/slices")
+    lines.where(F.col("slice").isNull()).write.parquet(f"{base}/quarantine")
+
+    create_outputs(spark, table, notices)
+    timed = lines.where(F.col("slice").isNotNull())
+    for number in sorted(r["slice"] for r in timed.select("slice").distinct().collect()):
+        messages = topic_messages(timed.where(F.col("slice") == number))
+        write_messages(messages.drop("line_no"), topic)
+        run_metrics_stream(
+            read_topic_stream(spark, topic),
+            table,
+            f"{notices}/slice={number}",
+            f"{base}/checkpoint",
+            size_seconds=seconds,
+            lateness_seconds=seconds,
+        ).awaitTermination()
+
+    versions = read_revisions(spark, table, notices, by=("slice", "batch_id"))
+    reports = versions.select("slice", *METRICS_KEY, render_report(*[F.col(c) for c in METRICS_COLS]).alias("report"))
+    reports.write.parquet(f"{base}/reports")
+    written = spark.read.parquet(f"{base}/reports")
+    written.select("report").write.text(f"{base}/text")
+    return written
+
+
 def report_stream_to_end(
     spark: SparkSession,
     notices: Topic,
@@ -137,6 +181,7 @@ def report_notifications(spark: SparkSession, tables_dir: str) -> DataFrame:
 __all__ = [
     "stream_window_metrics",
     "report_notifications",
+    "replay_log_to_reports",
     "stream_metric_versions_of",
     "store_and_notify_batches_of",
     "stream_log_folder_metrics_of",

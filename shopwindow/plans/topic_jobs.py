@@ -19,7 +19,7 @@ from shopwindow.operators.decode import (
 from shopwindow.operators.series import gap_filled_window_metrics as fill_windows
 from shopwindow.operators.windows import window_metrics as window_measures
 from shopwindow.session import run_dir, use_utc
-from shopwindow.sources.tables import shop_messages
+from shopwindow.sources.tables import shop_batches, shop_messages
 
 # The streaming job's window size and allowed lateness, in seconds.
 WINDOW_SECONDS = 60
@@ -120,10 +120,10 @@ def late_arrivals(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def late_event_drops(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Events the one-second-trigger window stream drops behind its watermark (Spark 4 rule)."""
-    return audits.late_event_drops(
-        spark, _decoded_with_arrival(spark, tables_dir), WINDOW_SECONDS, LATENESS_SECONDS, 1
-    )
+    """Events the window stream dropped behind its watermark, by the triggers that read them."""
+    use_utc(spark)
+    decoded = decode_message_rows(shop_batches(spark, tables_dir), keep=("batch_id",))
+    return audits.late_event_drops(decoded, WINDOW_SECONDS, LATENESS_SECONDS)
 
 
 def shifted_field_messages(spark: SparkSession, tables_dir: str) -> DataFrame:

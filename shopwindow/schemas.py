@@ -38,6 +38,16 @@ TOPIC_SCHEMA = T.StructType(
     ]
 )
 
+# The event topic as a stream read it, with the trigger of each message.
+TRIGGERED_SCHEMA = T.StructType(
+    [
+        T.StructField("offset", T.LongType(), True),
+        T.StructField("partition", T.IntegerType(), True),
+        T.StructField("batch_id", T.LongType(), True),
+        T.StructField("value", T.BinaryType(), True),
+    ]
+)
+
 WINDOW_COLS = ["start_event_time", "end_event_time"]
 
 # Window measures, in table order.

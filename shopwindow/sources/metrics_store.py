@@ -2,19 +2,18 @@
 
 Partitioning by ``window_date`` lets a range read, a key lookup or an
 idempotent append touch only the days involved: a batch's short list of dates
-becomes a partition filter that Spark resolves while planning the scan.
+names the folders to open, so the work of a batch does not grow with the table.
 """
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shopwindow.functions.times import utc_date
 from shopwindow.operators.versions import latest_metrics
 from shopwindow.schemas import METRICS_COLS, METRICS_KEY, METRICS_SCHEMA, STORED_METRICS_SCHEMA
-from shopwindow.session import run_dir
+from shopwindow.session import path_exists
 
 DATE_COL = "window_date"
 
@@ -32,9 +31,7 @@ def create_metrics_table(spark: SparkSession, path: str) -> None:
 
 def ensure_metrics_table(spark: SparkSession, path: str) -> None:
     """Create the metrics table at ``path`` unless it is already there."""
-    try:
-        spark.read.schema(STORED_METRICS_SCHEMA).parquet(path)
-    except AnalysisException:
+    if not path_exists(spark, path):
         create_metrics_table(spark, path)
 
 
@@ -87,13 +84,34 @@ def touched_dates(rows: DataFrame) -> list:
 
 
 def stored_rows_of_dates(spark: SparkSession, path: str, dates: list) -> DataFrame:
-    """Stored rows of the given dates only; the date list prunes partitions at planning."""
-    stored = read_metrics_table(spark, path)
-    known = [d for d in dates if d is not None]
-    cond = F.col(DATE_COL).isin(known) if known else F.lit(False)
-    if len(known) < len(dates):
-        cond = cond | F.col(DATE_COL).isNull()
-    return stored.where(cond)
+    """Stored rows of the given dates; only the folders of those days are listed and read."""
+    names = ["__HIVE_DEFAULT_PARTITION__" if d is None else d.isoformat() for d in dates]
+    folders = [f"{path}/{DATE_COL}={name}" for name in names]
+    present = [folder for folder in folders if path_exists(spark, folder)]
+    if not present:
+        return spark.createDataFrame([], STORED_METRICS_SCHEMA)
+    return spark.read.schema(STORED_METRICS_SCHEMA).option("basePath", path).parquet(*present)
+
+
+def replace_days(rows: DataFrame, path: str) -> None:
+    """Make ``rows`` the only content of the days that they fall on; other days stay.
+
+    The rows may come from those very days: the new files take the old ones'
+    place only when all of them are written. Rows are clustered by day and
+    time, so a day gets few, large files.
+    """
+    (
+        rows.repartitionByRange(DATE_COL, "start_event_time")
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy(DATE_COL)
+        .parquet(path)
+    )
+
+
+def compact_days(spark: SparkSession, path: str, dates: list) -> None:
+    """Rewrite the many small files of days that no stream appends to any more."""
+    replace_days(stored_rows_of_dates(spark, path, dates), path)
 
 
 def append_metrics_idempotent(spark: SparkSession, batch: DataFrame, path: str) -> int:
@@ -157,15 +175,4 @@ def merge_current_metrics(spark: SparkSession, revisions: DataFrame, path: str)
     merged = with_window_date(
         latest_metrics(current.select(*METRICS_COLS).unionByName(incoming.select(*METRICS_COLS)))
     )
-    # Materialise before overwriting: the table cannot be read and replaced in one
-    # job. The staging copy stays in the shared folder next to other run outputs.
-    staging = run_dir(spark, "merge-staging")
-    merged.write.parquet(staging)
-    (
-        spark.read.schema(STORED_METRICS_SCHEMA)
-        .parquet(staging)
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(DATE_COL)
-        .parquet(path)
-    )
+    replace_days(merged, path)

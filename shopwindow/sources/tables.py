@@ -14,11 +14,13 @@ from shopwindow.schemas import (
     SHARED_EVENTS_SCHEMA,
     SHOP_LOG_SCHEMA,
     TOPIC_SCHEMA,
+    TRIGGERED_SCHEMA,
 )
 
 TABLE_SCHEMAS = {
     "shop_log": SHOP_LOG_SCHEMA,
     "shop_messages": TOPIC_SCHEMA,
+    "shop_batches": TRIGGERED_SCHEMA,
     "metric_versions": METRICS_SCHEMA,
     "metric_notices": TOPIC_SCHEMA,
     "events": SHARED_EVENTS_SCHEMA,
@@ -45,6 +47,11 @@ def shop_messages(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "shop_messages")
 
 
+def shop_batches(spark: SparkSession, folder: str) -> DataFrame:
+    """The event topic as the stream read it, one row per message with its trigger."""
+    return read_table(spark, folder, "shop_batches")
+
+
 def metric_versions(spark: SparkSession, folder: str) -> DataFrame:
     """The stored window metrics, one row per stored revision."""
     return read_table(spark, folder, "metric_versions")

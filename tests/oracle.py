@@ -8,7 +8,7 @@ from decimal import Decimal
 
 import duckdb
 
-VIEWS = ["shop_log", "shop_messages", "metric_versions", "metric_notices", "events"]
+VIEWS = ["shop_log", "shop_messages", "shop_batches", "metric_versions", "metric_notices", "events"]
 
 
 def duckdb_rows(tables_dir: str, sql: str) -> tuple[list[str], list[tuple]]:

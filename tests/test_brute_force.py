@@ -12,7 +12,9 @@ from collections import defaultdict
 import pyarrow.parquet as pq
 import pytest
 
+from shopwindow.operators.decode import decode_messages
 from shopwindow.plans import topic_jobs
+from shopwindow.sources.tables import shop_batches
 
 UTC = dt.timezone.utc
 LOG_TIME = re.compile(r"[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2} UTC")
@@ -131,25 +133,24 @@ def test_lateness_quantiles_within_rank_tolerance(spark, sf001, messages):
             assert min(abs(k - q * n) for k in ranks) <= 0.001 * n + 1
 
 
-def test_late_event_drops_follow_the_trigger_watermark(spark, sf001, messages):
-    batches = defaultdict(list)
-    for r in messages:
-        if r["time"] is not None:
-            batches[int(r["broker_time"].timestamp() // 1)].append(r)
-    top = {b: max(r["time"] for r in rows) for b, rows in batches.items()}
-    want = set()
-    for b, rows in batches.items():
-        # Spark 4 filters with the watermark of the previous one-second trigger.
-        seen = [t for k, t in top.items() if k <= b - 2]
-        if not seen:
+def test_late_event_drops_follow_the_trigger_watermark(spark, sf001):
+    read = decode_messages(shop_batches(spark, sf001), keep=("batch_id",)).collect()
+    top = defaultdict(lambda: dt.datetime.min)
+    for r in read:
+        if r.event_time is not None:
+            top[r.batch_id] = max(top[r.batch_id], r.event_time)
+    triggers = sorted({r.batch_id for r in read})
+    delay, want = dt.timedelta(seconds=60), {}
+    for r in read:
+        # Spark 4 filters with the watermark of the trigger before.
+        before = triggers[: triggers.index(r.batch_id)]
+        if r.event_time is None or len(before) < 2:
             continue
-        mark = max(seen) - dt.timedelta(seconds=60)
-        for r in rows:
-            start = int(r["time"].timestamp() // 60) * 60
-            if dt.datetime.fromtimestamp(start + 60, UTC) <= mark:
-                want.add(key(r))
-    got = {(r.partition, r.offset) for r in topic_jobs.late_event_drops(spark, sf001).collect()}
-    assert got == want
+        window_end = r.event_time.replace(second=0) + delay
+        if window_end <= max(top[b] for b in before[:-1]) - delay:
+            want[key(r.asDict())] = max(top[b] for b in before) - delay
+    got = {(r.partition, r.offset): r.watermark for r in topic_jobs.late_event_drops(spark, sf001).collect()}
+    assert got == want and got
 
 
 def test_future_events_and_lag_are_truncated_toward_zero(spark, sf001, messages):

@@ -106,7 +106,7 @@ def test_idempotent_append_and_order_free_upsert(spark):
 
     current = run_dir(spark, "test-upsert")
     metrics_store.create_metrics_table(spark, current)
-    for rows in ([B], [A, C], [B, A]):
+    for rows in ([B], [A, C], [B, A], [B, A]):
         metrics_store.merge_current_metrics(spark, metrics(spark, rows), current)
     got = sorted(tuple(r) for r in metrics_store.read_metrics_table(spark, current).select("nr_of_events", "value_items_sold_in_cent").collect())
     assert got == [(2, 120005), (3, 3579)]
@@ -151,9 +151,43 @@ def test_append_reads_only_the_batch_days(spark):
         metrics(spark, [A, (at(86400 * 5), at(86400 * 5 + 60), 1, 0, 0, 0, 0)]), table
     )
     stored = metrics_store.stored_rows_of_dates(spark, table, [dt.date(2019, 10, 1)])
-    plan = stored._jdf.queryExecution().executedPlan().toString()
-    assert "PartitionFilters: [isnotnull(window_date" in plan and "2019-10-01" in plan
-    assert stored.count() == 1
+    assert stored.inputFiles() and all("window_date=2019-10-01" in f for f in stored.inputFiles())
+    assert [r.window_date for r in stored.collect()] == [dt.date(2019, 10, 1)]
+
+
+def test_replay_after_compaction_stores_nothing(spark):
+    table, day = run_dir(spark, "test-compaction"), dt.date(2019, 10, 1)
+    for row in (A, B, C):
+        metrics_store.append_metrics_idempotent(spark, metrics(spark, [row]), table)
+    before = sorted(metrics_store.read_metrics_table(spark, table).collect())
+    assert len(metrics_store.stored_rows_of_dates(spark, table, [day]).inputFiles()) == 3
+    metrics_store.compact_days(spark, table, [day])
+    assert len(metrics_store.stored_rows_of_dates(spark, table, [day]).inputFiles()) == 1
+    assert metrics_store.append_metrics_idempotent(spark, metrics(spark, [A, B, C]), table) == 0
+    assert sorted(metrics_store.read_metrics_table(spark, table).collect()) == before
+
+
+def test_backfill_finds_missing_and_undercounted_windows(spark):
+    from shopwindow.operators.reconcile import missed_windows
+
+    more = (at(0), at(60), 5, 2, 1, 2, 100)
+    new = (at(300), at(360), 1, 1, 0, 0, 0)
+    stored = metrics(spark, [A, B, B, C])
+    found = missed_windows(metrics(spark, [more, new, C]), stored)
+    assert sorted((r.nr_of_events, r.stored_nr_of_events) for r in found.collect()) == [(1, None), (5, 3)]
+    again = missed_windows(metrics(spark, [more, new, C]), stored.unionByName(found.drop("stored_nr_of_events")))
+    assert again.count() == 0
+
+
+def test_session_counts_on_its_first_day(spark):
+    from shopwindow.operators.sessions import daily_funnel
+
+    # Made-up visits: s1 spans midnight, s2 leaves a cart, s3 has no time.
+    rows = [(at(86399), "view", "s1"), (at(86401), "cart", "s1"), (at(86402), "purchase", "s1"),
+            (at(5), "cart", "s2"), (None, "purchase", "s2"), (at(6), "VIEW", "s2"),
+            (None, "view", "s3"), (at(7), "view", ""), (at(8), "view", None)]
+    events = spark.createDataFrame(rows, "event_time timestamp, event_type string, user_session string")
+    assert [tuple(r) for r in daily_funnel(events).collect()] == [(dt.date(2019, 10, 1), 2, 1, 2, 1, 1)]
 
 
 def test_first_append_creates_the_table(spark):

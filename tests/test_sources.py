@@ -65,3 +65,24 @@ def test_row_filters_stay_above_the_decoding(spark):
     filter_at = plan.find("Filter")
     assert 0 <= filter_at < generate_at
     assert [r.offset for r in once.collect()] == [1]
+
+
+def test_published_log_reads_back_as_a_complete_topic(spark, tmp_path):
+    from shopwindow.plans.log_jobs import publish_event_log
+    from shopwindow.sources.topics import Topic, read_topic
+
+    # A made-up log whose second line has a line break inside a quoted brand.
+    log = tmp_path / "log.csv"
+    log.write_text(
+        "event_time,event_type,product_id,category_id,category_code,brand,price,user_id,user_session\n"
+        "2026-03-01 00:00:00 UTC,view,1,2,a.b,x,1.00,3,s\n"
+        '2026-03-01 00:00:01 UTC,view,1,2,a.b,"x\ny",1.00,3,s\n'
+        "2026-03-01 00:00:02 UTC,cart,1,2,a.b,x,1.00,3,s\n"
+    )
+    topic = Topic(path=str(tmp_path / "topic"))
+    published = publish_event_log(spark, str(log), topic, partitions=1)
+    assert [r.line_no for r in published.orderBy("line_no").collect()] == [1, 2, 3]
+    back = read_topic(spark, topic).orderBy("offset").collect()
+    assert [r.offset for r in back] == [0, 1, 2]
+    assert all(r.broker_time and r.partition == 0 for r in back)
+    assert b"x\\u000ay" in back[1].value or b"x\\ny" in back[1].value

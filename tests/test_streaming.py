@@ -140,26 +140,52 @@ def test_replaying_a_batch_through_the_sink_changes_nothing(spark):
     assert published.select("partition", "offset").distinct().count() == 2
 
 
-def test_late_drop_audit_matches_both_watermark_rules(spark):
-    from helpers import messages, quoted
+def test_late_data_in_one_run_and_its_drop_audit(spark, tmp_path):
+    from pyspark.sql import functions as F
 
     from shopwindow.operators.audits import late_event_drops
 
-    # The made-up late-data batches, one trigger per second of broker time.
-    payloads, broker = [], []
+    # The made-up late-data batches, a file and a trigger each; the offset tells the batch.
+    folder = str(tmp_path / "topic")
+    os.makedirs(folder)
     for i, times in enumerate(BATCHES):
-        for t in times:
-            ts = EPOCH + dt.timedelta(seconds=t)
-            payloads.append(quoted(f"{ts:%Y-%m-%d %H:%M:%S} UTC,view,1,,,,1.00,s"))
-            broker.append(EPOCH + dt.timedelta(seconds=i))
-    decoded = decode_messages(messages(spark, payloads, broker), keep=("broker_time",))
-
-    def dropped(lag):
-        rows = late_event_drops(spark, decoded, 60, 60, 1, lag_batches=lag).collect()
-        return sorted(int(r.event_time.timestamp()) for r in rows)
-
-    assert dropped(2) == [55]
-    assert dropped(1) == [50, 55]
+        write_topic_file(folder, i, times, i * 10)
+    base = run_dir(spark, "test-late-data")
+    create_metrics_table(spark, f"{base}/metrics")
+    run(spark, folder, base)
+    emitted = {}
+    for r in read_revisions(spark, f"{base}/metrics", f"{base}/notices").collect():
+        emitted.setdefault(r.batch_id, {})[int((r.start_event_time - dt.datetime(1970, 1, 1)).total_seconds())] = r.nr_of_events
+    assert [emitted[b] for b in sorted(emitted)] == [{0: 2}, {0: 3, 60: 1}, {180: 1}, {0: 4}, {120: 1, 180: 2}]
+
+    messages = read_topic(spark, Topic(path=folder)).withColumn("batch_id", F.floor(F.col("offset") / 10))
+    dropped = late_event_drops(decode_messages(messages, keep=("batch_id",))).select(
+        F.unix_seconds("event_time"), "batch_id", F.unix_seconds("watermark")
+    )
+    assert [tuple(r) for r in dropped.collect()] == [(55, 4, 140)]
+
+
+def test_log_replay_reports_every_version(spark, data_root):
+    from pyspark.sql import functions as F
+
+    from shopwindow.operators.replay import render_log_messages
+    from shopwindow.plans.stream_jobs import replay_log_to_reports
+    from shopwindow.sources.tables import shop_log
+
+    folder, days = f"{data_root}/sf0.001", 10
+    log = shop_log(spark, folder)
+    got = replay_log_to_reports(spark, folder, days * 86400).collect()
+    messages = render_log_messages(log).select(
+        F.lit(0).alias("partition"), F.col("line_no").alias("offset"), F.col("value").cast("binary").alias("value")
+    )
+    whole = window_metrics(decode_messages(messages), days * 86400)
+    newest = {}
+    for r in sorted(got, key=lambda r: r.slice):
+        assert r.nr_of_events >= newest.get(r.start_event_time, 0)
+        assert f": {r.nr_of_events}\n" in r.report
+        newest[r.start_event_time] = r.nr_of_events
+    assert len(got) > len(newest) > 1
+    assert newest == {r.start_event_time: r.nr_of_events for r in whole.collect()}
 
 
 def test_log_folder_stream_takes_each_file_once(spark, data_root):
