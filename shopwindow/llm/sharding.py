@@ -25,7 +25,7 @@ from shopwindow.llm.stored import numbered, stored
 #: Bytes that a stored document needs besides its text.
 OVERHEAD = 16
 #: Units for each shard.
-UNITS = 50
+UNITS = 500
 
 
 def differenced(sizes: np.ndarray, parts: int) -> np.ndarray:
@@ -53,16 +53,27 @@ def differenced(sizes: np.ndarray, parts: int) -> np.ndarray:
 
 
 def _units(unit: int):
+    """Deals a task's groups into units of about ``unit`` bytes; one that is not full stays open for the next batch."""
+
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        task, used = TaskContext.get().partitionId(), 0
+        first = TaskContext.get().partitionId() << 32
+        current, last, held = first, first, 0
         for batch in batches:
             sizes = batch.column("size").to_numpy()
             small, numbers = sizes < unit, np.empty(len(sizes), np.int64)
             count = max(1, -(-int(sizes[small].sum()) // unit))
-            numbers[small] = differenced(sizes[small], count)
-            numbers[~small] = count + np.arange((~small).sum())
-            yield pa.record_batch([batch.column("text_key"), batch.column("size"), pa.array((task << 32) + used + numbers)], ["text_key", "size", "unit"])
-            used += count + int((~small).sum())
+            parts = differenced(sizes[small], count)
+            unit_of = np.empty(count, np.int64)
+            for part, size in enumerate(np.bincount(parts, sizes[small], count)):
+                if held + size > unit:
+                    current, last, held = last + 1, last + 1, 0
+                unit_of[part] = current
+                held += size
+            numbers[small] = unit_of[parts]
+            large = int((~small).sum())
+            numbers[~small] = last + 1 + np.arange(large)
+            last += large
+            yield pa.record_batch([batch.column("text_key"), batch.column("size"), pa.array(numbers)], ["text_key", "size", "unit"])
 
     return deal
 
@@ -84,7 +95,7 @@ def sharded_by_bytes(docs: DataFrame, shards: int = 40) -> DataFrame:
     unit = max(1, -(-total // (shards * UNITS)))
     groups = rows.groupBy("text_key").agg(F.sum("size").alias("size"))
     dealt = stored(groups.mapInArrow(_units(unit), "text_key binary, size long, unit long"), "units")
-    # About shards * UNITS rows, and up to one more for each batch of groups.
+    # At most 2 * shards * UNITS rows and one for each task, since any two units in a row hold more than ``unit``.
     units = dealt.groupBy("unit").agg(F.sum("size").alias("size")).orderBy("unit").toArrow()
     chosen = pa.table({"unit": units["unit"], "shard": pa.array(differenced(units["size"].to_numpy(), shards), pa.int32())})
     shard_of = docs.sparkSession.createDataFrame(chosen)
