@@ -202,6 +202,15 @@ class Plan:
         return sequence + (number - first) // each, offset + (number - first) % each * length
 
 
+def best_plan(counts: dict[int, int], capacity: int) -> Plan:
+    """The plan with the fewest sequences of two that draw the line between small and large pieces differently.
+
+    Pieces over half a sequence each need one of their own; whether the ones just
+    below are better paired first or used as filling depends on the lengths.
+    """
+    return min((Plan(counts, capacity, small=small) for small in (0.45, 0.6)), key=lambda plan: plan.sequences)
+
+
 def pack(pieces: DataFrame, capacity: int = 2048) -> DataFrame:
     """``pieces`` with ``sequence_id`` and ``offset``, their place in sequences of ``capacity``.
 
@@ -210,7 +219,7 @@ def pack(pieces: DataFrame, capacity: int = 2048) -> DataFrame:
     """
     ranked = numbered(pieces, "length", "_number")
     counts = {r["length"]: r["n"] for r in ranked.groupBy("length").agg(F.count("*").alias("n")).collect()}  # at most ``capacity`` rows
-    plan = Plan(counts, capacity)
+    plan = best_plan(counts, capacity)
 
     @F.pandas_udf("sequence_id long, offset long")
     def place(length: pd.Series, number: pd.Series) -> pd.DataFrame:
