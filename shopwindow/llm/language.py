@@ -5,6 +5,9 @@ is the number of distinct n-grams (n from 1 to 4) present in both, divided by
 the root of the product of their numbers. Some labelled texts serve as landmarks
 (Nyström), one-versus-rest ridge regression on the similarities to them learns
 the languages, and texts are scored in batches by matrix products.
+
+The longer a text, the more n-grams it holds by chance, whatever its language.
+Long texts are therefore compared in pieces of nearly equal size, all of them.
 """
 
 from __future__ import annotations
@@ -22,6 +25,8 @@ from pyspark.sql import functions as F
 #: N-grams are told apart by hashes of so many bits.
 BITS = 15
 LONGEST = 4
+#: Characters of a piece at most; longer texts count as the mean of their pieces.
+PIECE = 20_000
 #: Texts scored by one matrix product.
 BATCH = 128
 HAS_LETTER = regex.compile(r"\p{L}").search
@@ -37,6 +42,29 @@ def present_grams(text: str) -> np.ndarray:
     return found
 
 
+def pieces(text: str) -> Iterator[np.ndarray]:
+    """``present_grams`` of each piece of ``text``."""
+    count = max(1, -(-len(text) // PIECE))
+    for i in range(count):
+        yield present_grams(text[len(text) * i // count : len(text) * (i + 1) // count])
+
+
+def mean_grams(text: str) -> np.ndarray:
+    """The mean of the pieces' n-grams, each piece scaled to length 1."""
+    total, count = np.zeros(1 << BITS, np.float32), 0
+    for count, found in enumerate(pieces(text), 1):
+        total += found / np.sqrt(max(found.sum(), 1))
+    return total / np.float32(count)
+
+
+def usual_grams(text: str) -> np.ndarray:
+    """Whether each hash is present in half of the pieces or more: as many as in one piece, from all of the text."""
+    total, count = np.zeros(1 << BITS, np.float32), 0
+    for count, found in enumerate(pieces(text), 1):
+        total += found
+    return 2 * total >= count
+
+
 @dataclass(frozen=True)
 class LanguageModel:
     """``weights``: for each hashed n-gram, its part in the value of every language."""
@@ -49,8 +77,7 @@ class LanguageModel:
         """The regressions' answers, near 1 for a text's language and near -1 for others."""
         out = [np.empty((0, len(self.languages)), np.float32)]
         for at in range(0, len(texts), BATCH):
-            grams = np.stack([present_grams(t) for t in texts[at : at + BATCH]])
-            out.append(grams @ self.weights / np.sqrt(np.maximum(grams.sum(axis=1, keepdims=True), 1)) + self.shift)
+            out.append(np.stack([mean_grams(t) for t in texts[at : at + BATCH]]) @ self.weights + self.shift)
         return np.concatenate(out)
 
 
@@ -83,7 +110,7 @@ def learn_languages(labelled: DataFrame, per_language: int = 400) -> LanguageMod
 
     def grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            bits = [np.packbits(present_grams(t.as_py()).astype(bool)).tobytes() for t in batch.column("text")]
+            bits = [np.packbits(usual_grams(t.as_py())).tobytes() for t in batch.column("text")]
             yield pa.record_batch([batch.column("_rank"), batch.column("lang"), pa.array(bits, pa.binary())], ["rank", "lang", "grams"])
 
     texts = labelled.select("doc_id", "lang", "text").join(F.broadcast(chosen), "doc_id").where("lang is not null and text is not null")

@@ -126,6 +126,18 @@ def test_languages_of_held_out_documents(spark, data_root):
     assert right > 0.97
 
 
+def test_length_does_not_lower_the_score_of_a_language(spark, data_root):
+    docs = spark.read.parquet(f"{data_root}/sf0.1/documents.parquet")
+    model = language.learn_languages(docs.where(~language.held_out()))
+    for lang in ("fr", "de"):
+        texts = [r["text"] for r in docs.where(language.held_out() & (F.col("lang") == lang)).orderBy("doc_id").select("text").collect()]
+        joined = "\n".join(texts)
+        joined *= -(-5_000_000 // len(joined))
+        short, long = model.values([joined[:50_000], joined])
+        assert model.languages[long.argmax()] == lang
+        assert long.max() > short.max() - 0.1
+
+
 def test_quality_measures(spark, docs):
     text = "a b c d e f g h\n\na b c d e f g h\n# é"
     assert quality.measures(text, np.zeros(quality.BUCKETS))[:5] == (18, 18, 1, 1, 16)
