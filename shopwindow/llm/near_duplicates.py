@@ -12,6 +12,11 @@ set (a hub) are compared within its family, in blocks of bounded size, and a set
 that is linked to the hub is not compared again: a group of thousands of near
 copies costs about as many comparisons as it has members, and no table holds all
 its pairs.
+
+Pages of one template meet in large numbers without being similar enough. Where
+many sets met and are not linked yet, they are posted once more, under the rarest
+of their real shingles: so few that any two similar sets still meet there, and
+what the template brings along is not among them.
 """
 
 from __future__ import annotations
@@ -36,6 +41,8 @@ FACTORS = _RANDOM.integers(0, 2**63, COORDINATES, np.uint64) * np.uint64(2) + np
 SHIFTS = _RANDOM.integers(0, 2**63, COORDINATES, np.uint64)
 #: Shingles that one task compares at a time.
 BLOCK = 1_000_000
+#: Members of a posting list that are paired with each other directly.
+PAIRED = 100
 
 
 def shingles(text: str) -> np.ndarray:
@@ -161,11 +168,49 @@ def components(links: DataFrame) -> DataFrame:
         state = now
 
 
-def candidate_groups(sets: DataFrame, block: int) -> tuple[DataFrame, DataFrame]:
-    """Groups of sets to compare: hubs' families, and pairs whose families differ.
+def families_of(lists: DataFrame, key: list[str], block: int) -> DataFrame:
+    """The family (its hub's id) of each member of ``lists``, and in how many blocks it is compared.
+
+    ``lists`` has the columns of ``key``, member, n and ``shared``, by which the hub of a list is chosen.
+    """
+    hubs = lists.groupBy(*key).agg(F.max(F.struct("shared", F.negative("member").alias("id"))).alias("hub"), F.count("*").alias("size"))
+    met = lists.join(hubs.where("size > 1"), key)
+    families = met.groupBy("member", "n").agg(F.negative(F.max("hub").getField("id")).alias("family"))
+    totals = families.groupBy("family").agg(F.ceil(F.sum("n") / block).cast("long").alias("blocks"))
+    return stored(families.join(totals, "family").select("member", "family", "n", "blocks"), "families")
+
+
+def family_groups(families: DataFrame) -> DataFrame:
+    """Blocks of each family, every one with the hub as its lead."""
+    within = families.where("member != family").select(
+        F.lit(0).alias("kind"), F.col("family").alias("g"), F.pmod(F.xxhash64("member"), "blocks").alias("part"), "member", F.lit(False).alias("lead")
+    )
+    leads = within.select("kind", "g", "part").distinct().select("*", F.col("g").alias("member"), F.lit(True).alias("lead"))
+    return within.union(leads)
+
+
+def pair_groups(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+    """A group for each of the distinct ``pairs`` (member_a, member_b) whose signatures match often enough."""
+    for side in "ab":
+        pairs = pairs.join(sets.select(F.col("member").alias(f"member_{side}"), F.col("signature").alias(f"signature_{side}")), f"member_{side}")
+    matches = F.aggregate(F.zip_with("signature_a", "signature_b", lambda a, b: (a == b).cast("int")), F.lit(0), lambda x, y: x + y)
+    alike = pairs.where(matches >= MATCHES)
+    return alike.select(
+        F.lit(1).alias("kind"), F.col("member_a").alias("g"), F.col("member_b").alias("part"), F.explode(F.array("member_a", "member_b")).alias("member")
+    ).withColumn("lead", F.col("member") == F.col("g"))
+
+
+def sided(rows: DataFrame, key: list[str], side: str) -> DataFrame:
+    """``rows`` with ``_side`` added to the names of all columns but ``key``."""
+    return rows.select(*key, *[F.col(c).alias(f"{c}_{side}") for c in rows.columns if c not in key])
+
+
+def candidate_groups(sets: DataFrame, block: int, paired: int) -> tuple[DataFrame, DataFrame]:
+    """Groups of sets to compare: hubs' families, and pairs from short lists whose families differ.
 
     ``sets`` has member, n and signature. Returns the groups, for
-    ``confirmed_links``, and the families (member, family, n, blocks).
+    ``confirmed_links``, and the crowds (at, value, member): the lists longer than
+    ``paired`` and the families of several blocks, in which not all have met.
     """
     pair = ["at", "value"]
     posted = sets.select("member", F.posexplode("signature").alias(*pair))
@@ -175,33 +220,70 @@ def candidate_groups(sets: DataFrame, block: int) -> tuple[DataFrame, DataFrame]
         "*", F.row_number().over(own.orderBy(F.desc("often"), *pair)).alias("rank"), F.sum("often").over(own).alias("shared")
     )
     lists = stored(ranked.where(F.col("rank") >= MATCHES).join(sets.select("member", "n"), "member").select(*pair, "member", "shared", "n"), "postings")
-    hubs = lists.groupBy(*pair).agg(F.max(F.struct("shared", F.negative("member").alias("id"))).alias("hub"), F.count("*").alias("size"))
-    met = lists.join(hubs.where("size > 1"), pair)
-    families = met.groupBy("member", "n").agg(F.negative(F.max("hub").getField("id")).alias("family"))
-    totals = families.groupBy("family").agg(F.ceil(F.sum("n") / block).cast("long").alias("blocks"))
-    families = stored(families.join(totals, "family").select("member", "family", "n", "blocks"), "families")
-    within = families.where("member != family").select(
-        F.lit(0).alias("kind"), F.col("family").alias("g"), F.pmod(F.xxhash64("member"), "blocks").alias("part"), "member", F.lit(False).alias("lead")
-    )
-    leads = within.select("kind", "g", "part").distinct().select("*", F.col("g").alias("member"), F.lit(True).alias("lead"))
-    sides = met.select(*pair, "member", "n").join(families.select("member", "family"), "member")
-    left, right = (sides.select(*pair, *[F.col(c).alias(f"{c}_{s}") for c in ("member", "n", "family")]) for s in "ab")
+    families = families_of(lists, pair, block)
+    sizes = lists.groupBy(*pair).agg(F.count("*").alias("size"))
+    short = lists.join(sizes.where(F.col("size").between(2, paired)), pair).select(*pair, "member", "n").join(families.select("member", "family"), "member")
     apart = (
         "member_a < member_b and family_a != family_b and family_a != member_b and family_b != member_a"
         " and 4 * least(n_a, n_b) >= 3 * greatest(n_a, n_b)"
     )
-    pairs = left.join(right, pair).where(apart).select("member_a", "member_b").distinct()
-    for side in "ab":
-        pairs = pairs.join(sets.select(F.col("member").alias(f"member_{side}"), F.col("signature").alias(f"signature_{side}")), f"member_{side}")
-    matches = F.aggregate(F.zip_with("signature_a", "signature_b", lambda a, b: (a == b).cast("int")), F.lit(0), lambda x, y: x + y)
-    alike = pairs.where(matches >= MATCHES)
-    single = alike.select(
-        F.lit(1).alias("kind"), F.col("member_a").alias("g"), F.col("member_b").alias("part"), F.explode(F.array("member_a", "member_b")).alias("member")
-    ).withColumn("lead", F.col("member") == F.col("g"))
-    return stored(within.union(leads).union(single), "groups"), families
+    pairs = sided(short, pair, "a").join(sided(short, pair, "b"), pair).where(apart).select("member_a", "member_b").distinct()
+    long = lists.join(sizes.where(F.col("size") > paired).select(*pair), pair).select(*pair, "member")
+    large = families.where("blocks > 1").select(F.lit(-1).alias("at"), F.col("family").alias("value"), "member")
+    return stored(family_groups(families).union(pair_groups(pairs, sets)), "groups"), long.union(large)
 
 
-def near_duplicate_groups(docs: DataFrame, percent: int = 75, block: int = BLOCK) -> DataFrame:
+def rare_postings(members: DataFrame, docs: DataFrame, percent: int) -> DataFrame:
+    """``members`` (member, n) under their rarest shingles: columns shingle, member, n, shared and ``few``.
+
+    Of two sets similar by ``percent``, the larger has at least ``percent`` in 100
+    of its shingles in common with the smaller, and the smaller has 2 * percent in
+    100 + percent. So the rarest common shingle is among the first of both, in one
+    order for all; ``few`` marks those that suffice for the smaller.
+    """
+
+    def listed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for member, n, text in zip(batch.column("member"), batch.column("n"), batch.column("text")):
+                found = shingles(text.as_py() or "").view(np.int64)
+                yield pa.record_batch([pa.array(np.full(len(found), x.as_py(), np.int64)) for x in (member, n)] + [pa.array(found)], ["member", "n", "shingle"])
+        HASHES.forget()
+
+    texts = docs.select(F.col("doc_id").cast("long").alias("member"), "text").join(members, "member").dropDuplicates(["member"])
+    every = stored(texts.select("member", "n", "text").mapInArrow(listed, "member long, n long, shingle long"), "shingles")
+    often = every.groupBy("shingle").agg(F.count("*").alias("often"))
+    own = Window.partitionBy("member").orderBy("often", "shingle")
+    ranked = every.join(often, "shingle").withColumn("rank", F.row_number().over(own))
+    first = ranked.where(f"rank <= n - ceil({percent} * n / 100) + 1 and often > 1")
+    few = F.expr(f"rank <= n - ceil({2 * percent} * n / {100 + percent}) + 1")
+    return stored(first.select("shingle", "member", "n", F.col("often").alias("shared"), few.alias("few")), "postings")
+
+
+def links_in_crowds(crowds: DataFrame, found: DataFrame, sets: DataFrame, docs: DataFrame, percent: int, block: int) -> DataFrame | None:
+    """Links among the members of ``crowds`` that ``found`` does not connect yet; None if all are connected."""
+    state = F.coalesce("component", "member").alias("component")
+    placed = crowds.join(found, "member", "left").select("at", "value", "member", state)
+    split = placed.groupBy("at", "value").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
+    members = stored(placed.join(split, ["at", "value"]).select("member").distinct().join(sets.select("member", "n"), "member"), "members")
+    if members.isEmpty():
+        return None
+    lists = rare_postings(members, docs, percent)
+    links = confirmed_links(family_groups(families_of(lists, ["shingle"], block)), docs, False, percent)
+    now = components(links.union(found.select(F.col("member").alias("a"), F.col("component").alias("b"))))
+    placed = lists.join(now, "member", "left").select("shingle", "member", "n", "few", state)
+    # Of two that are not connected, one at least is outside the list's largest component.
+    counts = placed.groupBy("shingle", "component").agg(F.count("*").alias("size"))
+    most = counts.groupBy("shingle").agg(F.max(F.struct("size", "component")).getField("component").alias("most"), F.count("*").alias("parts"))
+    placed = stored(placed.join(most.where("parts > 1"), "shingle").withColumn("outside", F.expr("component != most")).drop("most", "parts"), "placed")
+    outside, pairs = placed.where("outside"), []
+    for smaller, larger in ((outside.where("few"), placed), (placed.where("few and not outside"), outside)):
+        met = sided(smaller, ["shingle"], "a").join(sided(larger, ["shingle"], "b"), "shingle")
+        fits = f"component_a != component_b and struct(n_a, member_a) < struct(n_b, member_b) and 100 * n_a >= {percent} * n_b"
+        pairs.append(met.where(fits).select("member_a", "member_b"))
+    return links.union(confirmed_links(pair_groups(pairs[0].union(pairs[1]).distinct(), sets), docs, False, percent))
+
+
+def near_duplicate_groups(docs: DataFrame, percent: int = 75, block: int = BLOCK, paired: int = PAIRED) -> DataFrame:
     """For every document the group that similarity links it to, directly or through others.
 
     Two documents are linked if their common distinct five-word shingles (words
@@ -214,17 +296,12 @@ def near_duplicate_groups(docs: DataFrame, percent: int = 75, block: int = BLOCK
     prints = stored(docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(_prints, "doc_id long, n long, key binary, signature array<int>"), "prints")
     filled = prints.where("n > 0 and doc_id is not null")
     sets = stored(filled.groupBy("key", "n", "signature").agg(F.min("doc_id").alias("member")), "sets")
-    groups, families = candidate_groups(sets, block)
+    groups, crowds = candidate_groups(sets, block, paired)
     links = confirmed_links(groups, docs, True, percent)
     found = components(links)
-    if not families.where("blocks > 1").isEmpty():  # families of several blocks: the unlinked meet the other blocks
-        large = families.where("blocks > 1").join(found, "member", "left").withColumn("component", F.coalesce("component", "member"))
-        hub = found.select(F.col("member").alias("family"), F.col("component").alias("hub"))
-        apart = large.join(hub, "family", "left").where(F.col("component") != F.coalesce("hub", "family"))
-        key = (F.lit(0).alias("kind"), F.col("family").alias("g"))
-        leads = apart.select(*key, F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)).alias("part"), "member", F.lit(True).alias("lead"))
-        rest = large.select(*key, F.pmod(F.xxhash64("member"), "blocks").alias("part"), "member", F.lit(False).alias("lead"))
-        found = components(links.union(confirmed_links(leads.union(rest), docs, False, percent)))
+    more = links_in_crowds(crowds, found, sets, docs, percent, block)
+    if more is not None:
+        found = components(links.union(more))
     of_set = sets.join(found, "member", "left").select("key", F.coalesce("component", "member").alias("component"))
     joined = prints.join(of_set, "key", "left")
     answer = F.when(F.col("n") > 0, F.col("component")).otherwise(F.col("doc_id"))

@@ -76,8 +76,8 @@ def test_packed_pieces_fill_sequences_without_gaps(docs):
     assert len(sequences) <= 1.1 * sum(map(len, want.values())) / 64 + 1
 
 
-@pytest.mark.parametrize("block", [near_duplicates.BLOCK, 300])
-def test_near_duplicates_equal_brute_force(docs, block):
+@pytest.mark.parametrize("block, paired", [(near_duplicates.BLOCK, near_duplicates.PAIRED), (300, near_duplicates.PAIRED), (300, 3)])
+def test_near_duplicates_equal_brute_force(docs, block, paired):
     rows = sorted(docs.collect())
     sets = {}
     for r in rows:
@@ -89,11 +89,29 @@ def test_near_duplicates_equal_brute_force(docs, block):
             if a < b and sets[a] and 100 * len(sets[a] & sets[b]) >= 75 * len(sets[a] | sets[b]):
                 low, high = sorted((group[a], group[b]))
                 group = {d: low if g == high else g for d, g in group.items()}
-    found = by_id(near_duplicates.near_duplicate_groups(docs, block=block))
+    found = by_id(near_duplicates.near_duplicate_groups(docs, block=block, paired=paired))
     assert {d: r["component_id"] for d, r in found.items()} == group
     assert {d: r["n_shingles"] for d, r in found.items()} == {d: len(s) for d, s in sets.items()}
 
 
+def test_pages_of_one_template_stay_in_bounded_groups(spark, monkeypatch):
+    """Pages made up for the test that share 60% of their words; every eleventh has a near copy."""
+    stored.prepare_workers(spark)
+    common = " ".join(f"t{i}" for i in range(120))
+    pages = [(i, " ".join([common, *[f"p{i}x{k}" for k in range(80)]])) for i in range(550)]
+    pages += [(550 + i, f"{pages[11 * i][1]} end") for i in range(50)]
+    docs, sizes, plain = spark.createDataFrame(pages, "doc_id long, text string").repartition(4), [], near_duplicates.confirmed_links
+
+    def measured(groups, *others):
+        sizes.extend(r["count"] for r in groups.groupBy("kind", "g", "part").count().collect())
+        return plain(groups, *others)
+
+    monkeypatch.setattr(near_duplicates, "confirmed_links", measured)
+    found = by_id(near_duplicates.near_duplicate_groups(docs, block=10_000))
+    assert {d: r["component_id"] for d, r in found.items()} == {i: i if i < 550 else (i - 550) * 11 for i in range(600)}
+    assert max(sizes) < 120 and sum(sizes) < 3000  # a block holds about 50 pages
+
+
 def test_shards_are_even_and_keep_equal_texts_together(docs):
     found = by_id(sharding.sharded_by_bytes(docs, 4))
     sizes, shard_of, slots = [0] * 4, {}, {}
