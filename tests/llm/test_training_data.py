@@ -112,6 +112,23 @@ def test_pages_of_one_template_stay_in_bounded_groups(spark, monkeypatch):
     assert max(sizes) < 120 and sum(sizes) < 3000  # a block holds about 50 pages
 
 
+def test_template_pages_are_not_all_paired(spark, monkeypatch):
+    """Pages made up for the test: half of each is common, so long posting lists hold pages of many families."""
+    common, counts, plain = " ".join(f"t{i}" for i in range(100)), [], near_duplicates.pair_groups
+    found = [near_duplicates.shingles(" ".join([common, *[f"p{i}x{k}" for k in range(100)]])) for i in range(400)]
+    rows = [(i, len(s), near_duplicates.signature(s).tolist()) for i, s in enumerate(found)]
+    sets = spark.createDataFrame(rows, "member long, n long, signature array<int>")
+
+    def counted(pairs, sets):
+        counts.append(pairs.count())
+        return plain(pairs, sets)
+
+    monkeypatch.setattr(near_duplicates, "pair_groups", counted)
+    for paired in (len(rows), 20):
+        near_duplicates.candidate_groups(sets, near_duplicates.BLOCK, paired)
+    assert 10 * counts[1] < counts[0], counts
+
+
 def test_shards_are_even_and_keep_equal_texts_together(docs):
     found = by_id(sharding.sharded_by_bytes(docs, 4))
     sizes, shard_of, slots = [0] * 4, {}, {}
