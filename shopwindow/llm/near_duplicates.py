@@ -311,6 +311,24 @@ def near_duplicate_groups(docs: DataFrame, percent: int = 75, block: int = BLOCK
 
 
 def without_near_duplicates(docs: DataFrame) -> DataFrame:
-    """The rows of ``docs`` that stand for their group, with their columns."""
-    gone = near_duplicate_groups(docs).where(~F.col("kept")).select(F.col("doc_id").alias("_gone")).distinct()
-    return docs.join(gone, F.col("doc_id") == F.col("_gone"), "left_anti")
+    """The rows of ``docs`` that stand for their group, with their columns.
+
+    Rows without a doc_id, or with one that other rows have too, are told apart by their texts.
+    """
+    repeated = docs.groupBy("doc_id").agg(F.count("*").alias("_rows")).where("_rows > 1 or doc_id is null")
+    unclear = stored(repeated.select(F.col("doc_id").alias("_unclear")), "unclear-ids")
+    named, by_text = docs.withColumn("_name", F.col("doc_id").cast("long")), None
+    if not unclear.isEmpty():
+        same = F.col("doc_id").eqNullSafe(F.col("_unclear"))
+        named = named.join(unclear, same, "left_anti")
+        # Above all usual ids, so that a row with an id of its own is preferred.
+        by_text = docs.join(unclear, same, "left_semi").withColumn("_name", F.shiftrightunsigned(F.xxhash64("text"), 2) + F.lit(2**62))
+    every = named.union(by_text) if by_text is not None else named
+    groups = near_duplicate_groups(every.select(F.col("_name").alias("doc_id"), "text"))
+    gone = groups.where(~F.col("kept")).select(F.col("doc_id").alias("_gone")).distinct()
+    left = named.join(gone, F.col("_name") == F.col("_gone"), "left_anti")
+    if by_text is not None:
+        rest = by_text.join(gone, F.col("_name") == F.col("_gone"), "left_anti")
+        has_word = F.coalesce(F.col("text").rlike(r"[^ \t-\r]"), F.lit(False))
+        left = left.union(rest.where(has_word).dropDuplicates(["_name", "text"])).union(rest.where(~has_word))
+    return left.drop("_name")

@@ -129,6 +129,16 @@ def test_template_pages_are_not_all_paired(spark, monkeypatch):
     assert 10 * counts[1] < counts[0], counts
 
 
+def test_one_row_stays_of_copies_with_repeated_or_missing_ids(spark):
+    stored.prepare_workers(spark)
+    rows = [(1, "a b c d e f"), (1, "a b c d e f"), (2, "g h i j k l"), (None, "g h i j k l"), (None, "m n o p q r"), (None, "M n o p q r")]
+    rows += [(3, "s t u v w x"), (3, "other words than those of the row before"), (None, None), (None, None), (4, "y z")]
+    left = near_duplicates.without_near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    texts = sorted((r["text"] or "").lower() for r in left)
+    assert texts == ["", "", "a b c d e f", "g h i j k l", "m n o p q r", "other words than those of the row before", "s t u v w x", "y z"]
+    assert (2, "g h i j k l") in left
+
+
 def test_shards_are_even_and_keep_equal_texts_together(docs):
     found = by_id(sharding.sharded_by_bytes(docs, 4))
     sizes, shard_of, slots = [0] * 4, {}, {}
