@@ -36,6 +36,7 @@ WORDS = 5
 #: Two sets with three quarters in common match in 36 of 48 coordinates on average,
 #: and in fewer than 22 with a chance of about 1 in 200,000.
 COORDINATES, MATCHES = 48, 22
+LEAST_PERCENT = 75
 _RANDOM = np.random.default_rng(20_240_229)
 FACTORS = _RANDOM.integers(0, 2**63, COORDINATES, np.uint64) * np.uint64(2) + np.uint64(1)
 SHIFTS = _RANDOM.integers(0, 2**63, COORDINATES, np.uint64)
@@ -292,7 +293,10 @@ def near_duplicate_groups(docs: DataFrame, percent: int = 75, block: int = BLOCK
     doc_id of the group) and ``kept`` (true for that document alone). Documents
     without a word, null texts included, are linked with nothing. Rows that
     repeat a doc_id should have one text; then all have the same answer.
+    ``percent`` is 75 at least: signatures find less similar documents too seldom.
     """
+    if percent < LEAST_PERCENT:
+        raise ValueError(f"percent must be at least {LEAST_PERCENT}, not {percent}")
     prints = stored(docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(_prints, "doc_id long, n long, key binary, signature array<int>"), "prints")
     filled = prints.where("n > 0 and doc_id is not null")
     sets = stored(filled.groupBy("key", "n", "signature").agg(F.min("doc_id").alias("member")), "sets")

@@ -139,6 +139,11 @@ def test_one_row_stays_of_copies_with_repeated_or_missing_ids(spark):
     assert (2, "g h i j k l") in left
 
 
+def test_less_similar_documents_than_signatures_find_are_refused(docs):
+    with pytest.raises(ValueError, match="at least 75"):
+        near_duplicates.near_duplicate_groups(docs, percent=60)
+
+
 def test_shards_are_even_and_keep_equal_texts_together(docs):
     found = by_id(sharding.sharded_by_bytes(docs, 4))
     sizes, shard_of, slots = [0] * 4, {}, {}
