@@ -9,7 +9,7 @@ import tiktoken
 from pyspark.sql import functions as F
 
 from shopwindow.llm import byte_bpe, language, near_duplicates, packing, quality, search, sharding, stored, token_files, tool_calls, word_bpe
-from shopwindow.llm.licences import scanned_licences
+from shopwindow.llm.licences import SENTENCES, licence_sentences, licences_of, scanned_licences
 
 ODD = [None, "", " ", "a  b \n c", "it's I'LL 'sabc", "İstanbul ΣΑΣ ẞ ﬁ é", "日本語 текст 🎉", "x" * 5000, "\x1c a\x1fb \x85c", "<|endoftext|> a"]
 FILES = os.environ["TOKENIZER_DIR"]
@@ -129,6 +129,11 @@ def test_template_pages_are_not_all_paired(spark, monkeypatch):
     assert 10 * counts[1] < counts[0], counts
 
 
+def test_less_similar_documents_than_signatures_find_are_refused(docs):
+    with pytest.raises(ValueError, match="at least 75"):
+        near_duplicates.near_duplicate_groups(docs, percent=60)
+
+
 def test_one_row_stays_of_copies_with_repeated_or_missing_ids(spark):
     stored.prepare_workers(spark)
     rows = [(1, "a b c d e f"), (1, "a b c d e f"), (2, "g h i j k l"), (None, "g h i j k l"), (None, "m n o p q r"), (None, "M n o p q r")]
@@ -139,11 +144,6 @@ def test_one_row_stays_of_copies_with_repeated_or_missing_ids(spark):
     assert (2, "g h i j k l") in left
 
 
-def test_less_similar_documents_than_signatures_find_are_refused(docs):
-    with pytest.raises(ValueError, match="at least 75"):
-        near_duplicates.near_duplicate_groups(docs, percent=60)
-
-
 def test_shards_are_even_and_keep_equal_texts_together(docs):
     found = by_id(sharding.sharded_by_bytes(docs, 4))
     sizes, shard_of, slots = [0] * 4, {}, {}
@@ -201,6 +201,23 @@ def test_licences(spark):
     assert [r["licences"] for r in scanned_licences(df).orderBy("doc_id").collect()] == [["MIT"], ["MPL-2.0", "all-rights-reserved"], []]
 
 
+def test_licences_that_name_their_holder():
+    bsd = [*SENTENCES["BsdGrant"], *SENTENCES["BsdSource"], *SENTENCES["BsdBinary"]]
+    for holder in ("the copyright holder", "Example Inc.", "the University of Somewhere"):  # made-up holders
+        clause = SENTENCES["BsdNames"][0].replace("...", holder)
+        assert licences_of([name for *_, name in licence_sentences("\n".join([*bsd, clause]))]) == ["BSD-3-Clause"]
+    assert licences_of([name for *_, name in licence_sentences("\n".join(bsd))]) == ["BSD-2-Clause"]
+
+
+@pytest.mark.parametrize(
+    "name, licence",
+    [("LgplLater21", "LGPL-2.1-or-later"), ("LgplLater3", "LGPL-3.0-or-later"), ("AgplLater3", "AGPL-3.0-or-later"), ("CcBySa", "CC-BY-SA-4.0"), ("Cc0", "CC0-1.0"), ("Unlicense", "Unlicense")],
+)
+def test_common_licences_are_known(name, licence):
+    for text in SENTENCES[name]:
+        assert licences_of([found for *_, found in licence_sentences(text.replace("...", "A. Writer has"))]) == [licence]
+
+
 def test_tool_calls(spark):
     calls = '[{"id":"b","name":"add","arguments":"{\\"y\\": \\"$a\\", \\"x\\": 1}"},{"id":"a","name":"add","arguments":"{\\"x\\":\\"1\\",\\"z\\":2}"},{"id":null,"name":"no","arguments":"{"}]'
     rows = [(1, 0, "assistant", None, calls, None), (1, 1, "tool", "3", None, "a"), (1, 2, "tool", "4", None, "a"), (2, 0, "user", "hi", "junk", None)]
