@@ -13,15 +13,18 @@ class Memo(dict):
 
     Answers are held in two generations of ``limit`` each: when the younger is
     full it becomes the older, whose answers are taken over as they are asked
-    for again. That bounds a task's memory on any vocabulary and keeps what is
-    frequent.
+    for again. Arguments of more than ``longest`` characters are worked out each
+    time. That bounds a process's memory in bytes on any vocabulary and keeps
+    what is frequent.
     """
 
-    def __init__(self, work: Callable, limit: int = 200_000):
+    def __init__(self, work: Callable, limit: int = 200_000, longest: int = 40):
         super().__init__()
-        self.work, self.limit, self.older = work, limit, {}
+        self.work, self.limit, self.longest, self.older = work, limit, longest, {}
 
     def __missing__(self, key):
+        if len(key) > self.longest:
+            return self.work(key)
         value = self.older.get(key)
         if value is None:
             value = self.work(key)

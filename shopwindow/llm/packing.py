@@ -53,7 +53,6 @@ def cut_documents(docs: DataFrame, tokenizer_path: str, capacity: int = 2048, en
             columns = zip(*rows) if rows else [[]] * 5
             kinds = (pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.binary())
             yield pa.record_batch([pa.array(c, t) for c, t in zip(columns, kinds)], ["doc_id", "piece", "start", "length", "ids"])
-        coder.forget()
 
     source = docs.select(F.col("doc_id").cast("long"), "text")
     return source.mapInArrow(cut, "doc_id long, piece int, start long, length long, ids binary")

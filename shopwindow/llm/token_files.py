@@ -121,7 +121,6 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer_path: str, length:
             place = int(ends[-1]) if sizes else place
         if out:
             out.close()
-        coder.forget()
 
     store, path = fs.FileSystem.from_uri(folder)
     store.create_dir(path)

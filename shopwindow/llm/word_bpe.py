@@ -2,16 +2,23 @@
 
 The tokenizer of the file lower-cases, drops white space and never joins what
 spaces part, so a text's ids are the ids of its parts in turn. Parts repeat a
-lot; each is encoded once while it is remembered.
+lot; each is encoded once while it is remembered, from task to task.
+
+Words of Latin letters that are not remembered are merged by ``tiktoken``, which
+is three times as fast on single words. It merges in order of rank, so it is used
+only if the file numbers its pieces in the order of their merges.
 """
 
 from __future__ import annotations
 
+import json
 import os
 import re
 import struct
+from collections.abc import Callable
 from functools import lru_cache
 
+import tiktoken
 from tokenizers import Tokenizer
 
 from shopwindow.llm.byte_bpe import byte_characters
@@ -23,6 +30,24 @@ WORDS = re.compile(r"'s|'t|'re|'ve|'m|'ll|'d|[^\W\d_]+|\d|(?:[^\w\s]|_)+").finda
 LATIN = re.compile("[!-~À-ÖØ-öø-įı-ɏ]*").fullmatch
 
 
+#: Ends a word for ``tiktoken``, where the file has the suffix ``</w>``; white space is in no word.
+END, SUFFIX = b"\n", "</w>"
+
+
+def ranked_merges(content: dict, letters: list[str]) -> Callable[[str], list[int]] | None:
+    """A function from a word and ``END`` to its ids, if the pieces of ``content`` are numbered in the order of their merges."""
+    pieces, merges = content["model"]["vocab"], content["model"]["merges"]
+    joined = ["".join(m if isinstance(m, list) else m.split(" ")) for m in merges]
+    single = [letter + end for end in ("", SUFFIX) for letter in letters]
+    if content["model"].get("end_of_word_suffix") != SUFFIX or [pieces.get(p) for p in joined] != list(range(len(single), len(single) + len(joined))):
+        return None
+    if {pieces.get(p) for p in single[: len(letters)]} != set(range(len(letters))) or {pieces.get(p) for p in single[len(letters) :]} != set(range(len(letters), len(single))):
+        return None
+    byte_of = {letter: bytes([i]) for i, letter in enumerate(letters)}
+    ranks = {b"".join(byte_of[c] for c in p.removesuffix(SUFFIX)) + END * p.endswith(SUFFIX): pieces[p] for p in single + joined}
+    return tiktoken.Encoding("words", pat_str=r"[^\n]+\n", mergeable_ranks=ranks, special_tokens={}).encode_ordinary if len(ranks) == len(single) + len(joined) else None
+
+
 class WordBpe:
     """Encodes texts by a tokenizer file's content."""
 
@@ -31,16 +56,25 @@ class WordBpe:
         self.library = Tokenizer.from_str(data.decode())
         self.library.encode_special_tokens = True  # their names in a text are ordinary text
         self.model, self.letters = self.library.model, byte_characters()
+        self.merged = ranked_merges(json.loads(data), self.letters)
         self.words, self.parts = Memo(self._word), Memo(self._part)
 
     def _word(self, word: str) -> bytes:
-        mapped = word if word.isascii() else "".join(map(self.letters.__getitem__, word.encode()))
-        ids = [token.id for token in self.model.tokenize(mapped)]
+        if self.merged:
+            ids = self.merged(word + "\n")
+        else:
+            mapped = word if word.isascii() else "".join(map(self.letters.__getitem__, word.encode()))
+            ids = [token.id for token in self.model.tokenize(mapped)]
         return struct.pack(f"<{len(ids)}I", *ids)
 
     def _part(self, part: str) -> bytes:
         if LATIN(part):
-            return self.words[part.lower()] if part.isalpha() else b"".join(map(self.words.__getitem__, WORDS(part.lower())))
+            low = part.lower()
+            if low.isalpha():
+                return self.words[low]
+            if low[:-1].isalpha():  # a word and a mark or digit
+                return self.words[low[:-1]] + self.words[low[-1]]
+            return b"".join(map(self.words.__getitem__, WORDS(low)))
         ids = self.library.encode(part, add_special_tokens=False).ids
         return struct.pack(f"<{len(ids)}I", *ids)
 
@@ -48,11 +82,6 @@ class WordBpe:
         """Ids as little-endian unsigned 32-bit integers; a null or empty text has none."""
         return b"".join(map(self.parts.__getitem__, (text or "").replace("\n", " ").split(" ")))
 
-    def forget(self) -> None:
-        """Forget remembered parts at the end of a task."""
-        self.words.forget()
-        self.parts.forget()
-
 
 @lru_cache(maxsize=2)
 def loaded(data: bytes) -> WordBpe:
