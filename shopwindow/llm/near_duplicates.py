@@ -7,22 +7,22 @@ occur most often can be skipped: with ``MATCHES - 1`` left out of each set, in
 one order for all, two such sets still meet under a rarer pair (prefix filter).
 Pairs that occur once need no posting at all.
 
-Candidates are confirmed on the full shingle sets. Sets that meet a much shared
-set (a hub) are compared within its family, in blocks of bounded size, and a set
-that is linked to the hub is not compared again: a group of thousands of near
-copies costs about as many comparisons as it has members, and no table holds all
-its pairs.
-
-Pages of one template meet in large numbers without being similar enough. Where
-many sets met and are not linked yet, they are posted once more, under the rarest
-of their real shingles: so few that any two similar sets still meet there, and
-what the template brings along is not among them.
+First each set is compared with the most shared set that it met (its hub), on the
+full shingles. That links a group of thousands of near copies with about as many
+comparisons as it has members. The members of a posting list that are not linked
+by then are compared inside the task that holds the list, on longer signatures of
+a byte for each coordinate. Only members with a match above the threshold leave
+the task, each once: pages of one template meet in large numbers, but do not pass.
+They come together again with their full shingles, and one link is kept for each
+member and component. So no table holds pairs that are not links. Long lists are
+dealt out as pairs of blocks, and no task holds more than two blocks.
 """
 
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -36,14 +36,14 @@ WORDS = 5
 #: Two sets with three quarters in common match in 36 of 48 coordinates on average,
 #: and in fewer than 22 with a chance of about 1 in 200,000.
 COORDINATES, MATCHES = 48, 22
+#: The same for the longer signatures: 96 of 128 on average, and under 74 about as rarely.
+BYTES, BYTE_MATCHES = 128, 74
 LEAST_PERCENT = 75
 _RANDOM = np.random.default_rng(20_240_229)
-FACTORS = _RANDOM.integers(0, 2**63, COORDINATES, np.uint64) * np.uint64(2) + np.uint64(1)
-SHIFTS = _RANDOM.integers(0, 2**63, COORDINATES, np.uint64)
-#: Shingles that one task compares at a time.
+FACTORS = _RANDOM.integers(0, 2**31, BYTES, np.uint32) * np.uint32(2) + np.uint32(1)
+SHIFTS = _RANDOM.integers(0, 2**32, BYTES, np.uint32)
+#: Shingles that make a block of sets to compare.
 BLOCK = 1_000_000
-#: Members of a posting list that are paired with each other directly.
-PAIRED = 100
 
 
 def shingles(text: str) -> np.ndarray:
@@ -52,27 +52,28 @@ def shingles(text: str) -> np.ndarray:
     return np.unique(window_hashes(hashes, min(WORDS, len(hashes)))) if len(hashes) else np.empty(0, np.uint64)
 
 
-def signature(found: np.ndarray) -> np.ndarray:
+def least_hashes(found: np.ndarray) -> np.ndarray:
     """The least of each of the coordinates' hashes over a set."""
-    least = np.full(COORDINATES, 2**64 - 1, np.uint64)
-    for at in range(0, len(found), 4096):
-        least = np.minimum(least, (found[at : at + 4096, None] * FACTORS + SHIFTS).min(axis=0))
-    return (least >> np.uint64(32)).astype(np.uint32).view(np.int32)
+    least, halves = np.full(BYTES, 2**32 - 1, np.uint32), (found >> np.uint64(32)).astype(np.uint32)
+    for at in range(0, len(halves), 1024):
+        least = np.minimum(least, (halves[at : at + 1024, None] * FACTORS + SHIFTS).min(axis=0))
+    return least
 
 
 def _prints(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        sizes, keys, signatures = [], [], []
+        sizes, keys, hashes = [], [], []
         for text in batch.column("text"):
             found = shingles(text.as_py() or "")
             sizes.append(len(found))
             keys.append(hashlib.blake2b(found.tobytes(), digest_size=16).digest())
-            signatures.append(signature(found))
-        flat = pa.array(np.concatenate(signatures) if signatures else np.empty(0, np.int32))
+            hashes.append(least_hashes(found))
+        least = np.array(hashes, np.uint32).reshape(-1, BYTES)
+        flat = pa.array(np.ascontiguousarray(least[:, :COORDINATES]).view(np.int32).ravel())
         lists = pa.ListArray.from_arrays(np.arange(0, len(flat) + 1, COORDINATES, dtype=np.int32), flat)
-        yield pa.record_batch(
-            [batch.column("doc_id"), pa.array(sizes, pa.int64()), pa.array(keys, pa.binary()), lists], ["doc_id", "n", "key", "signature"]
-        )
+        signs = (least * np.uint32(0x9E3779B1) >> np.uint32(24)).astype(np.uint8)
+        columns = [batch.column("doc_id"), pa.array(sizes, pa.int64()), pa.array(keys, pa.binary()), lists, pa.array(map(np.ndarray.tobytes, signs), pa.binary())]
+        yield pa.record_batch(columns, ["doc_id", "n", "key", "signature", "signs"])
     HASHES.forget()
 
 
@@ -83,68 +84,46 @@ def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     HASHES.forget()
 
 
-def links_within(sets: list[np.ndarray], first: int, rest: bool, percent: int) -> list[tuple[int, int]]:
-    """Links that connect whatever similarity connects among ``sets``, as few as that takes.
+def links_with(lead: np.ndarray, others: list[np.ndarray], percent: int) -> list[int]:
+    """Which of the ``others`` have ``percent`` in 100 of all shingles in common with ``lead``."""
+    sizes = np.array([len(s) for s in others])
+    there = np.minimum(np.searchsorted(lead, values := np.concatenate(others)), len(lead) - 1)
+    common = np.add.reduceat(lead[there] == values, np.cumsum(sizes) - sizes, dtype=np.int64)
+    return np.flatnonzero(100 * common >= percent * (sizes + len(lead) - common)).tolist()
 
-    The ``first`` sets are compared with all; the others too if ``rest`` is set,
-    but for those that are by then in the first one's component.
-    """
-    sizes = np.array([len(s) for s in sets])
-    values, owner = np.concatenate(sets), np.repeat(np.arange(len(sets)), sizes)
-    order = np.argsort(values, kind="stable")
-    values, owner = values[order], owner[order]
-    component, links = np.arange(len(sets)), []
-    for i in range(len(sets) if rest else first):
-        if i >= first and component[i] == component[0]:
-            continue
-        low, high = np.searchsorted(values, sets[i], "left"), np.searchsorted(values, sets[i], "right")
-        counts = high - low
-        places = np.repeat(low - np.cumsum(counts) + counts, counts) + np.arange(counts.sum())
-        common = np.bincount(owner[places], minlength=len(sets))
-        alike = 100 * common >= percent * (sizes + sizes[i] - common)
-        for j in np.flatnonzero(alike & (component != component[i])).tolist():
-            if component[i] != component[j]:
-                links.append((i, j))
-                component[component == component[j]] = component[i]
-    return links
-
-
-def confirmed_links(groups: DataFrame, docs: DataFrame, rest: bool, percent: int) -> DataFrame:
-    """Links (a, b) among the members of each group, confirmed on the texts of ``docs``.
-
-    ``groups`` has columns kind, g, part (together the group), member (a doc_id)
-    and ``lead`` (whether it is compared with all).
-    """
 
-    def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        now, members, sets, leads = None, [], [], 0
+def full_sets(members: DataFrame, docs: DataFrame) -> DataFrame:
+    """The ``shingles`` of each ``member`` in ``members``, from the texts of ``docs``."""
+    texts = docs.select(F.col("doc_id").cast("long").alias("member"), "text").join(members.select("member").distinct(), "member")
+    return texts.mapInArrow(_sets, "member long, shingles binary")
+
 
-        def close() -> pa.RecordBatch:
-            found = links_within(sets, leads, rest, percent) if len(sets) > 1 else []
-            pairs = [(members[i], members[j]) for i, j in found]
-            return pa.record_batch([pa.array([p[k] for p in pairs], pa.int64()) for k in (0, 1)], ["a", "b"])
+def confirmed_links(groups: DataFrame, docs: DataFrame, percent: int) -> DataFrame:
+    """Links (a, b) between each group's lead ``g`` and its members, confirmed on the texts of ``docs``.
 
+    ``groups`` has columns g (a doc_id), part (together the group) and member (a doc_id).
+    The lead is a member of each of its groups. No set is empty.
+    """
+
+    def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        now, lead = None, None
         for batch in batches:
-            columns = [batch.column(c).to_pylist() for c in ("kind", "g", "part", "member", "lead")]
-            for *group, member, lead, found in zip(*columns, batch.column("shingles")):
-                if group != now:
-                    if len(sets) > 1:
-                        yield close()
-                    now, members, sets, leads = group, [], [], 0
-                if members and members[-1] == member:
-                    continue
-                members.append(member)
-                sets.append(np.frombuffer(found.as_py(), np.uint64))
-                leads += lead
-        if len(sets) > 1:
-            yield close()
-
-    needed = groups.select("member").distinct()
-    texts = docs.select(F.col("doc_id").cast("long").alias("member"), "text").join(needed, "member")
-    sets = texts.mapInArrow(_sets, "member long, shingles binary")
-    key = ["kind", "g", "part"]
-    dealt = groups.join(sets, "member").repartition(*key).sortWithinPartitions(*key, F.desc("lead"), "member")
-    return stored(dealt.select(*key, "member", "lead", "shingles").mapInArrow(link, "a long, b long"), "links")
+            columns = [batch.column(c).to_pylist() for c in ("g", "part", "member")]
+            members, sets, links = [], [], []
+            for g, part, member, found in zip(*columns, batch.column("shingles")):
+                found = np.frombuffer(found.as_py(), np.uint64)
+                if (g, part) != now:  # its lead comes first
+                    links += [(now[0], members[i]) for i in links_with(lead, sets, percent)] if sets else []
+                    now, lead, members, sets = (g, part), found, [], []
+                elif member != g:
+                    members.append(member)
+                    sets.append(found)
+            links += [(now[0], members[i]) for i in links_with(lead, sets, percent)] if sets else []
+            yield pa.record_batch([pa.array([x[k] for x in links], pa.int64()) for k in (0, 1)], ["a", "b"])
+
+    key = ["g", "part"]
+    dealt = groups.join(full_sets(groups, docs), "member").repartition(*key).sortWithinPartitions(*key, F.col("member") != F.col("g"))
+    return stored(dealt.select(*key, "member", "shingles").mapInArrow(link, "a long, b long"), "links")
 
 
 def components(links: DataFrame) -> DataFrame:
@@ -169,122 +148,117 @@ def components(links: DataFrame) -> DataFrame:
         state = now
 
 
-def families_of(lists: DataFrame, key: list[str], block: int) -> DataFrame:
-    """The family (its hub's id) of each member of ``lists``, and in how many blocks it is compared.
+def posting_lists(sets: DataFrame) -> DataFrame:
+    """``sets`` (member, n, signature) under the rarer of their coordinate-value pairs that others have too.
 
-    ``lists`` has the columns of ``key``, member, n and ``shared``, by which the hub of a list is chosen.
-    """
-    hubs = lists.groupBy(*key).agg(F.max(F.struct("shared", F.negative("member").alias("id"))).alias("hub"), F.count("*").alias("size"))
-    met = lists.join(hubs.where("size > 1"), key)
-    families = met.groupBy("member", "n").agg(F.negative(F.max("hub").getField("id")).alias("family"))
-    totals = families.groupBy("family").agg(F.ceil(F.sum("n") / block).cast("long").alias("blocks"))
-    return stored(families.join(totals, "family").select("member", "family", "n", "blocks"), "families")
-
-
-def family_groups(families: DataFrame) -> DataFrame:
-    """Blocks of each family, every one with the hub as its lead."""
-    within = families.where("member != family").select(
-        F.lit(0).alias("kind"), F.col("family").alias("g"), F.pmod(F.xxhash64("member"), "blocks").alias("part"), "member", F.lit(False).alias("lead")
-    )
-    leads = within.select("kind", "g", "part").distinct().select("*", F.col("g").alias("member"), F.lit(True).alias("lead"))
-    return within.union(leads)
-
-
-def pair_groups(pairs: DataFrame, sets: DataFrame) -> DataFrame:
-    """A group for each of the distinct ``pairs`` (member_a, member_b) whose signatures match often enough."""
-    for side in "ab":
-        pairs = pairs.join(sets.select(F.col("member").alias(f"member_{side}"), F.col("signature").alias(f"signature_{side}")), f"member_{side}")
-    matches = F.aggregate(F.zip_with("signature_a", "signature_b", lambda a, b: (a == b).cast("int")), F.lit(0), lambda x, y: x + y)
-    alike = pairs.where(matches >= MATCHES)
-    return alike.select(
-        F.lit(1).alias("kind"), F.col("member_a").alias("g"), F.col("member_b").alias("part"), F.explode(F.array("member_a", "member_b")).alias("member")
-    ).withColumn("lead", F.col("member") == F.col("g"))
-
-
-def sided(rows: DataFrame, key: list[str], side: str) -> DataFrame:
-    """``rows`` with ``_side`` added to the names of all columns but ``key``."""
-    return rows.select(*key, *[F.col(c).alias(f"{c}_{side}") for c in rows.columns if c not in key])
-
-
-def candidate_groups(sets: DataFrame, block: int, paired: int) -> tuple[DataFrame, DataFrame]:
-    """Groups of sets to compare: hubs' families, and pairs from short lists whose families differ.
-
-    ``sets`` has member, n and signature. Returns the groups, for
-    ``confirmed_links``, and the crowds (at, value, member): the lists longer than
-    ``paired`` and the families of several blocks, in which not all have met.
+    Columns: at, value, member, n and ``shared``, how many sets have the member's pairs.
     """
     pair = ["at", "value"]
-    posted = sets.select("member", F.posexplode("signature").alias(*pair))
+    posted = sets.select("member", "n", F.posexplode("signature").alias(*pair))
     often = posted.groupBy(*pair).agg(F.count("*").alias("often")).where("often > 1")
     own = Window.partitionBy("member")
     ranked = posted.join(often, pair).select(
         "*", F.row_number().over(own.orderBy(F.desc("often"), *pair)).alias("rank"), F.sum("often").over(own).alias("shared")
     )
-    lists = stored(ranked.where(F.col("rank") >= MATCHES).join(sets.select("member", "n"), "member").select(*pair, "member", "shared", "n"), "postings")
-    families = families_of(lists, pair, block)
-    sizes = lists.groupBy(*pair).agg(F.count("*").alias("size"))
-    short = lists.join(sizes.where(F.col("size").between(2, paired)), pair).select(*pair, "member", "n").join(families.select("member", "family"), "member")
-    apart = (
-        "member_a < member_b and family_a != family_b and family_a != member_b and family_b != member_a"
-        " and 4 * least(n_a, n_b) >= 3 * greatest(n_a, n_b)"
-    )
-    pairs = sided(short, pair, "a").join(sided(short, pair, "b"), pair).where(apart).select("member_a", "member_b").distinct()
-    long = lists.join(sizes.where(F.col("size") > paired).select(*pair), pair).select(*pair, "member")
-    large = families.where("blocks > 1").select(F.lit(-1).alias("at"), F.col("family").alias("value"), "member")
-    return stored(family_groups(families).union(pair_groups(pairs, sets)), "groups"), long.union(large)
-
+    # Pairs that occur once would come last: of 48 pairs, those from the 22nd on are posted.
+    return stored(ranked.where(F.col("rank") >= MATCHES).select(*pair, "member", "n", "shared"), "postings")
 
-def rare_postings(members: DataFrame, docs: DataFrame, percent: int) -> DataFrame:
-    """``members`` (member, n) under their rarest shingles: columns shingle, member, n, shared and ``few``.
 
-    Of two sets similar by ``percent``, the larger has at least ``percent`` in 100
-    of its shingles in common with the smaller, and the smaller has 2 * percent in
-    100 + percent. So the rarest common shingle is among the first of both, in one
-    order for all; ``few`` marks those that suffice for the smaller.
+def hub_groups(lists: DataFrame, block: int) -> DataFrame:
+    """Blocks of the sets that have one hub, the most shared set in any of their ``lists``, with the hub in each."""
+    pair = ["at", "value"]
+    hubs = lists.groupBy(*pair).agg(F.max(F.struct("shared", F.negative("member").alias("id"))).alias("hub"), F.count("*").alias("size"))
+    families = lists.join(hubs.where("size > 1"), pair).groupBy("member", "n").agg(F.negative(F.max("hub").getField("id")).alias("g"))
+    families = stored(families.where("member != g"), "families")
+    totals = families.groupBy("g").agg(F.ceil(F.sum("n") / block).cast("long").alias("blocks"))
+    within = families.join(totals, "g").select("g", F.pmod(F.xxhash64("member"), "blocks").alias("part"), "member")
+    return stored(within.union(within.select("g", "part", F.col("g").alias("member")).distinct()), "groups")
+
+
+def groups_of(batches: Iterator[pa.RecordBatch], columns: list[str]) -> Iterator[dict[str, np.ndarray]]:
+    """The ``columns`` of the rows with one ``g``, for each in turn; rows come in order of g."""
+    held = None
+    for batch in chain(batches, [None]):  # None: no more rows follow
+        if batch is not None:
+            rows = {c: batch.column(c).to_numpy(zero_copy_only=False) for c in columns}
+            held = rows if held is None else {c: np.concatenate([held[c], rows[c]]) for c in columns}
+        elif held is None:
+            return
+        g = held["g"]
+        bounds = [0, *(np.flatnonzero(g[1:] != g[:-1]) + 1).tolist()] + ([len(g)] if batch is None and len(g) else [])
+        for start, end in zip(bounds, bounds[1:]):
+            yield {c: v[start:end] for c, v in held.items()}
+        held = {c: v[bounds[-1] :] for c, v in held.items()}
+
+
+def matches_in(rows: dict[str, np.ndarray]) -> Iterator[tuple[int, np.ndarray]]:
+    """Members of one list (sorted by n) and the others that they match often enough without being linked.
+
+    Each such pair comes once. Sizes too different for three quarters in common are no match.
     """
+    n, component, block = (rows[c] for c in ("n", "component", "block"))
+    signs = np.frombuffer(b"".join(rows["signs"]), np.uint8).reshape(-1, BYTES)
+    kinds, sizes = np.unique(component, return_counts=True)
+    outside = component != kinds[sizes.argmax()]  # of two that are not linked, one at least is
+    two_blocks = (block != block[0]).any()
+    low, high = np.searchsorted(n, 0.75 * n - 0.01), np.searchsorted(n, n / 0.75 + 0.01, "right")
+    for i in np.flatnonzero(outside).tolist():
+        start, end = int(low[i]), int(high[i])
+        apart = component[start:end] != component[i]
+        apart[: i - start] &= ~outside[start:i]  # both outside: the first has seen the other
+        if two_blocks:  # those of one block meet in a group of their own
+            apart &= block[start:end] != block[i]
+        others = start + np.flatnonzero(apart)
+        others = others[np.count_nonzero(signs[others] == signs[i], axis=1) >= BYTE_MATCHES]
+        if len(others):
+            yield i, others
+
+
+MET = "g long, n long, component long, block long, member long, signs binary"
+
+
+def _matching_members(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The members with a match in each list, under a new ``g`` that follows from who they are, since they may meet in many lists."""
+    names = [field.split()[0] for field in MET.split(", ")]
+    for rows in groups_of(batches, names):
+        if found := list(matches_in(rows)):
+            places = np.unique(np.concatenate([np.append(others, i) for i, others in found]))
+            met = {c: rows[c][places] for c in names}
+            name = hashlib.blake2b(np.sort(met["member"]).tobytes(), digest_size=8).digest()
+            met |= {"g": np.full(len(places), int.from_bytes(name, "little", signed=True)), "block": np.zeros(len(places), np.int64)}
+            yield pa.record_batch([pa.array(met[c], pa.binary() if c == "signs" else pa.int64()) for c in names], names)
+
+
+def links_in_lists(lists: DataFrame, found: DataFrame, sets: DataFrame, docs: DataFrame, percent: int, block: int) -> DataFrame:
+    """Links (a, b) between members of a posting list that ``found`` (member, component) does not link."""
+    pair = ["at", "value"]
+    placed = lists.join(found, "member", "left").select(*pair, "member", "n", F.coalesce("component", "member").alias("component"))
+    placed = stored(placed, "placed-postings")
+    open_lists = placed.groupBy(*pair).agg(F.sum("n").alias("size"), F.min("component").alias("low"), F.max("component").alias("high"))
+    blocks = F.ceil(F.col("size") / block).cast("long")
+    open_lists = stored(open_lists.where("low < high").select(*pair, blocks.alias("blocks")), "open-lists")
+    own = F.pmod(F.xxhash64("member"), F.col("blocks")).alias("block")
+    dealt = placed.join(open_lists, pair).select(*pair, "member", "n", "component", own, F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other"))
+    group = F.xxhash64(*pair, F.least("block", "other"), F.greatest("block", "other")).alias("g")
+    rows = dealt.select(group, "n", "component", "block", "member").join(sets.select("member", "signs"), "member")
+    in_order = lambda df: df.repartition("g").sortWithinPartitions("g", "n")
+    met = in_order(rows).select("g", "n", "component", "block", "member", "signs").mapInArrow(_matching_members, MET)
+    met = stored(met.dropDuplicates(["g", "member"]), "matches")
 
-    def listed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for member, n, text in zip(batch.column("member"), batch.column("n"), batch.column("text")):
-                found = shingles(text.as_py() or "").view(np.int64)
-                yield pa.record_batch([pa.array(np.full(len(found), x.as_py(), np.int64)) for x in (member, n)] + [pa.array(found)], ["member", "n", "shingle"])
-        HASHES.forget()
-
-    texts = docs.select(F.col("doc_id").cast("long").alias("member"), "text").join(members, "member").dropDuplicates(["member"])
-    every = stored(texts.select("member", "n", "text").mapInArrow(listed, "member long, n long, shingle long"), "shingles")
-    often = every.groupBy("shingle").agg(F.count("*").alias("often"))
-    own = Window.partitionBy("member").orderBy("often", "shingle")
-    ranked = every.join(often, "shingle").withColumn("rank", F.row_number().over(own))
-    first = ranked.where(f"rank <= n - ceil({percent} * n / 100) + 1 and often > 1")
-    few = F.expr(f"rank <= n - ceil({2 * percent} * n / {100 + percent}) + 1")
-    return stored(first.select("shingle", "member", "n", F.col("often").alias("shared"), few.alias("few")), "postings")
-
-
-def links_in_crowds(crowds: DataFrame, found: DataFrame, sets: DataFrame, docs: DataFrame, percent: int, block: int) -> DataFrame | None:
-    """Links among the members of ``crowds`` that ``found`` does not connect yet; None if all are connected."""
-    state = F.coalesce("component", "member").alias("component")
-    placed = crowds.join(found, "member", "left").select("at", "value", "member", state)
-    split = placed.groupBy("at", "value").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
-    members = stored(placed.join(split, ["at", "value"]).select("member").distinct().join(sets.select("member", "n"), "member"), "members")
-    if members.isEmpty():
-        return None
-    lists = rare_postings(members, docs, percent)
-    links = confirmed_links(family_groups(families_of(lists, ["shingle"], block)), docs, False, percent)
-    now = components(links.union(found.select(F.col("member").alias("a"), F.col("component").alias("b"))))
-    placed = lists.join(now, "member", "left").select("shingle", "member", "n", "few", state)
-    # Of two that are not connected, one at least is outside the list's largest component.
-    counts = placed.groupBy("shingle", "component").agg(F.count("*").alias("size"))
-    most = counts.groupBy("shingle").agg(F.max(F.struct("size", "component")).getField("component").alias("most"), F.count("*").alias("parts"))
-    placed = stored(placed.join(most.where("parts > 1"), "shingle").withColumn("outside", F.expr("component != most")).drop("most", "parts"), "placed")
-    outside, pairs = placed.where("outside"), []
-    for smaller, larger in ((outside.where("few"), placed), (placed.where("few and not outside"), outside)):
-        met = sided(smaller, ["shingle"], "a").join(sided(larger, ["shingle"], "b"), "shingle")
-        fits = f"component_a != component_b and struct(n_a, member_a) < struct(n_b, member_b) and 100 * n_a >= {percent} * n_b"
-        pairs.append(met.where(fits).select("member_a", "member_b"))
-    return links.union(confirmed_links(pair_groups(pairs[0].union(pairs[1]).distinct(), sets), docs, False, percent))
-
-
-def near_duplicate_groups(docs: DataFrame, percent: int = 75, block: int = BLOCK, paired: int = PAIRED) -> DataFrame:
+    def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows in groups_of(batches, ["g", "n", "component", "block", "member", "signs", "shingles"]):
+            full, pairs = [np.frombuffer(s, np.uint64) for s in rows["shingles"]], []
+            for i, others in matches_in(rows):
+                linked = others[links_with(full[i], [full[j] for j in others.tolist()], percent)]
+                one_each = linked[np.unique(rows["component"][linked], return_index=True)[1]]
+                pairs += [(rows["member"][i], rows["member"][j]) for j in one_each.tolist()]
+            if pairs:
+                yield pa.record_batch([pa.array([x[k] for x in pairs], pa.int64()) for k in (0, 1)], ["a", "b"])
+
+    return stored(in_order(met.join(full_sets(met, docs), "member")).mapInArrow(link, "a long, b long"), "links")
+
+
+def near_duplicate_groups(docs: DataFrame, percent: int = 75, block: int = BLOCK) -> DataFrame:
     """For every document the group that similarity links it to, directly or through others.
 
     Two documents are linked if their common distinct five-word shingles (words
@@ -297,14 +271,16 @@ def near_duplicate_groups(docs: DataFrame, percent: int = 75, block: int = BLOCK
     """
     if percent < LEAST_PERCENT:
         raise ValueError(f"percent must be at least {LEAST_PERCENT}, not {percent}")
-    prints = stored(docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(_prints, "doc_id long, n long, key binary, signature array<int>"), "prints")
+    kind = "doc_id long, n long, key binary, signature array<int>, signs binary"
+    prints = stored(docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(_prints, kind), "prints")
     filled = prints.where("n > 0 and doc_id is not null")
-    sets = stored(filled.groupBy("key", "n", "signature").agg(F.min("doc_id").alias("member")), "sets")
-    groups, crowds = candidate_groups(sets, block, paired)
-    links = confirmed_links(groups, docs, True, percent)
+    first = filled.groupBy("key").agg(F.min(F.struct("doc_id", "n", "signature", "signs")).alias("first"))
+    sets = stored(first.select("key", F.col("first.doc_id").alias("member"), "first.n", "first.signature", "first.signs"), "sets")
+    lists = posting_lists(sets)
+    links = confirmed_links(hub_groups(lists, block), docs, percent)
     found = components(links)
-    more = links_in_crowds(crowds, found, sets, docs, percent, block)
-    if more is not None:
+    more = links_in_lists(lists, found, sets, docs, percent, block)
+    if not more.isEmpty():
         found = components(links.union(more))
     of_set = sets.join(found, "member", "left").select("key", F.coalesce("component", "member").alias("component"))
     joined = prints.join(of_set, "key", "left")

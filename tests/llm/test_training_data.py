@@ -76,8 +76,8 @@ def test_packed_pieces_fill_sequences_without_gaps(docs):
     assert len(sequences) <= 1.1 * sum(map(len, want.values())) / 64 + 1
 
 
-@pytest.mark.parametrize("block, paired", [(near_duplicates.BLOCK, near_duplicates.PAIRED), (300, near_duplicates.PAIRED), (300, 3)])
-def test_near_duplicates_equal_brute_force(docs, block, paired):
+@pytest.mark.parametrize("block", [near_duplicates.BLOCK, 300, 60])
+def test_near_duplicates_equal_brute_force(docs, block):
     rows = sorted(docs.collect())
     sets = {}
     for r in rows:
@@ -89,44 +89,58 @@ def test_near_duplicates_equal_brute_force(docs, block, paired):
             if a < b and sets[a] and 100 * len(sets[a] & sets[b]) >= 75 * len(sets[a] | sets[b]):
                 low, high = sorted((group[a], group[b]))
                 group = {d: low if g == high else g for d, g in group.items()}
-    found = by_id(near_duplicates.near_duplicate_groups(docs, block=block, paired=paired))
+    found = by_id(near_duplicates.near_duplicate_groups(docs, block=block))
     assert {d: r["component_id"] for d, r in found.items()} == group
     assert {d: r["n_shingles"] for d, r in found.items()} == {d: len(s) for d, s in sets.items()}
 
 
-def test_pages_of_one_template_stay_in_bounded_groups(spark, monkeypatch):
+@pytest.fixture
+def written(monkeypatch):
+    """Sizes of the groups of sets that near_duplicates compares on their full shingles."""
+    sizes, plain = [], near_duplicates.stored
+
+    def measured(df, name):
+        result = plain(df, name)
+        if name in ("groups", "matches"):
+            sizes.extend(r["count"] for r in result.groupBy(["g", "part"] if name == "groups" else "g").count().collect())
+        return result
+
+    monkeypatch.setattr(near_duplicates, "stored", measured)
+    return sizes
+
+
+def test_pages_of_one_template_stay_in_bounded_groups(spark, written):
     """Pages made up for the test that share 60% of their words; every eleventh has a near copy."""
     stored.prepare_workers(spark)
     common = " ".join(f"t{i}" for i in range(120))
     pages = [(i, " ".join([common, *[f"p{i}x{k}" for k in range(80)]])) for i in range(550)]
     pages += [(550 + i, f"{pages[11 * i][1]} end") for i in range(50)]
-    docs, sizes, plain = spark.createDataFrame(pages, "doc_id long, text string").repartition(4), [], near_duplicates.confirmed_links
-
-    def measured(groups, *others):
-        sizes.extend(r["count"] for r in groups.groupBy("kind", "g", "part").count().collect())
-        return plain(groups, *others)
-
-    monkeypatch.setattr(near_duplicates, "confirmed_links", measured)
+    docs = spark.createDataFrame(pages, "doc_id long, text string").repartition(4)
     found = by_id(near_duplicates.near_duplicate_groups(docs, block=10_000))
     assert {d: r["component_id"] for d, r in found.items()} == {i: i if i < 550 else (i - 550) * 11 for i in range(600)}
-    assert max(sizes) < 120 and sum(sizes) < 3000  # a block holds about 50 pages
-
-
-def test_template_pages_are_not_all_paired(spark, monkeypatch):
-    """Pages made up for the test: half of each is common, so long posting lists hold pages of many families."""
-    common, counts, plain = " ".join(f"t{i}" for i in range(100)), [], near_duplicates.pair_groups
-    found = [near_duplicates.shingles(" ".join([common, *[f"p{i}x{k}" for k in range(100)]])) for i in range(400)]
-    rows = [(i, len(s), near_duplicates.signature(s).tolist()) for i, s in enumerate(found)]
-    sets = spark.createDataFrame(rows, "member long, n long, signature array<int>")
+    assert max(written) < 120 and sum(written) < 3000  # a block holds about 50 pages
 
-    def counted(pairs, sets):
-        counts.append(pairs.count())
-        return plain(pairs, sets)
 
-    monkeypatch.setattr(near_duplicates, "pair_groups", counted)
-    for paired in (len(rows), 20):
-        near_duplicates.candidate_groups(sets, near_duplicates.BLOCK, paired)
-    assert 10 * counts[1] < counts[0], counts
+def test_four_times_the_template_pages_are_four_times_the_work(spark, written):
+    """Pages made up for the test: half of each is common, and every tenth has a near copy."""
+    stored.prepare_workers(spark)
+    common, counts = " ".join(f"t{i}" for i in range(100)), []
+    for size in (250, 1000):
+        pages = [(i, " ".join([common, *[f"p{i}x{k}" for k in range(100)]])) for i in range(size)]
+        pages += [(size + i, f"{text} end") for i, text in pages[::10]]
+        found = near_duplicates.near_duplicate_groups(spark.createDataFrame(pages, "doc_id long, text string").repartition(4))
+        assert found.where("kept").count() == size
+        counts.append(sum(written))
+        written.clear()
+    assert counts[1] < 5 * counts[0], counts
+
+
+def test_links_join_what_no_hub_joins(spark):
+    """A made-up chain of texts: each is near the next, but the ends are far from the middle."""
+    stored.prepare_workers(spark)
+    words = [f"w{i}" for i in range(400)]
+    docs = spark.createDataFrame([(i, " ".join(words[10 * i : 10 * i + 100])) for i in range(30)], "doc_id long, text string")
+    assert {r["component_id"] for r in near_duplicates.near_duplicate_groups(docs).collect()} == {0}
 
 
 def test_less_similar_documents_than_signatures_find_are_refused(docs):
