@@ -11,8 +11,9 @@ First each set is compared with the most shared set that it met (its hub), on th
 full shingles. That links a group of thousands of near copies with about as many
 comparisons as it has members. The members of a posting list that are not linked
 by then are compared inside the task that holds the list, on longer signatures of
-a byte for each coordinate. Only members with a match above the threshold leave
-the task, each once: pages of one template meet in large numbers, but do not pass.
+a byte for each coordinate, in the first list that two of them share. Only members
+with a match above the threshold leave the task: pages of one template meet in
+large numbers, but do not pass.
 They come together again with their full shingles, and one link is kept for each
 member and component. So no table holds pairs that are not links. Long lists are
 dealt out as pairs of blocks, and no task holds more than two blocks.
@@ -151,7 +152,8 @@ def components(links: DataFrame) -> DataFrame:
 def posting_lists(sets: DataFrame) -> DataFrame:
     """``sets`` (member, n, signature) under the rarer of their coordinate-value pairs that others have too.
 
-    Columns: at, value, member, n and ``shared``, how many sets have the member's pairs.
+    Columns: at, value, member, n, ``shared`` (how many sets have the member's pairs)
+    and ``posted`` (a bit for each coordinate under which the member is posted).
     """
     pair = ["at", "value"]
     posted = sets.select("member", "n", F.posexplode("signature").alias(*pair))
@@ -161,7 +163,8 @@ def posting_lists(sets: DataFrame) -> DataFrame:
         "*", F.row_number().over(own.orderBy(F.desc("often"), *pair)).alias("rank"), F.sum("often").over(own).alias("shared")
     )
     # Pairs that occur once would come last: of 48 pairs, those from the 22nd on are posted.
-    return stored(ranked.where(F.col("rank") >= MATCHES).select(*pair, "member", "n", "shared"), "postings")
+    bits = F.sum(F.when(F.col("rank") >= MATCHES, F.expr("shiftleft(1L, at)"))).over(own)
+    return stored(ranked.withColumn("posted", bits).where(F.col("rank") >= MATCHES).select(*pair, "member", "n", "shared", "posted"), "postings")
 
 
 def hub_groups(lists: DataFrame, block: int) -> DataFrame:
@@ -191,6 +194,13 @@ def groups_of(batches: Iterator[pa.RecordBatch], columns: list[str]) -> Iterator
         held = {c: v[bounds[-1] :] for c, v in held.items()}
 
 
+def first_shared(rows: dict[str, np.ndarray], i: int, others: np.ndarray) -> np.ndarray:
+    """Those of the ``others`` that share no list with member ``i`` before this one."""
+    signatures = np.stack(rows["signature"][np.append(others, i)])
+    both = (signatures[:-1] == signatures[-1]) & ((rows["posted"][others] & rows["posted"][i])[:, None] >> np.arange(COORDINATES) & 1 == 1)
+    return others[both.argmax(axis=1) == rows["at"][i]]
+
+
 def matches_in(rows: dict[str, np.ndarray]) -> Iterator[tuple[int, np.ndarray]]:
     """Members of one list (sorted by n) and the others that they match often enough without being linked.
 
@@ -218,32 +228,29 @@ MET = "g long, n long, component long, block long, member long, signs binary"
 
 
 def _matching_members(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The members with a match in each list, under a new ``g`` that follows from who they are, since they may meet in many lists."""
     names = [field.split()[0] for field in MET.split(", ")]
-    for rows in groups_of(batches, names):
-        if found := list(matches_in(rows)):
-            places = np.unique(np.concatenate([np.append(others, i) for i, others in found]))
-            met = {c: rows[c][places] for c in names}
-            name = hashlib.blake2b(np.sort(met["member"]).tobytes(), digest_size=8).digest()
-            met |= {"g": np.full(len(places), int.from_bytes(name, "little", signed=True)), "block": np.zeros(len(places), np.int64)}
-            yield pa.record_batch([pa.array(met[c], pa.binary() if c == "signs" else pa.int64()) for c in names], names)
+    for rows in groups_of(batches, [*names, "at", "posted", "signature"]):
+        found = [np.append(others, i) for i, near in matches_in(rows) if len(others := first_shared(rows, i, near))]
+        if found:
+            places = np.unique(np.concatenate(found))
+            yield pa.record_batch([pa.array(rows[c][places], pa.binary() if c == "signs" else pa.int64()) for c in names], names)
 
 
 def links_in_lists(lists: DataFrame, found: DataFrame, sets: DataFrame, docs: DataFrame, percent: int, block: int) -> DataFrame:
     """Links (a, b) between members of a posting list that ``found`` (member, component) does not link."""
     pair = ["at", "value"]
-    placed = lists.join(found, "member", "left").select(*pair, "member", "n", F.coalesce("component", "member").alias("component"))
+    placed = lists.join(found, "member", "left").select(*pair, "member", "n", "posted", F.coalesce("component", "member").alias("component"))
     placed = stored(placed, "placed-postings")
     open_lists = placed.groupBy(*pair).agg(F.sum("n").alias("size"), F.min("component").alias("low"), F.max("component").alias("high"))
     blocks = F.ceil(F.col("size") / block).cast("long")
     open_lists = stored(open_lists.where("low < high").select(*pair, blocks.alias("blocks")), "open-lists")
     own = F.pmod(F.xxhash64("member"), F.col("blocks")).alias("block")
-    dealt = placed.join(open_lists, pair).select(*pair, "member", "n", "component", own, F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other"))
+    dealt = placed.join(open_lists, pair).select(*pair, "member", "n", "posted", "component", own, F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other"))
     group = F.xxhash64(*pair, F.least("block", "other"), F.greatest("block", "other")).alias("g")
-    rows = dealt.select(group, "n", "component", "block", "member").join(sets.select("member", "signs"), "member")
+    columns = ["n", "component", "block", "member", "at", "posted"]
+    rows = dealt.select(group, *columns).join(sets.select("member", "signs", "signature"), "member")
     in_order = lambda df: df.repartition("g").sortWithinPartitions("g", "n")
-    met = in_order(rows).select("g", "n", "component", "block", "member", "signs").mapInArrow(_matching_members, MET)
-    met = stored(met.dropDuplicates(["g", "member"]), "matches")
+    met = stored(in_order(rows).select("g", *columns, "signs", "signature").mapInArrow(_matching_members, MET), "matches")
 
     def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in groups_of(batches, ["g", "n", "component", "block", "member", "signs", "shingles"]):
