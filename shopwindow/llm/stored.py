@@ -37,7 +37,7 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     """``df`` written once to the shared folder and read back."""
     spark = df.sparkSession
     path = run_dir(spark, name)
-    df.write.parquet(path)
+    df.write.option("parquet.block.size", str(32 << 20)).parquet(path)  # what a task holds before it writes
     return spark.read.schema(df.schema).parquet(path)
 
 
