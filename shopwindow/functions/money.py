@@ -43,7 +43,9 @@ def price_to_cents(text: Column) -> Column:
     The common plain two-decimal form takes an exact integer path (the digits
     without the point); every other form goes through an exact decimal.
     """
-    general = F.round(price_decimal(text) * F.lit(100), 0).try_cast("long")
+    # The third decimal alone decides; with more of them the product would be rounded before its time.
+    short = F.regexp_replace(strip_space(text), r"^([+-]?[0-9]+\.[0-9]{3})[0-9]+\z", "$1")
+    general = F.round(price_decimal(short) * F.lit(100), 0).try_cast("long")
     plain = F.replace(text, F.lit("."), F.lit("")).try_cast("long")
     return F.when(text.rlike(_PLAIN_CENTS), plain).otherwise(general)
 

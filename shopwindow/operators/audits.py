@@ -264,3 +264,62 @@ def late_event_drops(decoded: DataFrame, size_seconds: int = 60, delay_seconds:
     return decoded.join(marks, "batch_id").where(dropped).select(
         "partition", "offset", "batch_id", "event_time", "event_type", "watermark"
     )
+
+
+def lateness_budget(decoded: DataFrame, size_seconds: int = 60) -> DataFrame:
+    """What a window stream would drop at every allowed lateness that makes a difference.
+
+    ``decoded`` is as for ``late_event_drops``. An event's need is the least delay
+    in seconds at which it is still counted. One row for each need: ``delay_s``,
+    the typed events that need more, and the revenue among them. Counts by need
+    are summed from the longest one down, so one pass answers for all delays.
+    """
+    latest = decoded.groupBy("batch_id").agg(F.max("event_time").alias("latest"))
+    # One row per trigger, so one task can order them. Late rows are dropped by the mark of the trigger before.
+    earlier = Window.orderBy("batch_id").rowsBetween(Window.unboundedPreceding, -2)
+    marks = latest.select("batch_id", F.unix_seconds(F.max("latest").over(earlier)).alias("_latest"))
+    end = epoch_bucket(F.col("event_time"), size_seconds) + F.lit(size_seconds)
+    need = F.greatest(F.coalesce(F.col("_latest") - end + F.lit(1), F.lit(0)), F.lit(0))
+    bought = F.when(F.col("event_type") == F.lit(PURCHASE), F.col("price_cents"))
+    needs = decoded.join(marks, "batch_id").groupBy(need.alias("delay_s")).agg(
+        F.count("event_time").alias("_timed"),
+        F.count(F.when(F.col("event_time").isNotNull(), F.col("event_type"))).alias("_events"),
+        F.coalesce(F.sum(F.when(F.col("event_time").isNotNull(), bought)), F.lit(0)).alias("_value"),
+    )
+    # As many rows as there are different needs: seconds of the longest delay at most.
+    longer = Window.orderBy(F.desc("delay_s")).rowsBetween(Window.unboundedPreceding, -1)
+    return needs.where(F.col("_timed") > 0).select(
+        "delay_s",
+        F.coalesce(F.sum("_events").over(longer), F.lit(0)).alias("dropped_events"),
+        F.coalesce(F.sum("_value").over(longer), F.lit(0)).cast("long").alias("dropped_value_in_cent"),
+    )
+
+
+def published_differences(log: DataFrame, topic: DataFrame, slice_chars: int = 17) -> DataFrame:
+    """Values that ``log`` and ``topic`` (a ``value`` column each) hold a different number of times.
+
+    Both sides are first compared by a fingerprint for each slice: the values that
+    begin with the same characters, which for log lines are those of one minute.
+    It does not depend on order. Only slices that differ are compared by value.
+    """
+    sides = log.select("value", F.lit(1).alias("_log"), F.lit(0).alias("_topic")).union(topic.select("value", F.lit(0), F.lit(1)))
+    sides = sides.withColumn("_slice", F.substring("value", 1, slice_chars))
+    sign = lambda side: F.sum(F.xxhash64("value").cast("decimal(38,0)") * F.col(side))
+    slices = sides.groupBy("_slice").agg(*[F.sum(s).alias(f"n{s}") for s in ("_log", "_topic")], *[sign(s).alias(f"sign{s}") for s in ("_log", "_topic")])
+    differing = slices.where("n_log != n_topic or sign_log != sign_topic").select("_slice")
+    counts = sides.join(differing, "_slice", "left_semi").groupBy("value").agg(F.sum("_log").alias("in_log"), F.sum("_topic").alias("in_topic"))
+    return counts.where("in_log != in_topic")
+
+
+def unusual_hours(hourly: DataFrame, times: int = 3) -> DataFrame:
+    """Hours with over ``times`` the usual number of events, or under a ``times``-th of it.
+
+    ``hourly`` has a row for every hour (start_event_time, nr_of_events). Usual is
+    the median of the hours at the same time of day.
+    """
+    at = F.hour("start_event_time").alias("_at")
+    usual = hourly.groupBy(at).agg(F.median("nr_of_events").alias("usual_nr_of_events"))
+    n, common = F.col("nr_of_events"), F.col("usual_nr_of_events")
+    return hourly.select("*", at).join(usual, "_at").where((n > times * common) | (n * times < common)).select(
+        F.col("start_event_time").alias("hour"), "nr_of_events", "usual_nr_of_events"
+    )

@@ -22,11 +22,12 @@ def render_log_messages(log: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame
     return log.select("line_no", *keep, json_string_literal(line).alias("value"))
 
 
-def topic_messages(lines: DataFrame) -> DataFrame:
+def topic_messages(lines: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Rendered lines as topic messages: a partition for each task, offsets in its order."""
     part = F.spark_partition_id()
     return lines.select(
         "line_no",
+        *keep,
         (F.monotonically_increasing_id() - F.shiftleft(part.cast("long"), 33)).alias("offset"),
         part.alias("partition"),
         F.current_timestamp().alias("broker_time"),

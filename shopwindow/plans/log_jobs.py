@@ -11,11 +11,11 @@ from shopwindow.functions.times import parse_event_time as time_of
 from shopwindow.operators import audits
 from shopwindow.operators.decode import decode_log_events as typed_log, log_events
 from shopwindow.operators.replay import render_log_messages, slice_lines, slice_sizes, topic_messages
-from shopwindow.operators.series import HOURLY_LABELS, hourly_rollup, hourly_series, labelled
-from shopwindow.operators.sessions import daily_funnel
+from shopwindow.operators.series import HOURLY_LABELS, gap_filled_window_metrics, hourly_rollup, hourly_series, labelled
+from shopwindow.operators.sessions import daily_funnel, visitor_summaries, visitors_by_period as merged_visitors
 from shopwindow.operators.windows import window_metrics
 from shopwindow.schemas import LOG_FIELDS, SHOP_LOG_SCHEMA
-from shopwindow.session import run_dir, use_utc
+from shopwindow.session import path_exists, run_dir, use_utc
 from shopwindow.sources.event_log import scan_event_log
 from shopwindow.sources.tables import shop_log
 from shopwindow.sources.topics import Topic, write_messages
@@ -156,3 +156,60 @@ def daily_session_funnel(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per day: shopping sessions, and how many viewed, put in cart, bought or left a cart."""
     use_utc(spark)
     return daily_funnel(typed_log(shop_log(spark, tables_dir)))
+
+
+def unusual_hours(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Hours with far more or far fewer events than is usual at that time of day."""
+    return audits.unusual_hours(gap_filled_window_metrics(log_window_metrics(spark, tables_dir), 3600))
+
+
+def visitors_by_period(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Different visitors per hour and day, merged from summaries that are stored for each minute."""
+    use_utc(spark)
+    folder = run_dir(spark, "visitor-summaries")
+    summaries = visitor_summaries(shop_log(spark, tables_dir))
+    summaries.write.parquet(folder)
+    return merged_visitors(spark.read.schema(summaries.schema).parquet(folder))
+
+
+def publish_slices(lines: DataFrame, folder: str, per_write: int = 30, most: int | None = None) -> int:
+    """Publish rendered ``lines`` (line_no, slice, value) to a topic folder, in ascending order of slice.
+
+    ``per_write`` slices are written at a time, to a folder of their own that
+    counts once it is complete. What is complete is not published again, so a run
+    that was stopped, by a failure or after ``most`` writes, is simply started
+    again. Returns the number of writes. Lines without a slice are left aside.
+    """
+    spark, writes = lines.sparkSession, 0
+    part = F.floor(F.col("slice") / per_write)
+    for number in sorted(r[0] for r in lines.where("slice is not null").select(part).distinct().collect()):
+        target = f"{folder}/part={number}"
+        if path_exists(spark, f"{target}/_SUCCESS"):
+            continue
+        if writes == most:
+            break
+        now = lines.where(F.col("slice").between(number * per_write, (number + 1) * per_write - 1))
+        in_order = now.repartitionByRange("slice", "line_no").sortWithinPartitions("slice", "line_no")
+        topic_messages(in_order, keep=("slice",)).write.mode("overwrite").parquet(target)
+        writes += 1
+    return writes
+
+
+def resumable_log_replay(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Replay the log slice by slice, stopped after half of the writes and started again."""
+    use_utc(spark)
+    base = run_dir(spark, "resumable-replay")
+    rendered = render_log_messages(slice_lines(shop_log(spark, tables_dir), SLICE_SECONDS), keep=("slice",))
+    rendered.repartitionByRange("slice", "line_no").write.partitionBy("slice").parquet(f"{base}/slices")
+    lines = spark.read.schema("line_no long, value string, slice long").parquet(f"{base}/slices")
+    for most in (3, None):
+        publish_slices(lines, f"{base}/topic", most=most)
+    schema = "line_no long, slice long, value binary, part long"
+    if not path_exists(spark, f"{base}/topic"):  # a log without a valid time
+        return spark.createDataFrame([], "line_no long, slice long, value string")
+    return spark.read.schema(schema).parquet(f"{base}/topic").select("line_no", "slice", F.col("value").cast("string").alias("value"))
+
+
+def published_log_differences(log: DataFrame, messages: DataFrame) -> DataFrame:
+    """Messages that a topic lacks, repeats or holds altered, given the ``log`` it was published from."""
+    return audits.published_differences(render_log_messages(log), messages.select(F.col("value").cast("string").alias("value")))

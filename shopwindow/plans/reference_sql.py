@@ -282,6 +282,25 @@ SELECT "partition", "offset", batch_id, event_time, event_type, watermark
 FROM decoded JOIN marks USING (batch_id)
 WHERE to_timestamp((floor(epoch(event_time) / 60) * 60)::BIGINT + 60) <= closed"""
 
+# For every delay that some event needs, what is dropped with it: counted anew for each.
+LOSS_BY_DELAY = f"""WITH {DECODED_MESSAGES_CTE.replace("shop_messages", "shop_batches").replace("broker_time", "batch_id")},
+per_batch AS (SELECT batch_id, max(event_time) AS latest FROM decoded GROUP BY batch_id),
+marks AS (
+  SELECT batch_id, max(latest) OVER (ORDER BY batch_id ROWS BETWEEN UNBOUNDED PRECEDING AND 2 PRECEDING) AS latest
+  FROM per_batch
+),
+needs AS (
+  SELECT event_type, price_cents,
+         greatest(coalesce(epoch(latest)::BIGINT - (floor(epoch(event_time) / 60) * 60)::BIGINT - 60 + 1, 0), 0) AS need
+  FROM decoded JOIN marks USING (batch_id) WHERE event_time IS NOT NULL
+),
+by_need AS (
+  SELECT need, count(event_type) AS n, coalesce(sum(price_cents) FILTER (WHERE event_type = 'purchase'), 0) AS v
+  FROM needs GROUP BY need
+)
+SELECT a.need AS delay_s, coalesce(sum(b.n), 0)::BIGINT AS dropped_events, coalesce(sum(b.v), 0)::BIGINT AS dropped_value_in_cent
+FROM by_need a LEFT JOIN by_need b ON b.need > a.need GROUP BY a.need"""
+
 PAYLOAD_TEXT = f"""WITH {DECODED_MESSAGES_CTE}
 SELECT "partition", "offset", text AS line FROM decoded"""
 
@@ -335,6 +354,12 @@ PURCHASE_LINES = "SELECT line_no, event_time, price FROM shop_log WHERE event_ty
 
 LOG_WINDOW_METRICS_1H = f"WITH {LOG_EVENTS_CTE}{_window_measures('log_events', 3600)}"
 
+HOURS_OUT_OF_LINE = f"""WITH w AS (SELECT * FROM ({LOG_WINDOW_METRICS_1H})),
+span AS (SELECT unnest(generate_series(min(start_event_time), max(start_event_time), INTERVAL 1 HOUR)) AS hour FROM w),
+series AS (SELECT hour, coalesce(nr_of_events, 0) AS n FROM span LEFT JOIN w ON start_event_time = hour),
+usual AS (SELECT hour, n, median(n) OVER (PARTITION BY extract(hour FROM hour)) AS u FROM series)
+SELECT hour, n AS nr_of_events, u::DOUBLE AS usual_nr_of_events FROM usual WHERE n > 3 * u OR 3 * n < u"""
+
 
 def _hourly(column: str, where: str, measure: str, with_amount: bool = False) -> str:
     amount_agg = f", sum({_price_decimal('price')}) AS a" if with_amount else ""
@@ -587,6 +612,8 @@ def reference_sql() -> dict[str, str]:
         "undecodable_messages": QUARANTINED_MESSAGES,
         "shifted_field_messages": SHIFTED_FIELDS,
         "late_event_drops": LATE_DROPS,
+        "lateness_budget": LOSS_BY_DELAY,
+        "unusual_hours": HOURS_OUT_OF_LINE,
         "duplicate_messages": REPEATED_PAYLOADS,
         "future_events": EVENTS_AHEAD_OF_ARRIVAL,
         "arrival_lag_by_hour": ARRIVAL_LAG_PER_HOUR,

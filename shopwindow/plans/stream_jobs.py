@@ -28,6 +28,7 @@ from shopwindow.streaming.metrics_stream import (
     run_metrics_stream,
 )
 from shopwindow.streaming.report_stream import read_outcomes, run_report_stream
+from shopwindow.streaming.totals_stream import read_totals, run_totals_stream
 
 
 def _table_topic(tables_dir: str, name: str) -> Topic:
@@ -83,6 +84,15 @@ def stream_metric_versions_of(spark: SparkSession, topic: Topic) -> DataFrame:
     return read_revisions(spark, f"{base}/metrics", f"{base}/notices")
 
 
+def live_hourly_totals_of(spark: SparkSession, topic: Topic) -> DataFrame:
+    """The hourly totals after every trigger that changed them, one file of the topic per trigger."""
+    use_utc(spark)
+    base = run_dir(spark, "totals-stream")
+    for _ in range(2):  # the second run, from the checkpoint, finds nothing new
+        run_totals_stream(read_topic_stream(spark, topic, 1), base, state_partitions=state_partitions(spark))
+    return read_totals(spark, base)
+
+
 def store_and_notify_batches_of(spark: SparkSession, topic: Topic) -> DataFrame:
     """Per micro-batch: revisions, rows newly stored, notifications, and the windows spanned."""
     base = metrics_stream_to_end(spark, topic, max_files_per_trigger=1)
@@ -183,6 +193,7 @@ __all__ = [
     "report_notifications",
     "replay_log_to_reports",
     "stream_metric_versions_of",
+    "live_hourly_totals_of",
     "store_and_notify_batches_of",
     "stream_log_folder_metrics_of",
     "report_stream_to_end",

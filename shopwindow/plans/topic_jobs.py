@@ -129,3 +129,10 @@ def late_event_drops(spark: SparkSession, tables_dir: str) -> DataFrame:
 def shifted_field_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Messages where comma splitting and CSV reading give different fields."""
     return audits.shifted_field_messages(message_lines(shop_messages(spark, tables_dir)))
+
+
+def lateness_budget(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Events and revenue that the window stream would lose at every possible allowed lateness."""
+    use_utc(spark)
+    decoded = decode_message_rows(shop_batches(spark, tables_dir), keep=("batch_id",))
+    return audits.lateness_budget(decoded, WINDOW_SECONDS)

@@ -4,6 +4,11 @@
 without funnelling the log through one task: rows keep their order inside a
 file split, so a line's number is the count of lines in earlier splits (a small
 table, one row per split) plus its rank inside its own split.
+
+A quoted field can hold line breaks, so a line may belong to the record before
+it. Whether it does depends on the number of quotes before it being odd, which
+is found in the same way: from each split's own count. So many tasks read one
+large log, wherever its splits begin.
 """
 
 from __future__ import annotations
@@ -91,8 +96,14 @@ def scan_event_log(spark: SparkSession, path: str, multi_line: bool = True) -> D
     files must not change while the result is in use. Should the two reads
     ever disagree on the splits, the affected lines keep their fields with a
     NULL ``line_no`` rather than being dropped.
+
+    ``multi_line`` allows for line breaks in quoted fields. A quote must then be
+    written as CSV writers do, doubled inside a quoted field; ``multi_line=False``
+    takes lines as they are, and needs no shuffle of the log.
     """
     freeze_split_planning(spark)
+    if multi_line:
+        return _restore_empty_numbered(log_records(spark, path))
     raw = spark.read.schema(LOG_TEXT_SCHEMA).options(**read_log_options(multi_line)).csv(path)
     raw = raw.select(
         *[
@@ -122,3 +133,58 @@ def scan_event_log(spark: SparkSession, path: str, multi_line: bool = True) -> D
         (F.col("_before") + F.col("_pos") - F.col("_first") + F.lit(1)).alias("line_no"),
         *LOG_FIELDS,
     )
+
+
+def log_records(spark: SparkSession, path: str) -> DataFrame:
+    """``line_no`` and ``record``, the text of each CSV record but the files' headers."""
+    split = ["_file", "_block"]
+    text = spark.read.option("lineSep", "\n").text(path).select(
+        "value",
+        F.col("_metadata.file_path").alias("_file"),
+        F.col("_metadata.file_block_start").alias("_block"),
+        F.monotonically_increasing_id().alias("_pos"),
+    )
+    own = Window.partitionBy(*split).orderBy("_pos")
+    earlier = (Window.unboundedPreceding, -1)
+    quotes = F.length("value") - F.length(F.replace("value", F.lit('"')))
+    lines = text.withColumn("_quotes", quotes % 2).withColumn(
+        "_odd", F.coalesce(F.sum("_quotes").over(own.rowsBetween(*earlier)), F.lit(0)) % 2
+    )
+    filled = ~F.col("value").isin("", "\r")  # an empty line is no record
+    # One row per split, whichever way its first line is to be taken.
+    splits = lines.groupBy(*split).agg(
+        (F.sum("_quotes") % 2).alias("_turns"),
+        F.count_if(filled & (F.col("_odd") == 0)).alias("_if_outside"),
+        F.count_if(filled & (F.col("_odd") == 1)).alias("_if_inside"),
+    )
+    in_file = Window.partitionBy("_file").orderBy("_block")
+    inside = F.coalesce(F.sum("_turns").over(in_file.rowsBetween(*earlier)), F.lit(0)) % 2
+    splits = splits.withColumn("_inside", inside).withColumn("_records", F.expr("if(_inside = 0, _if_outside, _if_inside)"))
+    before = F.coalesce(F.sum("_records").over(in_file.rowsBetween(*earlier)), F.lit(0))
+    # Each file's first record is its header and has no number.
+    header = F.when(F.row_number().over(in_file) == 1, 1).otherwise(0)
+    all_before = F.sum(F.col("_records") - header).over(Window.orderBy(*split).rowsBetween(*earlier))
+    splits = splits.select(*split, "_inside", before.alias("_before"), F.coalesce(all_before, F.lit(0)).alias("_all_before"))
+    placed = lines.join(materialize(splits), split, "left").withColumn("_goes_on", (F.col("_odd") + F.col("_inside")) % 2 == 1)
+    placed = placed.withColumn("_start", filled & ~F.col("_goes_on")).where("_start or _goes_on or _inside is null")
+    started = F.count_if(F.col("_start")).over(own.rowsBetween(Window.unboundedPreceding, 0))
+    in_file_no = F.col("_before") + started
+    # In a file's first split the header takes the first place.
+    line_no = F.col("_all_before") + started - F.when(F.col("_before") == 0, 1).otherwise(0)
+    numbered = placed.select("value", *split, "_pos", in_file_no.alias("_no"), line_no.alias("line_no"), (F.col("_goes_on") | (F.col("_quotes") == 1)).alias("_part"))
+    whole = numbered.where("not coalesce(_part, false)").select("_no", "line_no", F.col("value").alias("record"))
+    # A record over several lines, which may lie in several splits.
+    parts = numbered.where("_part").groupBy("_file", "_no").agg(
+        F.min("line_no").alias("line_no"), F.array_sort(F.collect_list(F.struct("_block", "_pos", "value"))).alias("_lines")
+    )
+    joined = parts.select("_no", "line_no", F.array_join("_lines.value", "\n").alias("record"))
+    records = whole.union(joined).where("_no > 1 or _no is null")
+    return records.select("line_no", F.regexp_replace("record", r"\r\z", "").alias("record"))
+
+
+def _restore_empty_numbered(records: DataFrame) -> DataFrame:
+    """The nine fields of each record, parsed once."""
+    schema = ", ".join(f"{name} string" for name in LOG_FIELDS)
+    options = {k: v for k, v in CSV_READ_OPTIONS.items() if k not in ("header", "inferSchema", "enforceSchema", "encoding")}
+    fields = records.select("line_no", F.inline(F.array(F.from_csv("record", schema, options))))
+    return fields.select("line_no", *[F.when(F.col(f) == _QUOTED_EMPTY, "").otherwise(F.col(f)).alias(f) for f in LOG_FIELDS])

@@ -153,7 +153,8 @@ def append_metrics_idempotent(spark: SparkSession, batch: DataFrame, path: str)
             .persist()
         )
         stored_rows = fresh.count()
-        fresh.write.mode("append").partitionBy(DATE_COL).parquet(path)
+        # A file for each day touched; only a day with very many new rows is split.
+        fresh.hint("rebalance", DATE_COL).write.mode("append").partitionBy(DATE_COL).parquet(path)
         return stored_rows
     finally:
         rows.unpersist()
