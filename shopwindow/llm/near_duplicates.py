@@ -94,8 +94,15 @@ def links_with(lead: np.ndarray, others: list[np.ndarray], percent: int) -> list
 
 
 def full_sets(members: DataFrame, docs: DataFrame) -> DataFrame:
-    """The ``shingles`` of each ``member`` in ``members``, from the texts of ``docs``."""
-    texts = docs.select(F.col("doc_id").cast("long").alias("member"), "text").join(members.select("member").distinct(), "member")
+    """The ``shingles`` of each ``member`` in ``members``, from the texts of ``docs``.
+
+    Spark passes a Bloom filter of the members to the scan of ``docs``, so the
+    texts of others are not shuffled. It does so only for a side that is filtered;
+    the predicate on ``needed`` holds for every row.
+    """
+    docs.sparkSession.conf.set("spark.sql.optimizer.runtime.bloomFilter.applicationSideScanSizeThreshold", "0")
+    needed = stored(members.select("member").distinct().withColumn("needed", F.lit(1)), "needed").where("needed > 0")
+    texts = docs.select(F.col("doc_id").cast("long").alias("member"), "text").join(needed, "member").select("member", "text")
     return texts.mapInArrow(_sets, "member long, shingles binary")
 
 

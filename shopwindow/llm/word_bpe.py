@@ -30,6 +30,8 @@ WORDS = re.compile(r"'s|'t|'re|'ve|'m|'ll|'d|[^\W\d_]+|\d|(?:[^\w\s]|_)+").finda
 LATIN = re.compile("[!-~À-ÖØ-öø-įı-ɏ]*").fullmatch
 
 
+#: Words and parts held in each of two generations: about 40 MB in a process.
+REMEMBERED = 80_000
 #: Ends a word for ``tiktoken``, where the file has the suffix ``</w>``; white space is in no word.
 END, SUFFIX = b"\n", "</w>"
 
@@ -57,7 +59,7 @@ class WordBpe:
         self.library.encode_special_tokens = True  # their names in a text are ordinary text
         self.model, self.letters = self.library.model, byte_characters()
         self.merged = ranked_merges(json.loads(data), self.letters)
-        self.words, self.parts = Memo(self._word), Memo(self._part)
+        self.words, self.parts = Memo(self._word, REMEMBERED), Memo(self._part, REMEMBERED)
 
     def _word(self, word: str) -> bytes:
         if self.merged:
