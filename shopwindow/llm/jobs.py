@@ -14,13 +14,11 @@ from pyspark.sql import functions as F
 from shopwindow.llm.byte_bpe import encoded_and_decoded
 from shopwindow.llm.language import predicted_languages
 from shopwindow.llm.licences import scanned_licences
-from shopwindow.llm.merkle import leaf_hash, merkle_proofs
 from shopwindow.llm.near_duplicates import near_duplicate_groups
 from shopwindow.llm.packing import cut_documents, pack
 from shopwindow.llm.quality import judged
 from shopwindow.llm.search import coded, top_inner_products
 from shopwindow.llm.sharding import sharded_by_bytes
-from shopwindow.llm.spelling import spelling_variants, with_slips, word_counts
 from shopwindow.llm.stored import table
 from shopwindow.llm.token_files import read_token_files, write_token_files
 from shopwindow.llm.warc import archive_pages, archived_pages, read_archives
@@ -94,30 +92,3 @@ def archived_and_read(spark: SparkSession, folder: str) -> DataFrame:
     archives = run_dir(spark, "archives")
     archive_pages(table(spark, folder, "pages"), archives)
     return archived_pages(read_archives(spark, archives, payload=False))
-
-
-def proven_documents(spark: SparkSession, folder: str) -> DataFrame:
-    """Every document's way to the root of a hash tree; some are altered on purpose, to show that they are found.
-
-    Where 7 divides the CRC-32 of the doc_id, one is added to n_chars after the tree was built.
-    """
-    docs = table(spark, folder, "documents")
-    columns = lambda n_chars: [F.col("doc_id"), F.col("source"), F.col("lang"), n_chars, F.col("text")]
-    leaf, altered = (leaf_hash(*columns(n)) for n in (F.col("n_chars"), F.col("n_chars") + 1))
-    tampered = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 7 == 0
-    proven = merkle_proofs(docs.select("doc_id", "lang", leaf.alias("leaf"), F.when(tampered, altered).otherwise(leaf).alias("now")), "lang", "doc_id")
-    text = lambda column: F.lower(F.hex(column))
-    return proven.select(
-        "doc_id",
-        text("leaf").alias("leaf"),
-        text("subroot").alias("subroot"),
-        text("root").alias("root"),
-        F.sha2(text("proof"), 256).alias("proof_sha256"),
-        text("folded").alias("folded_root"),
-        (F.col("folded") == F.col("root")).alias("verified"),
-    )
-
-
-def word_variants(spark: SparkSession, folder: str) -> DataFrame:
-    """The words of all documents under their most frequent spelling, after one letter in some was left out on purpose."""
-    return spelling_variants(word_counts(table(spark, folder, "documents"), change=with_slips(199)))

@@ -14,7 +14,6 @@ that met are compared at last.
 
 from __future__ import annotations
 
-import zlib
 from collections import Counter
 from collections.abc import Callable, Iterator
 from itertools import accumulate
@@ -40,19 +39,6 @@ def words_of(text: str) -> list[bytes]:
     return text.encode("latin-1", "replace").translate(LETTERS).split()
 
 
-def with_slips(every: int) -> Callable[[str, bytes], bytes]:
-    """Leaves a letter out of some words, chosen by the document and the word, as a misprint would."""
-
-    def slip(doc_id: str, word: bytes) -> bytes:
-        sign = zlib.crc32(word if word.isascii() else word.decode("latin-1").encode(), zlib.crc32(f"{doc_id}:".encode()))
-        if sign % every:
-            return word
-        at = sign % len(word)
-        return word[:at] + word[at + 1 :]
-
-    return slip
-
-
 def word_counts(docs: DataFrame, least_length: int = 6, least_count: int = 5, change: Callable[[str, bytes], bytes] | None = None) -> DataFrame:
     """``word`` and ``n``, its occurrences in all texts of ``docs`` (doc_id, text), for words long and frequent enough.
 

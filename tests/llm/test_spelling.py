@@ -44,12 +44,22 @@ def counted(rows, every):
     return {w: n for w, n in counts.items() if n >= 2}
 
 
+def slips(every):
+    """Leaves a letter out of some words, as ``counted`` does."""
+
+    def slip(doc_id, word):
+        sign = zlib.crc32(f"{doc_id}:{word.decode('latin-1')}".encode())
+        return word if sign % every else word[: sign % len(word)] + word[sign % len(word) + 1 :]
+
+    return slip
+
+
 @pytest.mark.parametrize("every", [1, 3, 199])
 def test_variants_equal_a_plain_version(spark, monkeypatch, every):
     stored.prepare_workers(spark)
     rows = [(i if i % 5 else None, text) for i, text in enumerate(TEXTS * 3)]
     docs = spark.createDataFrame([(*r, 1) for r in rows], "doc_id long, text string, n long").repartition(3)
-    words = spelling.word_counts(docs, least_count=2, change=spelling.with_slips(every))
+    words = spelling.word_counts(docs, least_count=2, change=slips(every))
     counts = counted(rows, every)
     assert {r["word"]: r["n"] for r in words.collect()} == counts
     found = {r["word"]: tuple(r)[1:] for r in spelling.spelling_variants(words).collect()}
