@@ -13,12 +13,13 @@ from pyspark.sql import functions as F
 from shopwindow.functions.reports import render_report
 from shopwindow.operators.replay import render_log_messages, slice_lines, topic_messages
 from shopwindow.operators.versions import latest_metrics
-from shopwindow.schemas import METRICS_COLS, METRICS_KEY
+from shopwindow.schemas import METRICS_COLS, METRICS_KEY, SHOP_LOG_SCHEMA
 from shopwindow.session import run_dir, use_utc
 from shopwindow.sources.event_log import stream_event_log
 from shopwindow.sources.metrics_store import create_metrics_table, read_metrics_table
 from shopwindow.sources.tables import shop_log, table_path
 from shopwindow.sources.topics import Topic, read_topic_stream, write_messages
+from shopwindow.streaming.closed_windows import read_feed, run_closed_window_feed
 from shopwindow.streaming.metrics_stream import (
     BATCH_STATS_SCHEMA,
     create_outputs,
@@ -27,8 +28,10 @@ from shopwindow.streaming.metrics_stream import (
     run_log_folder_stream,
     run_metrics_stream,
 )
+from shopwindow.streaming.once_only_stream import read_once_only, run_once_only_stream
 from shopwindow.streaming.report_stream import read_outcomes, run_report_stream
 from shopwindow.streaming.totals_stream import read_totals, run_totals_stream
+from shopwindow.streaming.visits_stream import read_visits, run_visits_stream, write_end_mark
 
 
 def _table_topic(tables_dir: str, name: str) -> Topic:
@@ -93,6 +96,42 @@ def live_hourly_totals_of(spark: SparkSession, topic: Topic) -> DataFrame:
     return read_totals(spark, base)
 
 
+def closed_window_feed_of(spark: SparkSession, topic: Topic) -> DataFrame:
+    """Every window that has closed, once and without gaps, one file of the topic per trigger."""
+    use_utc(spark)
+    base = run_dir(spark, "closed-windows")
+    for _ in range(2):  # the second run, from the checkpoint, feeds no window again
+        run_closed_window_feed(read_topic_stream(spark, topic, 1), base, state_partitions=state_partitions(spark))
+    return read_feed(spark, f"{base}/feed")
+
+
+def once_only_window_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Measures of every window of the event topic, each event counted once however often it was delivered."""
+    use_utc(spark)
+    base = run_dir(spark, "once-only")
+    for _ in range(2):
+        topic = read_topic_stream(spark, _table_topic(tables_dir, "shop_messages"))
+        run_once_only_stream(topic, base, state_partitions=state_partitions(spark))
+    return read_once_only(spark, base)
+
+
+def shopper_visits(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every visit of every user in the event log, the last ones ended by the end of the log."""
+    use_utc(spark)
+    base = run_dir(spark, "visits")
+    marks = f"{base}/end-marks"
+    spark.createDataFrame([], SHOP_LOG_SCHEMA).write.parquet(marks)
+    for step in ("log", "end of log", "last visits"):  # each goes on from the checkpoint
+        if step == "end of log":
+            write_end_mark(spark, marks)
+        log, ends = [
+            spark.readStream.schema(SHOP_LOG_SCHEMA).parquet(path)
+            for path in (_table_topic(tables_dir, "shop_log").path, marks)
+        ]
+        run_visits_stream(log.unionByName(ends), base, state_partitions=state_partitions(spark))
+    return read_visits(spark, base)
+
+
 def store_and_notify_batches_of(spark: SparkSession, topic: Topic) -> DataFrame:
     """Per micro-batch: revisions, rows newly stored, notifications, and the windows spanned."""
     base = metrics_stream_to_end(spark, topic, max_files_per_trigger=1)
@@ -192,6 +231,9 @@ __all__ = [
     "stream_window_metrics",
     "report_notifications",
     "replay_log_to_reports",
+    "once_only_window_metrics",
+    "shopper_visits",
+    "closed_window_feed_of",
     "stream_metric_versions_of",
     "live_hourly_totals_of",
     "store_and_notify_batches_of",
