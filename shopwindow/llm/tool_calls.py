@@ -16,17 +16,33 @@ from shopwindow.llm.stored import stored
 CALLS = "array<struct<id: string, name: string, arguments: string>>"
 #: An argument that stands for the result of another call: this mark and the call's identifier.
 REFERENCE = "$"
+#: The string literals of a JSON text, each with the colon that follows a field's name.
+LITERALS = r'"(?:[^"\\]|\\.)*+":?'
 #: Types of a schema and the names of the JSON values that they allow.
 TYPES = {"string": "STRING", "integer": "BIGINT", "number": "BIGINT|DOUBLE|DECIMAL.*", "boolean": "BOOLEAN", "array": "ARRAY.*", "object": "OBJECT.*"}
 
 
 def call_rows(messages: DataFrame) -> DataFrame:
-    """One row for each call: conv_id, turn, ``position`` in its message, call_id, name and arguments."""
+    """One row for each call: its number, conv_id, turn, ``position`` in its message, call_id, name and arguments."""
     calls = messages.select("conv_id", "turn", F.posexplode(F.from_json("tool_calls", CALLS)).alias("position", "call"))
-    return calls.select("conv_id", "turn", "position", F.col("call.id").alias("call_id"), "call.name", "call.arguments")
+    number = F.monotonically_increasing_id().alias("number")
+    return calls.select(number, "conv_id", "turn", "position", F.col("call.id").alias("call_id"), "call.name", "call.arguments")
 
 
-def levels(calls: DataFrame) -> DataFrame:
+def references(calls: DataFrame) -> DataFrame:
+    """The calls that each call's arguments refer to, at any depth: number, conv_id, call_id and ``need``.
+
+    A text that starts with the mark but names no call of the conversation is no reference.
+    """
+    literals = F.regexp_extract_all(F.to_json(F.try_parse_json("arguments")), F.lit(LITERALS), F.lit(0))
+    marked = F.filter(literals, lambda text: text.startswith(f'"{REFERENCE}') & ~text.endswith(":"))
+    texts = F.from_json(F.concat(F.lit("["), F.array_join(marked, ","), F.lit("]")), "array<string>")
+    named = calls.select("number", "conv_id", "call_id", F.explode(F.array_distinct(texts)).alias("text"))
+    needs = named.select("number", "conv_id", "call_id", F.substring("text", len(REFERENCE) + 1, 2**31 - 1).alias("need"))
+    return needs.join(calls.select("conv_id", F.col("call_id").alias("need")).distinct(), ["conv_id", "need"])
+
+
+def levels(needs: DataFrame) -> DataFrame:
     """How many calls must come one after the other before each call that refers to others.
 
     Columns: conv_id, call_id and ``level`` (from 1); -1 for calls in or behind a
@@ -34,10 +50,7 @@ def levels(calls: DataFrame) -> DataFrame:
     many rounds as the longest chain has calls.
     """
     key = ["conv_id", "call_id"]
-    values = F.map_values(F.from_json("arguments", "map<string, string>"))
-    needs = calls.select(*key, F.explode(values).alias("value")).where(F.col("value").startswith(REFERENCE))
-    needs = needs.select(*key, F.substring("value", 2, 2**31 - 1).alias("need")).distinct()
-    waiting = stored(needs.join(calls.select("conv_id", F.col("call_id").alias("need")).distinct(), ["conv_id", "need"]), "references")
+    waiting = stored(needs.where("call_id is not null").select(*key, "need").distinct(), "waiting")
     settled, level = [], 1
     while not waiting.isEmpty():
         open_calls = waiting.select("conv_id", F.col("call_id").alias("need")).distinct()
@@ -51,15 +64,19 @@ def levels(calls: DataFrame) -> DataFrame:
     return reduce(DataFrame.union, settled) if settled else waiting.select(*key, F.lit(1).alias("level"))
 
 
-def problems(arguments: str, schema: str):
-    """What is wrong with JSON ``arguments`` under ``schema`` (a map from parameter to type pattern and ``required``)."""
+def problems(arguments: str, schema: str, needs: str):
+    """What is wrong with JSON ``arguments`` under ``schema`` (a map from parameter to type pattern and ``required``).
+
+    A reference to one of the calls ``needs`` stands for a result and fits every type.
+    """
     given = F.map_entries(F.from_json(arguments, "map<string, variant>"))
     names, known = F.transform(given, lambda g: g["key"]), F.map_keys(schema)
     missing = F.filter(known, lambda p: F.col(schema)[p]["required"] & ~F.array_contains(names, p))
     unknown = F.filter(names, lambda n: ~F.array_contains(known, n))
 
     def misfit(part):
-        reference = F.coalesce(F.try_variant_get(part["value"], "$", "string").startswith(REFERENCE), F.lit(False))
+        text = F.try_variant_get(part["value"], "$", "string")
+        reference = F.coalesce(F.exists(needs, lambda need: text == F.concat(F.lit(REFERENCE), need)), F.lit(False))
         allowed = F.concat(F.lit("^("), F.col(schema)[part["key"]]["type"], F.lit(")$"))
         return F.array_contains(known, part["key"]) & ~reference & ~F.regexp_like(F.schema_of_variant(part["value"]), allowed)
 
@@ -87,10 +104,13 @@ def linked_tool_calls(messages: DataFrame, tools: DataFrame) -> DataFrame:
     circles), turn, position, call_id, name, ``result``, ``n_results``, ``problems``
     and ``canonical``, the call and its result as one JSON text with sorted keys.
     The rows are sorted by the first four. A call's earliest result counts; a call
-    without identifier or result has a null ``result``. Results that no call asked
+    without identifier or result has a null ``result``. Calls that share an identifier
+    share its result, its references and its level. Results that no call asked
     for, and unreadable ``tool_calls``, give no row.
     """
     calls = stored(call_rows(messages), "calls")
+    links = stored(references(calls), "references")
+    needs = links.groupBy("number").agg(F.collect_set("need").alias("needs"))
     answers = messages.where("role = 'tool' and tool_call_id is not null").groupBy("conv_id", F.col("tool_call_id").alias("call_id"))
     results = answers.agg(F.min(F.struct("turn", "text")).getField("text").alias("result"), F.count("*").alias("n_results"))
     schemas = (
@@ -102,8 +122,8 @@ def linked_tool_calls(messages: DataFrame, tools: DataFrame) -> DataFrame:
         .agg(F.map_from_entries(F.collect_list(F.struct("parameter", F.struct("type", "required")))).alias("schema"))
     )
     key, named = ["conv_id", "call_id"], F.col("call_id").isNotNull() & F.col("conv_id").isNotNull()
-    linked = calls.where(named).join(results.hint("shuffle_hash"), key, "left").join(levels(calls.where(named)), key, "left")
-    every = linked.unionByName(calls.where(~named), allowMissingColumns=True).join(schemas, "name", "left")
+    linked = calls.where(named).join(results.hint("shuffle_hash"), key, "left").join(levels(links), key, "left")
+    every = linked.unionByName(calls.where(~named), allowMissingColumns=True).join(needs, "number", "left").join(schemas, "name", "left")
     canonical = F.to_json(F.struct(F.try_parse_json("arguments").alias("arguments"), F.col("call_id").alias("id"), "name", "result"))
     return every.select(
         "conv_id",
@@ -114,6 +134,6 @@ def linked_tool_calls(messages: DataFrame, tools: DataFrame) -> DataFrame:
         "name",
         "result",
         F.coalesce("n_results", F.lit(0)).alias("n_results"),
-        problems("arguments", "schema").alias("problems"),
+        problems("arguments", "schema", "needs").alias("problems"),
         canonical.alias("canonical"),
     ).orderBy("conv_id", "level", "turn", "position")
