@@ -23,6 +23,7 @@ SENTENCES = {
     "ApacheNamed": ["Licensed under the Apache License, Version 2.0.", "Released under the Apache License, Version 2.0.", "SPDX-License-Identifier: Apache-2.0"],
     "ApacheGrant": ['Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file except in compliance with the License.'],
     "GplNamed3": ["This work is licensed under the GNU General Public License, version 3.", "Licensed under the GNU General Public License, version 3.", "SPDX-License-Identifier: GPL-3.0-only"],
+    "GplNamed2": ["Licensed under the GNU General Public License, version 2.", "SPDX-License-Identifier: GPL-2.0-only"],
     "GplLater3": ["This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public License as published by the Free Software Foundation, either version 3 of the License, or (at your option) any later version."],
     "GplLater2": ["This program is free software; you can redistribute it and/or modify it under the terms of the GNU General Public License as published by the Free Software Foundation; either version 2 of the License, or (at your option) any later version."],
     "LgplLater3": [f"This {work} is free software: you can redistribute it and/or modify it under the terms of the GNU Lesser General Public License as published by the Free Software Foundation, either version 3 of the License, or (at your option) any later version." for work in ("program", "library")],
@@ -58,6 +59,7 @@ RULES = [
     ("Apache-2.0", r"ApacheGrant;|ApacheNamed;"),
     ("MIT", r"MitNamed;"),
     ("GPL-3.0-only", r"GplNamed3;"),
+    ("GPL-2.0-only", r"GplNamed2;"),
     ("LGPL-3.0-only", r"LgplNamed3;"),
     ("AGPL-3.0-only", r"AgplNamed3;"),
     ("MPL-2.0", r"MplForm;"),
@@ -73,6 +75,8 @@ WORDS = re.compile(r"[^\W_]+").findall
 #: A sentence ends at a mark before white space, unless a single letter ("v. 2.0") stands before it, or at an empty line.
 SENTENCE = re.compile(r"\S(?:(?!(?<!\b[A-Za-z])[.!?;:]\s|\n\s*\n).)*.?", re.DOTALL)
 LINE = re.compile(r"[^\n]+")
+#: What starts a line of comment in source files: "#", "//", "/*", " *", "--", ";;" and the like.
+COMMENT = re.compile(r"^[ \t]*(?:/\*+|\*+/|//+|#+|\*+|--+|;+|%+)", re.MULTILINE)
 
 
 def normalised(sentence: str) -> str:
@@ -114,8 +118,10 @@ def licence_sentences(text: str) -> list[tuple[int, int, str]]:
     """Start, end and identifier of the known sentences of ``text``, in order.
 
     Sentences may run over line ends, but a line also counts alone, since
-    notices often follow text without a closing mark.
+    notices often follow text without a closing mark. Marks that make a line a
+    comment are read as white space, so licences are found in source files too.
     """
+    text = COMMENT.sub(lambda mark: " " * len(mark[0]), text)
     found = {}
     spans = [m.span() for m in SENTENCE.finditer(text)]
     lines = [(line.start() + m.start(), line.start() + m.end()) for line in LINE.finditer(text) for m in SENTENCE.finditer(line[0])]
