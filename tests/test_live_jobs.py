@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import functions as F
 
 from helpers import at, messages, naive, quoted
-from shopwindow.plans.stream_jobs import closed_window_feed_of, shopper_visits
-from shopwindow.schemas import SHOP_LOG_SCHEMA
+from shopwindow.plans.stream_jobs import closed_window_feed_of, once_only_window_metrics, shopper_visits
+from shopwindow.schemas import SHOP_LOG_SCHEMA, TOPIC_SCHEMA
 from shopwindow.sources.topics import Topic, read_topic_stream
 from shopwindow.streaming.once_only_stream import read_once_only, run_once_only_stream
 
@@ -76,3 +76,10 @@ def test_visits_end_after_more_than_thirty_quiet_minutes(spark, tmp_path):
         ("b", naive(at(100)), naive(at(100)), 0, 0, 0, 0, 0),
         ("A", naive(at(9_000_000)), naive(at(9_000_000)), 1, 1, 0, 0, 0),
     }
+
+
+def test_empty_tables_give_no_rows(spark, tmp_path):
+    for name, schema in (("shop_messages", TOPIC_SCHEMA), ("shop_log", SHOP_LOG_SCHEMA)):
+        spark.createDataFrame([], schema).write.parquet(str(tmp_path / f"{name}.parquet"))
+    assert once_only_window_metrics(spark, str(tmp_path)).count() == 0
+    assert shopper_visits(spark, str(tmp_path)).count() == 0
