@@ -29,6 +29,7 @@ from shopwindow.streaming.metrics_stream import (
     run_metrics_stream,
 )
 from shopwindow.streaming.once_only_stream import read_once_only, run_once_only_stream
+from shopwindow.streaming.patient_reports import ARRIVING_METRICS, read_answers, run_patient_reports, write_end_marks
 from shopwindow.streaming.report_stream import read_outcomes, run_report_stream
 from shopwindow.streaming.totals_stream import read_totals, run_totals_stream
 from shopwindow.streaming.visits_stream import read_visits, run_visits_stream, write_end_mark
@@ -132,6 +133,22 @@ def shopper_visits(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_visits(spark, base)
 
 
+def patient_notification_reports_of(spark: SparkSession, notices: Topic, metrics_path: str) -> DataFrame:
+    """A report or a warning for every valid notice, which waits up to 15 minutes for its metrics row.
+
+    ``metrics_path`` is a folder of metrics rows with ``arrived_at``. Each file is one trigger.
+    Both folders get an end mark, after which no notice waits any more.
+    """
+    use_utc(spark)
+    base = run_dir(spark, "patient-reports")
+    for step in ("streams", "ends"):  # the second goes on from the checkpoint
+        if step == "ends":
+            write_end_marks(spark, notices.path, metrics_path)
+        rows = spark.readStream.schema(ARRIVING_METRICS).option("maxFilesPerTrigger", "1").parquet(metrics_path)
+        run_patient_reports(read_topic_stream(spark, notices, 1), rows, base, state_partitions=state_partitions(spark))
+    return read_answers(spark, base)
+
+
 def store_and_notify_batches_of(spark: SparkSession, topic: Topic) -> DataFrame:
     """Per micro-batch: revisions, rows newly stored, notifications, and the windows spanned."""
     base = metrics_stream_to_end(spark, topic, max_files_per_trigger=1)
@@ -206,12 +223,16 @@ def report_stream_to_end(
     metrics_path: str,
     base: str | None = None,
     max_files_per_trigger: int | None = None,
+    by_date: bool = False,
 ) -> str:
-    """Run the report stream over everything in ``notices``; return its output folder."""
+    """Run the report stream over everything in ``notices``; return its output folder.
+
+    ``by_date``: the metrics table is partitioned by date, so a trigger opens only the days it needs.
+    """
     use_utc(spark)
     base = base or run_dir(spark, "report-stream")
     source = read_topic_stream(spark, notices, max_files_per_trigger)
-    run_report_stream(source, metrics_path, f"{base}/out", f"{base}/checkpoint").awaitTermination()
+    run_report_stream(source, metrics_path, f"{base}/out", f"{base}/checkpoint", by_date=by_date).awaitTermination()
     return base
 
 
@@ -236,6 +257,7 @@ __all__ = [
     "closed_window_feed_of",
     "stream_metric_versions_of",
     "live_hourly_totals_of",
+    "patient_notification_reports_of",
     "store_and_notify_batches_of",
     "stream_log_folder_metrics_of",
     "report_stream_to_end",

@@ -17,21 +17,20 @@ from pyspark.sql.streaming import StreamingQuery
 from shopwindow.functions.times import utc_date
 from shopwindow.operators.notices import decode_notices, malformed_notices, notice_outcomes
 from shopwindow.schemas import METRICS_COLS, METRICS_SCHEMA
+from shopwindow.sources.metrics_store import stored_rows_of_dates
 
 OUTCOME_SCHEMA = "partition int, offset long, status string, text string"
 
 
-def _stored_metrics(spark: SparkSession, metrics_path: str, decoded: DataFrame) -> DataFrame:
+def _stored_metrics(spark: SparkSession, metrics_path: str, decoded: DataFrame, by_date: bool) -> DataFrame:
     """The stored rows a batch of notices can name, read fresh for this trigger.
 
-    A date-partitioned table is read for the days the notices name only; a
+    Of a table partitioned by date only the days that the notices name are listed and read; a
     plain table is read for the batch's range of window starts, which Parquet
     row-group statistics can skip over.
     """
     valid = decoded.where(F.col("valid"))
-    if "window_date" in spark.read.parquet(metrics_path).columns:
-        from shopwindow.sources.metrics_store import stored_rows_of_dates
-
+    if by_date:
         days = valid.select(utc_date(F.col("start_event_time")).alias("window_date")).distinct()
         dates = [r["window_date"] for r in days.collect()]
         return stored_rows_of_dates(spark, metrics_path, dates).select(*METRICS_COLS)
@@ -47,7 +46,7 @@ def _stored_metrics(spark: SparkSession, metrics_path: str, decoded: DataFrame)
     return stored.where(F.col("start_event_time").between(lo, hi))
 
 
-def resolve_and_render(metrics_path: str, out: str) -> Callable[[DataFrame, int], None]:
+def resolve_and_render(metrics_path: str, out: str, by_date: bool = False) -> Callable[[DataFrame, int], None]:
     """The per-batch sink: quarantine, outcomes, then report and warning text."""
 
     def sink(batch: DataFrame, batch_id: int) -> None:
@@ -57,7 +56,7 @@ def resolve_and_render(metrics_path: str, out: str) -> Callable[[DataFrame, int]
             malformed_notices(decoded).write.mode("overwrite").parquet(
                 f"{out}/quarantine/batch_id={batch_id}"
             )
-            outcomes = notice_outcomes(decoded, _stored_metrics(spark, metrics_path, decoded))
+            outcomes = notice_outcomes(decoded, _stored_metrics(spark, metrics_path, decoded, by_date))
             outcomes.write.mode("overwrite").parquet(f"{out}/outcomes/batch_id={batch_id}")
         finally:
             decoded.unpersist()
@@ -75,9 +74,13 @@ def run_report_stream(
     out: str,
     checkpoint: str,
     processing_time: str | None = None,
+    by_date: bool = False,
 ) -> StreamingQuery:
-    """Consume notices and write outcomes, report text and the quarantine under ``out``."""
-    writer = notices.writeStream.foreachBatch(resolve_and_render(metrics_path, out)).option(
+    """Consume notices and write outcomes, report text and the quarantine under ``out``.
+
+    ``by_date``: the metrics table is partitioned by ``window_date``.
+    """
+    writer = notices.writeStream.foreachBatch(resolve_and_render(metrics_path, out, by_date)).option(
         "checkpointLocation", checkpoint
     )
     if processing_time:

@@ -5,10 +5,16 @@ from __future__ import annotations
 from pyspark.sql import functions as F
 
 from helpers import at, messages, naive, quoted
-from shopwindow.plans.stream_jobs import closed_window_feed_of, once_only_window_metrics, shopper_visits
+from shopwindow.plans.stream_jobs import (
+    closed_window_feed_of,
+    once_only_window_metrics,
+    patient_notification_reports_of,
+    shopper_visits,
+)
 from shopwindow.schemas import SHOP_LOG_SCHEMA, TOPIC_SCHEMA
 from shopwindow.sources.topics import Topic, read_topic_stream
 from shopwindow.streaming.once_only_stream import read_once_only, run_once_only_stream
+from shopwindow.streaming.patient_reports import ARRIVING_METRICS
 
 
 def line(seconds: int, kind: str = "view", product: str = "p1", price: str = "2.50") -> bytes:
@@ -83,3 +89,36 @@ def test_empty_tables_give_no_rows(spark, tmp_path):
         spark.createDataFrame([], schema).write.parquet(str(tmp_path / f"{name}.parquet"))
     assert once_only_window_metrics(spark, str(tmp_path)).count() == 0
     assert shopper_visits(spark, str(tmp_path)).count() == 0
+
+
+def test_notices_wait_for_their_rows(spark, tmp_path):
+    """Made-up notices, each named for when its row comes; the row of a window arrives 300 s after its end."""
+    notices, rows = str(tmp_path / "notices"), str(tmp_path / "rows")
+
+    def notice(minute: int, count: int) -> bytes:
+        start, end = [f"{at(60 * m):%Y-%m-%dT%H:%M:%S}.000Z" for m in (minute, minute + 1)]
+        return f'{{"start_event_time":"{start}","end_event_time":"{end}","nr_of_events":{count}}}'.encode()
+
+    sent = [
+        (notice(0, 5), 70), (notice(0, 5), 71),  # before the row of 360 s, twice
+        (notice(0, 6), 80),  # never stored
+        (b"no notice", 90),
+        (notice(40, 1), 1860), (notice(40, 2), 1859),  # row at 2760 s: just in time, and a second too late
+        (notice(0, 5), 9000),  # long after the row
+    ]
+    for first, part in ((0, sent[:4]), (4, sent[4:6]), (6, sent[6:])):
+        topic = messages(spark, [p for p, _ in part], [at(s) for _, s in part])
+        topic.withColumn("offset", F.col("offset") + first).coalesce(1).write.mode("append").parquet(notices)
+    stored = [(at(60 * m), at(60 * m + 60), n, viewed, 0, 0, 0, at(60 * m + 360)) for m, n, viewed in ((0, 5, 3), (0, 5, 4), (40, 1, 1), (40, 2, 2))]
+    spark.createDataFrame(stored, ARRIVING_METRICS).coalesce(1).write.parquet(rows)
+
+    found = {r["offset"]: r for r in patient_notification_reports_of(spark, Topic(path=notices), rows).collect()}
+    assert {o: (r["status"], r["answered_at"]) for o, r in found.items()} == {
+        0: ("report", naive(at(360))),
+        1: ("report", naive(at(360))),
+        2: ("orphan", naive(at(980))),
+        4: ("report", naive(at(2760))),
+        5: ("orphan", naive(at(2759))),
+        6: ("report", naive(at(9000))),
+    }
+    assert found[0]["text"] == found[6]["text"] and "4" in found[0]["text"]

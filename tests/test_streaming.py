@@ -115,7 +115,7 @@ def test_report_stream_consumes_the_metrics_streams_notices(spark, sf001):
     published = read_topic(spark, notices)
     assert published.select("partition", "offset").distinct().count() == published.count() > 0
     # The table is written before the notices, so every notice finds its row.
-    report = read_outcomes(spark, f"{report_stream_to_end(spark, notices, f'{base}/metrics')}/out")
+    report = read_outcomes(spark, f"{report_stream_to_end(spark, notices, f'{base}/metrics', by_date=True)}/out")
     assert {r.status for r in report.select("status").distinct().collect()} == {"report"}
     assert report.count() == published.count()
 
