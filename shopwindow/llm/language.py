@@ -155,7 +155,11 @@ def predicted_languages(docs: DataFrame) -> DataFrame:
 
 
 def documents_in_a_language(docs: DataFrame, least: float = 0.35) -> DataFrame:
-    """The rows of ``docs`` in a language that the model knows, with their columns."""
+    """The rows of ``docs`` in a language that the model knows, with their columns.
+
+    Null texts and texts without a letter go. Repeated rows are judged alike, and all
+    stay or go; without a labelled text there is no model, and every row goes.
+    """
     language = "_language_found"
     found = docs.withColumn(language, language_column(learn_languages(docs.where(~held_out()))))
     return found.where((F.col(f"{language}.lang_pred") != "und") & (F.col(f"{language}.score") >= least)).select(*docs.columns)

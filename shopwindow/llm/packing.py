@@ -215,6 +215,7 @@ def pack(pieces: DataFrame, capacity: int = 2048) -> DataFrame:
 
     ``length`` (1 to ``capacity``, never null) is all that is read of a piece;
     its other columns stay. Pieces of one length may be any share of the rows.
+    A repeated row is a piece of its own; no pieces give no rows.
     """
     ranked = numbered(pieces, "length", "_number")
     counts = {r["length"]: r["n"] for r in ranked.groupBy("length").agg(F.count("*").alias("n")).collect()}  # at most ``capacity`` rows

@@ -142,6 +142,9 @@ def base_failed(prefix: str = "") -> Column:
 
 
 def good_documents(docs: DataFrame, trusted: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
-    """The rows of ``docs`` that ``judged`` keeps, with their columns."""
+    """The rows of ``docs`` that ``judged`` keeps, with their columns.
+
+    Null texts go, having no words. Repeated rows are judged alike, and all stay or go.
+    """
     measured = docs.withColumn(MEASURED, measured_column(trusted_ratio(docs, trusted)))
     return measured.where(~base_failed(f"{MEASURED}.") & (F.col(f"{MEASURED}.score") >= threshold)).select(*docs.columns)
