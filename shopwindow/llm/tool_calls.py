@@ -65,26 +65,38 @@ def levels(needs: DataFrame) -> DataFrame:
 
 
 def problems(arguments: str, schema: str, needs: str):
-    """What is wrong with JSON ``arguments`` under ``schema`` (a map from parameter to type pattern and ``required``).
+    """What is wrong with JSON ``arguments`` under ``schema``.
 
-    A reference to one of the calls ``needs`` stands for a result and fits every type.
+    ``schema`` maps a parameter to its type pattern, ``required``, the type pattern of
+    its ``items`` and its ``allowed`` values as JSON texts; what is null allows all.
+    A reference to one of the calls ``needs`` stands for a result and fits everything.
     """
     given = F.map_entries(F.from_json(arguments, "map<string, variant>"))
     names, known = F.transform(given, lambda g: g["key"]), F.map_keys(schema)
     missing = F.filter(known, lambda p: F.col(schema)[p]["required"] & ~F.array_contains(names, p))
     unknown = F.filter(names, lambda n: ~F.array_contains(known, n))
 
-    def misfit(part):
-        text = F.try_variant_get(part["value"], "$", "string")
-        reference = F.coalesce(F.exists(needs, lambda need: text == F.concat(F.lit(REFERENCE), need)), F.lit(False))
-        allowed = F.concat(F.lit("^("), F.col(schema)[part["key"]]["type"], F.lit(")$"))
-        return F.array_contains(known, part["key"]) & ~reference & ~F.regexp_like(F.schema_of_variant(part["value"]), allowed)
+    def is_reference(value):
+        text = F.try_variant_get(value, "$", "string")
+        return F.coalesce(F.exists(needs, lambda need: text == F.concat(F.lit(REFERENCE), need)), F.lit(False))
 
-    wrong = F.filter(given, misfit)
+    def misfit(value, kind):
+        return ~is_reference(value) & ~F.regexp_like(F.schema_of_variant(value), F.concat(F.lit("^("), kind, F.lit(")$")))
+
+    def has_wrong_item(part):
+        items = F.try_variant_get(part["value"], "$", "array<variant>")
+        return F.exists(items, lambda item: misfit(item, F.col(schema)[part["key"]]["items"]))
+
+    def not_allowed(part):
+        return ~is_reference(part["value"]) & ~F.array_contains(F.col(schema)[part["key"]]["allowed"], F.to_json(part["value"]))
+
+    wrong = F.filter(given, lambda part: F.array_contains(known, part["key"]) & misfit(part["value"], F.col(schema)[part["key"]]["type"]))
     found = F.concat(
         F.transform(missing, lambda p: F.concat(F.lit("missing "), p)),
         F.transform(unknown, lambda n: F.concat(F.lit("unknown "), n)),
         F.transform(wrong, lambda g: F.concat(F.lit("type of "), g["key"])),
+        F.transform(F.filter(given, has_wrong_item), lambda g: F.concat(F.lit("items of "), g["key"])),
+        F.transform(F.filter(given, not_allowed), lambda g: F.concat(F.lit("value of "), g["key"])),
     )
     return (
         F.when(F.col(schema).isNull(), F.array(F.lit("unknown tool")))
@@ -98,7 +110,8 @@ def linked_tool_calls(messages: DataFrame, tools: DataFrame) -> DataFrame:
 
     ``messages`` has conv_id, turn, role, text, ``tool_calls`` (a JSON array of
     id, name and arguments, itself JSON text) and ``tool_call_id`` (of a message
-    in role ``tool``). ``tools`` has name, parameter, type and required.
+    in role ``tool``). ``tools`` has name, parameter, type and required, and can have
+    ``items`` (the type of a list's items) and ``allowed`` (a list of JSON texts).
 
     Columns: conv_id, ``level`` (0 for calls that refer to no other, null in
     circles), turn, position, call_id, name, ``result``, ``n_results``, ``problems``
@@ -113,13 +126,17 @@ def linked_tool_calls(messages: DataFrame, tools: DataFrame) -> DataFrame:
     needs = links.groupBy("number").agg(F.collect_set("need").alias("needs"))
     answers = messages.where("role = 'tool' and tool_call_id is not null").groupBy("conv_id", F.col("tool_call_id").alias("call_id"))
     results = answers.agg(F.min(F.struct("turn", "text")).getField("text").alias("result"), F.count("*").alias("n_results"))
+    for column, kind in (("items", "string"), ("allowed", "array<string>")):
+        if column not in tools.columns:
+            tools = tools.withColumn(column, F.lit(None).cast(kind))
+    rules = ["type", "required", "items", "allowed"]
     schemas = (
         tools.where("name is not null and parameter is not null")
-        .replace(TYPES, subset=["type"])
+        .replace(TYPES, subset=["type", "items"])
         .groupBy("name", "parameter")
-        .agg(F.max("type").alias("type"), F.coalesce(F.max("required"), F.lit(False)).alias("required"))
+        .agg(F.max("type").alias("type"), F.coalesce(F.max("required"), F.lit(False)).alias("required"), F.max("items").alias("items"), F.max("allowed").alias("allowed"))
         .groupBy("name")
-        .agg(F.map_from_entries(F.collect_list(F.struct("parameter", F.struct("type", "required")))).alias("schema"))
+        .agg(F.map_from_entries(F.collect_list(F.struct("parameter", F.struct(*rules)))).alias("schema"))
     )
     key, named = ["conv_id", "call_id"], F.col("call_id").isNotNull() & F.col("conv_id").isNotNull()
     linked = calls.where(named).join(results.hint("shuffle_hash"), key, "left").join(levels(links), key, "left")

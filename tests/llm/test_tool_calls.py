@@ -48,6 +48,28 @@ def test_references_at_any_depth(spark):
     assert {name: r["problems"] for name, r in rows.items() if r["problems"]} == {"a": ["type of x"]}
 
 
+def test_items_and_allowed_values(spark):
+    given = {
+        "good": {"list": [1, "$other"], "order": "up"},
+        "items": {"list": [1, "two"], "order": "$other"},
+        "value": {"list": [], "order": "sideways"},
+        "both": {"list": "no list", "order": 3},
+        "other": {},
+    }
+    calls = [{"id": name, "name": "sort", "arguments": json.dumps(g)} for name, g in given.items()]
+    messages = spark.createDataFrame([(1, 0, "assistant", None, json.dumps(calls), None)], MESSAGES)
+    rules = [("sort", "list", "array", False, "integer", None), ("sort", "order", "string", False, None, ['"up"', '"down"'])]
+    tools = spark.createDataFrame(rules, "name string, parameter string, type string, required boolean, items string, allowed array<string>")
+    found = {r["call_id"]: r["problems"] for r in linked_tool_calls(messages, tools).collect()}
+    assert found == {
+        "good": [],
+        "items": ["items of list"],
+        "value": ["value of order"],
+        "both": ["type of list", "type of order", "value of order"],
+        "other": [],
+    }
+
+
 def test_no_calls(spark):
     tools = spark.createDataFrame([], "name string, parameter string, type string, required boolean")
     assert linked_tool_calls(spark.createDataFrame([], MESSAGES), tools).count() == 0
