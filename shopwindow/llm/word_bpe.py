@@ -4,9 +4,9 @@ The tokenizer of the file lower-cases, drops white space and never joins what
 spaces part, so a text's ids are the ids of its parts in turn. Parts repeat a
 lot; each is encoded once while it is remembered, from task to task.
 
-Words of Latin letters that are not remembered are merged by ``tiktoken``, which
-is three times as fast on single words. It merges in order of rank, so it is used
-only if the file numbers its pieces in the order of their merges.
+A text's new parts of Latin letters are merged by ``tiktoken``, all in one call. It
+merges in order of rank, so it is used only if the file numbers its pieces in the
+order of their merges.
 """
 
 from __future__ import annotations
@@ -15,9 +15,10 @@ import json
 import os
 import re
 import struct
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 from functools import lru_cache
 
+import numpy as np
 import tiktoken
 from tokenizers import Tokenizer
 
@@ -28,10 +29,11 @@ from shopwindow.llm.memo import Memo
 WORDS = re.compile(r"'s|'t|'re|'ve|'m|'ll|'d|[^\W\d_]+|\d|(?:[^\w\s]|_)+").findall
 #: Printable ASCII and precomposed Latin letters, which need no normalising but lower case.
 LATIN = re.compile("[!-~À-ÖØ-öø-įı-ɏ]*").fullmatch
+#: ``WORDS`` for such text in lower case, and the spaces.
+WORDS_AND_SPACES = re.compile(r"[a-zß-öø-ɏ]+| |'(?:s|t|re|ve|m|ll|d)|[0-9]|[!-/:-@\[-`{-~]+").findall
 
-
-#: Words and parts held in each of two generations: about 40 MB in a process.
-REMEMBERED = 80_000
+#: Parts held before all are forgotten, of at most ``LONGEST`` characters: about 40 MB in a process.
+REMEMBERED, LONGEST = 200_000, 40
 #: Ends a word for ``tiktoken``, where the file has the suffix ``</w>``; white space is in no word.
 END, SUFFIX = b"\n", "</w>"
 
@@ -59,30 +61,46 @@ class WordBpe:
         self.library.encode_special_tokens = True  # their names in a text are ordinary text
         self.model, self.letters = self.library.model, byte_characters()
         self.merged = ranked_merges(json.loads(data), self.letters)
-        self.words, self.parts = Memo(self._word, REMEMBERED), Memo(self._part, REMEMBERED)
+        self.words, self.known = Memo(self._word), {}
+        self.space = self.merged(" \n") if self.merged else None  # in no word
 
     def _word(self, word: str) -> bytes:
-        if self.merged:
-            ids = self.merged(word + "\n")
-        else:
-            mapped = word if word.isascii() else "".join(map(self.letters.__getitem__, word.encode()))
-            ids = [token.id for token in self.model.tokenize(mapped)]
+        mapped = word if word.isascii() else "".join(map(self.letters.__getitem__, word.encode()))
+        ids = [token.id for token in self.model.tokenize(mapped)]
         return struct.pack(f"<{len(ids)}I", *ids)
 
     def _part(self, part: str) -> bytes:
         if LATIN(part):
-            low = part.lower()
-            if low.isalpha():
-                return self.words[low]
-            if low[:-1].isalpha():  # a word and a mark or digit
-                return self.words[low[:-1]] + self.words[low[-1]]
-            return b"".join(map(self.words.__getitem__, WORDS(low)))
+            return b"".join(map(self.words.__getitem__, WORDS(part.lower())))
         ids = self.library.encode(part, add_special_tokens=False).ids
         return struct.pack(f"<{len(ids)}I", *ids)
 
+    def _learn(self, parts: Iterable[str]) -> None:
+        """Encode new parts; the ids of a space tell where each Latin one ends."""
+        latin = [part for part in parts if LATIN(part)] if self.merged else []
+        if latin:
+            words = WORDS_AND_SPACES(" ".join(latin).lower() + " ")
+            ids = np.array(self.merged("\n".join(words) + "\n"), "<u4")
+            data, start = ids.tobytes(), 0
+            for part, end in zip(latin, (4 * np.flatnonzero(ids == self.space[0])).tolist()):
+                self.known[part] = data[start:end]
+                start = end + 4
+        for part in parts:
+            if part not in self.known:
+                self.known[part] = self._part(part)
+
     def encode(self, text: str | None) -> bytes:
         """Ids as little-endian unsigned 32-bit integers; a null or empty text has none."""
-        return b"".join(map(self.parts.__getitem__, (text or "").replace("\n", " ").split(" ")))
+        parts = (text or "").replace("\n", " ").split(" ")
+        if len(self.known) > REMEMBERED:
+            self.known.clear()
+        new = set(parts).difference(self.known)
+        self._learn(new)
+        ids = b"".join(map(self.known.__getitem__, parts))
+        for part in new:
+            if len(part) > LONGEST:
+                del self.known[part]
+        return ids
 
 
 @lru_cache(maxsize=2)
