@@ -207,6 +207,8 @@ def replay_log_to_reports(spark: SparkSession, tables_dir: str, seconds: int = 8
             f"{base}/checkpoint",
             size_seconds=seconds,
             lateness_seconds=seconds,
+            # A slice meets two windows at most, whatever its number of lines.
+            state_partitions=2,
         ).awaitTermination()
 
     versions = read_revisions(spark, table, notices, by=("slice", "batch_id"))

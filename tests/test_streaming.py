@@ -188,6 +188,21 @@ def test_log_replay_reports_every_version(spark, data_root):
     assert newest == {r.start_event_time: r.nr_of_events for r in whole.collect()}
 
 
+def test_log_replay_keeps_few_state_partitions(spark, tmp_path, monkeypatch):
+    from helpers import log_rows
+
+    from shopwindow.plans import stream_jobs
+
+    # Made-up lines on two days.
+    days = [f"2019-10-0{day} 00:00:01 UTC" for day in (1, 1, 2)]
+    log_rows(spark, [(day, "view", "1", "1.00") for day in days]).write.parquet(f"{tmp_path}/shop_log.parquet")
+    monkeypatch.setattr(stream_jobs, "run_dir", lambda spark, name: f"{tmp_path}/{name}")
+    got = stream_jobs.replay_log_to_reports(spark, str(tmp_path)).collect()
+    assert sorted((r.slice, r.nr_of_events) for r in got) == [(0, 2), (1, 1)]
+    state = [p.name for p in (tmp_path / "replay/checkpoint/state/0").iterdir() if p.name.isdigit()]
+    assert len(state) == 2 < int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def test_log_folder_stream_takes_each_file_once(spark, data_root):
     from pyspark.sql import functions as F
 
