@@ -13,7 +13,7 @@ large log, wherever its splits begin.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shopwindow.schemas import LOG_FIELDS, LOG_TEXT_SCHEMA
@@ -99,11 +99,11 @@ def scan_event_log(spark: SparkSession, path: str, multi_line: bool = True) -> D
 
     ``multi_line`` allows for line breaks in quoted fields. A quote must then be
     written as CSV writers do, doubled inside a quoted field; ``multi_line=False``
-    takes lines as they are, and needs no shuffle of the log.
+    takes lines as they are.
     """
     freeze_split_planning(spark)
     if multi_line:
-        return _restore_empty_numbered(log_records(spark, path))
+        return _restore_empty_numbered(log_records(log_text(spark.read, path)))
     raw = spark.read.schema(LOG_TEXT_SCHEMA).options(**read_log_options(multi_line)).csv(path)
     raw = raw.select(
         *[
@@ -135,27 +135,40 @@ def scan_event_log(spark: SparkSession, path: str, multi_line: bool = True) -> D
     )
 
 
-def log_records(spark: SparkSession, path: str) -> DataFrame:
-    """``line_no`` and ``record``, the text of each CSV record but the files' headers."""
-    split = ["_file", "_block"]
-    text = spark.read.option("lineSep", "\n").text(path).select(
+def log_text(reader: DataFrameReader, path: str) -> DataFrame:
+    """The lines of CSV files as they are, and the file split that each is from."""
+    return reader.option("lineSep", "\n").text(path).select(
         "value",
         F.col("_metadata.file_path").alias("_file"),
         F.col("_metadata.file_block_start").alias("_block"),
+    )
+
+
+def log_records(lines: DataFrame) -> DataFrame:
+    """``line_no`` and ``record``, the text of each CSV record but the files' headers, from their ``log_text``.
+
+    In a split without line breaks in quotes every line is a record, and its place is its
+    number. Only the texts of other splits are gathered by split.
+    """
+    split = ["_file", "_block"]
+    quotes = F.length("value") - F.length(F.replace("value", F.lit('"')))
+    text = lines.select(
+        "value",
+        *split,
         F.monotonically_increasing_id().alias("_pos"),
+        (quotes % 2).alias("_quotes"),
+        (~F.col("value").isin("", "\r")).alias("_filled"),  # an empty line is no record
     )
     own = Window.partitionBy(*split).orderBy("_pos")
     earlier = (Window.unboundedPreceding, -1)
-    quotes = F.length("value") - F.length(F.replace("value", F.lit('"')))
-    lines = text.withColumn("_quotes", quotes % 2).withColumn(
-        "_odd", F.coalesce(F.sum("_quotes").over(own.rowsBetween(*earlier)), F.lit(0)) % 2
-    )
-    filled = ~F.col("value").isin("", "\r")  # an empty line is no record
+    odd = F.coalesce(F.sum("_quotes").over(own.rowsBetween(*earlier)), F.lit(0)) % 2
     # One row per split, whichever way its first line is to be taken.
-    splits = lines.groupBy(*split).agg(
+    splits = text.select(*split, "_pos", "_quotes", "_filled", odd.alias("_odd")).groupBy(*split).agg(
         (F.sum("_quotes") % 2).alias("_turns"),
-        F.count_if(filled & (F.col("_odd") == 0)).alias("_if_outside"),
-        F.count_if(filled & (F.col("_odd") == 1)).alias("_if_inside"),
+        F.count_if(F.col("_filled") & (F.col("_odd") == 0)).alias("_if_outside"),
+        F.count_if(F.col("_filled") & (F.col("_odd") == 1)).alias("_if_inside"),
+        ((F.max("_quotes") == 0) & F.min("_filled")).alias("_even"),
+        F.min("_pos").alias("_first"),
     )
     in_file = Window.partitionBy("_file").orderBy("_block")
     inside = F.coalesce(F.sum("_turns").over(in_file.rowsBetween(*earlier)), F.lit(0)) % 2
@@ -164,21 +177,31 @@ def log_records(spark: SparkSession, path: str) -> DataFrame:
     # Each file's first record is its header and has no number.
     header = F.when(F.row_number().over(in_file) == 1, 1).otherwise(0)
     all_before = F.sum(F.col("_records") - header).over(Window.orderBy(*split).rowsBetween(*earlier))
-    splits = splits.select(*split, "_inside", before.alias("_before"), F.coalesce(all_before, F.lit(0)).alias("_all_before"))
-    placed = lines.join(materialize(splits), split, "left").withColumn("_goes_on", (F.col("_odd") + F.col("_inside")) % 2 == 1)
-    placed = placed.withColumn("_start", filled & ~F.col("_goes_on")).where("_start or _goes_on or _inside is null")
+    plain = F.col("_even") & (F.col("_inside") == 0)
+    splits = splits.select(
+        *split, "_inside", "_first", plain.alias("_plain"), before.alias("_before"), F.coalesce(all_before, F.lit(0)).alias("_all_before")
+    )
+    placed = text.join(F.broadcast(materialize(splits)), split, "left")
+
+    def numbers(started: Column) -> list[Column]:
+        """A record's number in its file and in the log, if it is the split's ``started``-th."""
+        # In a file's first split the header takes the first place.
+        line_no = F.col("_all_before") + started - F.when(F.col("_before") == 0, 1).otherwise(0)
+        return [(F.col("_before") + started).alias("_no"), line_no.alias("line_no")]
+
+    alone = placed.where("_plain").select(*numbers(F.col("_pos") - F.col("_first") + 1), F.col("value").alias("record"))
+    mixed = placed.where("not coalesce(_plain, false)").withColumn("_odd", odd)
+    mixed = mixed.withColumn("_goes_on", (F.col("_odd") + F.col("_inside")) % 2 == 1)
+    mixed = mixed.withColumn("_start", F.col("_filled") & ~F.col("_goes_on")).where("_start or _goes_on or _inside is null")
     started = F.count_if(F.col("_start")).over(own.rowsBetween(Window.unboundedPreceding, 0))
-    in_file_no = F.col("_before") + started
-    # In a file's first split the header takes the first place.
-    line_no = F.col("_all_before") + started - F.when(F.col("_before") == 0, 1).otherwise(0)
-    numbered = placed.select("value", *split, "_pos", in_file_no.alias("_no"), line_no.alias("line_no"), (F.col("_goes_on") | (F.col("_quotes") == 1)).alias("_part"))
+    numbered = mixed.select("value", *split, "_pos", *numbers(started), (F.col("_goes_on") | (F.col("_quotes") == 1)).alias("_part"))
     whole = numbered.where("not coalesce(_part, false)").select("_no", "line_no", F.col("value").alias("record"))
     # A record over several lines, which may lie in several splits.
     parts = numbered.where("_part").groupBy("_file", "_no").agg(
         F.min("line_no").alias("line_no"), F.array_sort(F.collect_list(F.struct("_block", "_pos", "value"))).alias("_lines")
     )
     joined = parts.select("_no", "line_no", F.array_join("_lines.value", "\n").alias("record"))
-    records = whole.union(joined).where("_no > 1 or _no is null")
+    records = alone.union(whole).union(joined).where("_no > 1 or _no is null")
     return records.select("line_no", F.regexp_replace("record", r"\r\z", "").alias("record"))
 
 

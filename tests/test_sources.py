@@ -86,3 +86,23 @@ def test_published_log_reads_back_as_a_complete_topic(spark, tmp_path):
     assert [r.offset for r in back] == [0, 1, 2]
     assert all(r.broker_time and r.partition == 0 for r in back)
     assert b"x\\u000ay" in back[1].value or b"x\\ny" in back[1].value
+
+
+# Made-up log lines.
+HEADER = ",".join(LOG_FIELDS)
+LINES = [f"2026-03-01 00:00:00 UTC,view,{i},2,a.b,x,1.00,3,s{i}" for i in range(1, 2001)]
+
+
+def test_a_log_without_quoted_line_breaks_stays_in_its_splits(spark, tmp_path):
+    (tmp_path / "log.csv").write_text("\n".join([HEADER, *LINES]) + "\n")
+    settings = {"spark.sql.files.maxPartitionBytes": "16384", "spark.sql.shuffle.partitions": "1", "spark.sql.adaptive.enabled": "false"}
+    previous = {key: spark.conf.get(key) for key in settings}
+    for key, value in settings.items():
+        spark.conf.set(key, value)
+    try:
+        found = scan_event_log(spark, f"{tmp_path}/log.csv").select("line_no", "product_id", F.spark_partition_id().alias("task")).collect()
+    finally:
+        for key, value in previous.items():
+            spark.conf.set(key, value)
+    assert sorted((r.line_no, int(r.product_id)) for r in found) == [(i, i) for i in range(1, 2001)]
+    assert len({r.task for r in found}) > 3
