@@ -13,9 +13,9 @@ from pyspark.sql import functions as F
 from shopwindow.functions.reports import render_report
 from shopwindow.operators.replay import render_log_messages, slice_lines, topic_messages
 from shopwindow.operators.versions import latest_metrics
-from shopwindow.schemas import METRICS_COLS, METRICS_KEY, SHOP_LOG_SCHEMA
+from shopwindow.schemas import LOG_TEXT_SCHEMA, METRICS_COLS, METRICS_KEY, SHOP_LOG_SCHEMA
 from shopwindow.session import run_dir, use_utc
-from shopwindow.sources.event_log import stream_event_log
+from shopwindow.sources.event_log import parse_arriving_logs
 from shopwindow.sources.metrics_store import create_metrics_table, read_metrics_table
 from shopwindow.sources.tables import shop_log, table_path
 from shopwindow.sources.topics import Topic, read_topic_stream, write_messages
@@ -170,8 +170,10 @@ def stream_log_folder_metrics_of(spark: SparkSession, log_folder: str) -> DataFr
     base = run_dir(spark, "log-folder-stream")
     table, notices, checkpoint = f"{base}/metrics", f"{base}/notices", f"{base}/checkpoint"
     create_metrics_table(spark, table)
+    spark.createDataFrame([], LOG_TEXT_SCHEMA).write.parquet(f"{base}/lines/empty")
     for _ in range(2):
-        lines = stream_event_log(spark, log_folder)
+        parse_arriving_logs(spark, log_folder, f"{base}/lines", f"{base}/parsed")
+        lines = spark.readStream.schema(LOG_TEXT_SCHEMA).option("recursiveFileLookup", "true").parquet(f"{base}/lines")
         run_log_folder_stream(
             lines, table, notices, checkpoint, state_partitions=state_partitions(spark)
         ).awaitTermination()

@@ -15,9 +15,10 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 from shopwindow.schemas import LOG_FIELDS, LOG_TEXT_SCHEMA
-from shopwindow.session import materialize
+from shopwindow.session import materialize, path_exists
 
 # A quoted empty field ("") is read as this marker and turned back into ''.
 _QUOTED_EMPTY = "\u0000"
@@ -135,7 +136,7 @@ def scan_event_log(spark: SparkSession, path: str, multi_line: bool = True) -> D
     )
 
 
-def log_text(reader: DataFrameReader, path: str) -> DataFrame:
+def log_text(reader: DataFrameReader | DataStreamReader, path: str) -> DataFrame:
     """The lines of CSV files as they are, and the file split that each is from."""
     return reader.option("lineSep", "\n").text(path).select(
         "value",
@@ -205,6 +206,22 @@ def log_records(lines: DataFrame) -> DataFrame:
     return records.select("line_no", F.regexp_replace("record", r"\r\z", "").alias("record"))
 
 
+def parse_arriving_logs(spark: SparkSession, folder: str, out: str, checkpoint: str) -> None:
+    """Take in the CSV logs that are new in ``folder``, and write their nine text fields under ``out``.
+
+    Many tasks read one large file, line breaks in quotes or not. A batch that is
+    complete is not written again after a restart.
+    """
+
+    def parse(batch: DataFrame, batch_id: int) -> None:
+        target = f"{out}/batch_id={batch_id}"
+        if not path_exists(batch.sparkSession, f"{target}/_SUCCESS"):
+            _restore_empty_numbered(log_records(batch)).select(*LOG_FIELDS).write.mode("overwrite").parquet(target)
+
+    writer = log_text(spark.readStream, folder).writeStream.foreachBatch(parse)
+    writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start().awaitTermination()
+
+
 def _restore_empty_numbered(records: DataFrame) -> DataFrame:
     """The nine fields of each record, parsed once."""
     schema = ", ".join(f"{name} string" for name in LOG_FIELDS)

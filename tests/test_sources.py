@@ -106,3 +106,24 @@ def test_a_log_without_quoted_line_breaks_stays_in_its_splits(spark, tmp_path):
             spark.conf.set(key, value)
     assert sorted((r.line_no, int(r.product_id)) for r in found) == [(i, i) for i in range(1, 2001)]
     assert len({r.task for r in found}) > 3
+
+
+def test_many_tasks_parse_one_arriving_log(spark, tmp_path):
+    from shopwindow.sources.event_log import parse_arriving_logs
+
+    broken = list(LINES)
+    broken[1000] = '2026-03-01 00:00:00 UTC,view,1001,2,a.b,"x\n\ny",1.00,"",s1001'
+    (tmp_path / "logs").mkdir()
+    (tmp_path / "logs/log.csv").write_text("\n".join([HEADER, *broken]) + "\n")
+    previous = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "16384")
+    try:
+        for _ in range(2):  # the second run finds nothing new
+            parse_arriving_logs(spark, f"{tmp_path}/logs", f"{tmp_path}/lines", f"{tmp_path}/checkpoint")
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", previous)
+    back = spark.read.parquet(f"{tmp_path}/lines")
+    rows = {int(r.product_id): (r.brand, r.user_id) for r in back.collect()}
+    assert back.count() == len(rows) == 2000
+    assert rows[1001] == ("x\n\ny", "") and rows[1002] == ("x", "3")
+    assert len(list((tmp_path / "lines/batch_id=0").glob("*.parquet"))) > 3
