@@ -45,10 +45,19 @@ def _table_topic(tables_dir: str, name: str) -> Topic:
 
 
 def state_partitions(spark: SparkSession) -> int:
-    """State partitions of a new stream: the session's number of shuffle partitions."""
+    """State partitions of a new stream that keeps much for its events: the session's number of shuffle partitions."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def few_state_partitions(spark: SparkSession) -> int:
+    """State partitions of a new stream that keeps a few rows for each window: one for each core, if the session has no fewer.
+
+    Each trigger opens and writes the state of every partition, however little it holds. With the
+    session's number, which grows with the data of batch jobs, small triggers would do little else.
+    """
+    return min(state_partitions(spark), spark.sparkContext.defaultParallelism)
+
+
 def metrics_stream_to_end(
     spark: SparkSession,
     topic: Topic,
@@ -70,7 +79,7 @@ def metrics_stream_to_end(
             checkpoint,
             size_seconds=size_seconds,
             lateness_seconds=lateness_seconds,
-            state_partitions=state_partitions(spark),
+            state_partitions=few_state_partitions(spark),
             stats=f"{base}/stats",
         ).awaitTermination()
     return base
@@ -93,7 +102,7 @@ def live_hourly_totals_of(spark: SparkSession, topic: Topic) -> DataFrame:
     use_utc(spark)
     base = run_dir(spark, "totals-stream")
     for _ in range(2):  # the second run, from the checkpoint, finds nothing new
-        run_totals_stream(read_topic_stream(spark, topic, 1), base, state_partitions=state_partitions(spark))
+        run_totals_stream(read_topic_stream(spark, topic, 1), base, state_partitions=few_state_partitions(spark))
     return read_totals(spark, base)
 
 
@@ -102,7 +111,7 @@ def closed_window_feed_of(spark: SparkSession, topic: Topic) -> DataFrame:
     use_utc(spark)
     base = run_dir(spark, "closed-windows")
     for _ in range(2):  # the second run, from the checkpoint, feeds no window again
-        run_closed_window_feed(read_topic_stream(spark, topic, 1), base, state_partitions=state_partitions(spark))
+        run_closed_window_feed(read_topic_stream(spark, topic, 1), base, state_partitions=few_state_partitions(spark))
     return read_feed(spark, f"{base}/feed")
 
 
@@ -145,7 +154,7 @@ def patient_notification_reports_of(spark: SparkSession, notices: Topic, metrics
         if step == "ends":
             write_end_marks(spark, notices.path, metrics_path)
         rows = spark.readStream.schema(ARRIVING_METRICS).option("maxFilesPerTrigger", "1").parquet(metrics_path)
-        run_patient_reports(read_topic_stream(spark, notices, 1), rows, base, state_partitions=state_partitions(spark))
+        run_patient_reports(read_topic_stream(spark, notices, 1), rows, base, state_partitions=few_state_partitions(spark))
     return read_answers(spark, base)
 
 
@@ -175,7 +184,7 @@ def stream_log_folder_metrics_of(spark: SparkSession, log_folder: str) -> DataFr
         parse_arriving_logs(spark, log_folder, f"{base}/lines", f"{base}/parsed")
         lines = spark.readStream.schema(LOG_TEXT_SCHEMA).option("recursiveFileLookup", "true").parquet(f"{base}/lines")
         run_log_folder_stream(
-            lines, table, notices, checkpoint, state_partitions=state_partitions(spark)
+            lines, table, notices, checkpoint, state_partitions=few_state_partitions(spark)
         ).awaitTermination()
     return latest_metrics(read_metrics_table(spark, table).select(*METRICS_COLS))
 

@@ -39,7 +39,9 @@ def answered_notices(
     (with ``kept_seconds``: at most so long before). Of rows with one key and arrival the one with the
     greatest other measures counts. Rejected notices keep their payload as ``text``.
     """
-    asked = decode_notices(notices).withWatermark("broker_time", f"{lateness_seconds} seconds").alias("asked")
+    # A file of notices can arrive as one task's input; decoding is most of the work, so it is dealt out first.
+    decoded = decode_notices(notices.repartition("partition", "offset"))
+    asked = decoded.withWatermark("broker_time", f"{lateness_seconds} seconds").alias("asked")
     measures = F.struct(*[c for c in METRICS_COLS if c not in METRICS_KEY])
     arriving = metrics.withWatermark("arrived_at", f"{lateness_seconds} seconds")
     stored = arriving.groupBy(*METRICS_KEY, "arrived_at").agg(F.max(measures).alias("measures")).alias("stored")

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import functions as F
 
 from helpers import at, messages, naive, quoted
+from shopwindow.plans import stream_jobs
 from shopwindow.plans.stream_jobs import (
     closed_window_feed_of,
     once_only_window_metrics,
@@ -122,3 +123,18 @@ def test_notices_wait_for_their_rows(spark, tmp_path):
         6: ("report", naive(at(9000))),
     }
     assert found[0]["text"] == found[6]["text"] and "4" in found[0]["text"]
+
+
+def test_small_triggers_keep_a_state_partition_for_each_core(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(stream_jobs, "run_dir", lambda spark, name: f"{tmp_path}/{name}")
+    empty = {name: str(tmp_path / name) for name in ("topic", "rows")}
+    for name, schema in (("topic", TOPIC_SCHEMA), ("rows", ARRIVING_METRICS)):
+        spark.createDataFrame([], schema).write.parquet(empty[name])
+    assert patient_notification_reports_of(spark, Topic(path=empty["topic"]), empty["rows"]).count() == 0
+    add_file(spark, str(tmp_path / "events"), [line(10), line(1000)])
+    assert closed_window_feed_of(spark, Topic(path=str(tmp_path / "events"))).count() > 0
+    cores = spark.sparkContext.defaultParallelism
+    assert cores < int(spark.conf.get("spark.sql.shuffle.partitions"))
+    for job in ("patient-reports", "closed-windows"):
+        kept = [p for p in (tmp_path / job / "checkpoint/state/0").iterdir() if p.name.isdigit()]
+        assert len(kept) == cores
